@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a side that is broadcast on a checked count.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
+
+    Meant for sides derived from small inputs (rate records, the latest
+    fetch); the count is one cheap job over them. Beyond the bound the frame
+    is returned unhinted and the planner falls back to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
