@@ -9,7 +9,9 @@ splits skewed customer partitions at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.config import FALLBACK_RATE
@@ -26,8 +28,11 @@ def join_dimensions(lines: DataFrame, products: DataFrame, shoppers: DataFrame)
     )
 
 
-def project_source(joined: DataFrame) -> DataFrame:
-    """Snake-case source columns plus the GBP line amount and the day key."""
+def project_source(joined: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Snake-case source columns plus the GBP line amount and the day key.
+
+    ``extra`` columns are appended after the standard twelve.
+    """
     return joined.select(
         F.col("LineSeq").alias("line_seq"),
         F.col("TransactionNo").alias("transaction_id"),
@@ -41,6 +46,7 @@ def project_source(joined: DataFrame) -> DataFrame:
         F.col("Name").alias("customer_name"),
         line_amount("Price", "Quantity").alias("total_amount"),
         day_text("Date").alias("join_date"),
+        *extra,
     )
 
 

@@ -111,10 +111,15 @@ class Cleaning:
     def quarantine(self) -> DataFrame:
         return quarantined_rows(self.keyed)
 
+    @property
+    def kept(self) -> DataFrame:
+        """Valid first rows with every joined column; ``date`` as day text."""
+        return self.keyed.where("ok").drop("date").withColumnRenamed("join_date", "date")
+
 
 def clean_extract(extract: DataFrame, rates: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Cleaning:
     """Price, dedup and validate a staged extract against rate records."""
-    priced = price_in_thb(join_daily_rate(extract, broadcast_if_small(rates)), fallback_rate)
+    priced = price_in_thb(join_daily_rate(extract, rates), fallback_rate)
     return Cleaning(extract=extract, rates=rates, priced=priced, keyed=keyed_lines(priced))
 
 
