@@ -18,7 +18,7 @@ from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
 from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_in_thb, project_source
 from salesmith.operators.sizing import broadcast_if_small
-from salesmith.plans.clean import clean_rows, cleaning, keyed_lines
+from salesmith.plans.clean import clean_rows, cleaning, keyed_lines, with_clean_sales
 from salesmith.session import fresh_work_path
 from salesmith.sinks.files import stage
 from salesmith.sources import rate_feed, tables
@@ -117,3 +117,46 @@ def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         "new_thb",
         F.coalesce("old_lines", zero).eqNullSafe(zero).alias("is_new"),
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over views of the source tables.
+_MERGE_CTES = r""",
+rs AS (SELECT * FROM txn_restatements WHERE TransactionNo IS NOT NULL),
+latest AS (SELECT TransactionNo, max(BatchNo) AS latest_batch FROM rs GROUP BY TransactionNo),
+lb AS (SELECT rs.* FROM rs JOIN latest l ON rs.TransactionNo = l.TransactionNo AND rs.BatchNo = l.latest_batch),
+bx AS (
+  SELECT lb.TransactionNo AS transaction_id, lb.Date AS date, lb.ProductNo AS product_id, lb.Price AS price,
+         lb.Quantity AS quantity, lb.CustomerNo AS customer_id, p.ProductName AS product_name,
+         s.Country AS customer_country, s.Name AS customer_name, lb.Price * lb.Quantity AS total_amount,
+         strftime(lb.Date, '%Y-%m-%d') AS join_date, lb.BatchAt AS batch_at
+  FROM lb LEFT JOIN products p ON lb.ProductNo = p.ProductNo LEFT JOIN shoppers s ON lb.CustomerNo = s.CustomerNo
+), bp AS (
+  SELECT bx.*, r.fetch_id, r.position, bx.total_amount * coalesce(r.gbp_thb, 42.0) AS thb_amount
+  FROM bx LEFT JOIN rate_records r ON CAST(bx.date AS DATE) IS NOT DISTINCT FROM r.rate_date
+), br AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id, product_id
+    ORDER BY batch_at NULLS LAST, quantity NULLS LAST, price NULLS LAST, fetch_id NULLS LAST, position NULLS LAST,
+             product_name NULLS LAST, customer_name NULLS LAST, customer_country NULLS LAST) AS rn
+  FROM bp
+), new_rows AS (
+  SELECT transaction_id, join_date AS date, product_id, price, quantity, customer_id, product_name,
+         customer_country, customer_name, total_amount, thb_amount
+  FROM br WHERE rn = 1 AND price >= 0 AND transaction_id IS NOT NULL AND date IS NOT NULL
+), merged AS (
+  SELECT * FROM clean_sales c WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.TransactionNo = c.transaction_id)
+  UNION ALL SELECT * FROM new_rows
+)"""
+
+UPSERT_TRANSACTIONS_SQL = with_clean_sales(_MERGE_CTES + "\nSELECT * FROM merged")
+
+RESTATEMENT_DIFF_SQL = with_clean_sales(
+    _MERGE_CTES
+    + """
+SELECT l.TransactionNo AS transaction_id, l.latest_batch,
+       CAST((SELECT count(*) FROM clean_sales c WHERE c.transaction_id = l.TransactionNo) AS BIGINT) AS old_lines,
+       CAST((SELECT count(*) FROM merged m WHERE m.transaction_id = l.TransactionNo) AS BIGINT) AS new_lines,
+       (SELECT sum(thb_amount) FROM clean_sales c WHERE c.transaction_id = l.TransactionNo) AS old_thb,
+       (SELECT sum(thb_amount) FROM merged m WHERE m.transaction_id = l.TransactionNo) AS new_thb,
+       (SELECT count(*) FROM clean_sales c WHERE c.transaction_id = l.TransactionNo) = 0 AS is_new
+FROM latest l"""
+)

@@ -193,7 +193,7 @@ rp_distinct AS (
   FROM rp_parsed p LEFT JOIN rp_summary s USING (FetchId)
 ), rate_records AS (
   SELECT c.FetchId AS fetch_id, CAST(c.position AS INTEGER) AS position,
-         CAST(substr(json_extract_string(c.e, '$.date'), 1, 10) AS DATE) AS rate_date,
+         TRY_CAST(substr(json_extract_string(c.e, '$.date'), 1, 10) AS DATE) AS rate_date,
          TRY_CAST(json_extract_string(c.e, '$.gbp_thb') AS DOUBLE) AS gbp_thb
   FROM rp_element_checks c JOIN rp_checked k ON c.FetchId = k.FetchId
   WHERE k.reason IS NULL
