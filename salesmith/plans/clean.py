@@ -160,7 +160,7 @@ sales_extract AS (
          t.ProductNo AS product_id, t.Price AS price, t.Quantity AS quantity,
          t.CustomerNo AS customer_id, p.ProductName AS product_name, s.Country AS customer_country,
          s.Name AS customer_name, t.Price * t.Quantity AS total_amount,
-         strftime(t.Date, '%Y-%m-%d') AS join_date
+         strftime(t.Date, '%Y-%m-%d') AS join_date, t.LoadedAt AS loaded_at
   FROM txn_lines t
   LEFT JOIN products p ON t.ProductNo = p.ProductNo
   LEFT JOIN shoppers s ON t.CustomerNo = s.CustomerNo

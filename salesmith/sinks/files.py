@@ -8,16 +8,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists.
 
     A stopped write leaves no marker, so a resumed job redoes that step.
     """
-    try:
-        spark.read.format("text").load(posixpath.join(path, "_SUCCESS"))
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -54,13 +54,14 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["FetchId"])
 
 
-def checked_payloads(payloads: DataFrame) -> DataFrame:
+def checked_payloads(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct payloads with the parsed element array, ``records`` and ``reason``.
 
     ``reason`` is null for a usable payload, else the first failing check of
     :data:`REJECT_REASONS`.
     """
-    parsed = distinct_payloads(payloads).withColumn("_json", F.try_parse_json("Body"))
+    source = distinct_payloads(payloads) if distinct else payloads
+    parsed = source.withColumn("_json", F.try_parse_json("Body"))
     parsed = parsed.withColumn("_elements", F.try_variant_get("_json", "$", "array<variant>"))
     elements = F.col("_elements")
 
@@ -105,11 +106,12 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _records_of(checked: DataFrame) -> DataFrame:
+def _records_of(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     usable = checked.where(F.col("reason").isNull())
-    exploded = usable.select("FetchId", F.posexplode("_elements").alias("position", "element"))
+    exploded = usable.select("FetchId", *keep, F.posexplode("_elements").alias("position", "element"))
     date_text = _date_text(F.col("element"))
     return exploded.select(
+        *keep,
         F.col("FetchId").alias("fetch_id"),
         F.col("position").cast("int").alias("position"),
         F.to_date(F.substring(date_text, 1, 10), "yyyy-MM-dd").alias("rate_date"),
@@ -127,6 +129,15 @@ def ingest_rates(payloads: DataFrame) -> DataFrame:
     return _records_of(checked_payloads(payloads))
 
 
+def records_with_fetch_time(payloads: DataFrame) -> DataFrame:
+    """Rate records of usable payloads with their ``FetchedAt``; landed copies kept.
+
+    For streams: copies of a landed row give identical records, which the
+    latest-record aggregation absorbs.
+    """
+    return _records_of(checked_payloads(payloads, distinct=False), keep=("FetchedAt",))
+
+
 def latest_fetch_rates(payloads: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Rates as one daily run sees them: the latest fetch if usable, else none.
 
