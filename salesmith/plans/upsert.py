@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
@@ -83,15 +83,12 @@ def upsert_transactions(spark: SparkSession, tables_dir: str, output_path: str |
     old_ids = old.select("transaction_id").distinct().withColumn("_old", F.lit(True))
     new_ids = merged.join(orders.select("transaction_id"), "transaction_id", "left_semi").select("transaction_id").distinct().withColumn("_new", F.lit(True))
     status = orders.join(old_ids, "transaction_id", "left").join(new_ids, "transaction_id", "left")
-    seen = Observation("upsert")
-    counted = status.observe(
-        seen,
+    counts = status.agg(
         F.count_if(F.col("_old") & F.col("_new")).alias("replaced"),
         F.count_if(F.col("_old").isNull() & F.col("_new")).alias("added"),
         F.count_if(F.col("_old") & F.col("_new").isNull()).alias("removed"),
-    )
-    counted.write.format("noop").mode("overwrite").save()
-    log.info("upsert: %s", seen.get)
+    ).first()
+    log.info("upsert: %s", counts.asDict())
     return stage(merged, output_path or fresh_work_path(spark, "upserts"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.sinks.files import is_committed
@@ -61,13 +61,9 @@ def publish_snapshot(
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
     path = version_path(lake_root, version)
-    if is_committed(spark, path):
-        rows = spark.read.parquet(path).limit(1).count()
-    else:
-        seen = Observation("published_rows")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows = seen.get["rows"]
-    if rows == 0 and not allow_empty:
+    if not is_committed(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    if spark.read.parquet(path).isEmpty() and not allow_empty:
         return False, path
     if current_location(spark, table) != path:
         swap_table(spark, table, path)
