@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +33,17 @@ def approx_quantiles(values: DataFrame, column: str, quantiles=QUANTILES, accura
 def heavy_hitter_products(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of the lines, with their line counts.
 
-    Counting is an aggregate with map-side combine: each task holds one
-    counter per product it sees and the shuffle moves those counters, never
-    the lines. The total line count is applied as a scalar subquery.
+    One aggregate pass with map-side combine: each task holds one counter per
+    product it sees and the shuffle moves those counters, never the lines.
+    The total (null products included) is summed from the same counters.
     """
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    counts = clean.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines_est")
+    counts = (
+        clean.groupBy("product_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("lines_est"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return counts.where(F.col("lines_est") >= F.lit(float(share)) * total)
+    total = counts.agg(F.sum("lines_est")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("lines_est") >= F.lit(float(share)) * total))
 
 
 def stratified_sample(
@@ -60,7 +63,7 @@ def stratified_sample(
     keeps the result exact.
     """
     key = (F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]).cast("double") + 2.0**63) / 2.0**64
-    keyed = rows.withColumn("_u", key)
+    keyed = rows.withColumn("_u", key).persist(StorageLevel.MEMORY_AND_DISK)
     frac = F.lit(float(fraction))
     sizes = keyed.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     slack = F.lit(6.0) * F.sqrt(frac / F.col("_n")) + F.lit(20.0) / F.col("_n")

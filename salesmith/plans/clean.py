@@ -20,7 +20,6 @@ from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
 from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.dedup import first_per_key
 from salesmith.operators.enrich import extract_sales, join_daily_rate, price_in_thb
-from salesmith.operators.sizing import broadcast_if_small
 from salesmith.sources import rate_feed, tables
 
 DEDUP_KEY_COLUMNS = ("transaction_id", "product_id")

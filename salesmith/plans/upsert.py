@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
 from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_in_thb, project_source
-from salesmith.operators.sizing import broadcast_if_small
 from salesmith.plans.clean import clean_rows, cleaning, keyed_lines, with_clean_sales
 from salesmith.session import fresh_work_path
 from salesmith.sinks.files import stage
@@ -50,7 +49,7 @@ def priced_batch_rows(batch: DataFrame, products: DataFrame, shoppers: DataFrame
     lines = batch.withColumn("LineSeq", F.lit(None).cast("bigint"))
     joined = join_dimensions(lines, products, shoppers)
     projected = project_source(joined, [F.col("BatchAt").alias("batch_at")])
-    priced = price_in_thb(join_daily_rate(projected, broadcast_if_small(rates)), fallback_rate)
+    priced = price_in_thb(join_daily_rate(projected, rates), fallback_rate)
     return clean_rows(keyed_lines(priced, nulls_last_key(*BATCH_ORDER_COLUMNS)))
 
 
