@@ -189,3 +189,22 @@ def test_backfill_filters_reach_the_scan(spark, small_tables):
     lines = tables.txn_lines(spark, small_tables).where(F.col("LoadedAt") < cutoff)
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "LoadedAt" in plan.split("PushedFilters")[1][:200]
+
+
+def test_full_refresh_without_a_feed_prices_at_fallback(spark, small_tables, tmp_path):
+    import glob
+    import shutil
+
+    tables_dir = tmp_path / "no_feed"
+    tables_dir.mkdir()
+    for name in ("txn_lines", "products", "shoppers"):
+        for path in glob.glob(posixpath.join(small_tables, f"{name}.parquet")):
+            shutil.copy(path, tables_dir / f"{name}.parquet")
+    row = etl.daily_full_refresh(
+        spark, str(tables_dir), run_id="nofeed", lake_root=str(tmp_path / "lake"), table="nofeed.t"
+    ).first()
+    assert row["published"]
+    rates = spark.table("nofeed.t").select(
+        F.when(F.col("total_amount") != 0, F.col("thb_amount") / F.col("total_amount")).alias("r")
+    ).where("r IS NOT NULL").distinct().collect()
+    assert {round(r["r"], 9) for r in rates} == {42.0}
