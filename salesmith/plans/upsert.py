@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +61,13 @@ def merge_restatements(clean: DataFrame, new_rows: DataFrame, orders: DataFrame)
 
 
 def upsert_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(old clean rows, merged rows, restated orders) of ``tables_dir``, lazily."""
+    """(old clean rows, merged rows, restated orders) of ``tables_dir``, lazily.
+
+    The old clean rows feed both the merge and the before/after figures, so
+    they are persisted once.
+    """
     run = cleaning(spark, tables_dir)
+    old = run.clean.persist(StorageLevel.MEMORY_AND_DISK)
     restatements = tables.txn_restatements(spark, tables_dir)
     new_rows = priced_batch_rows(
         latest_batches(restatements),
@@ -70,17 +76,18 @@ def upsert_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
         run.rates,
     )
     orders = restated_orders(restatements)
-    return run.clean, merge_restatements(run.clean, new_rows, orders), orders
+    return old, merge_restatements(old, new_rows, orders), orders
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The clean table with restated orders replaced, written as a new version.
 
-    Replaced, added and removed orders are counted while the version is written.
+    Replaced, added and removed orders are counted from the written version.
     """
     old, merged, orders = upsert_frames(spark, tables_dir)
-    old_ids = old.select("transaction_id").distinct().withColumn("_old", F.lit(True))
-    new_ids = merged.join(orders.select("transaction_id"), "transaction_id", "left_semi").select("transaction_id").distinct().withColumn("_new", F.lit(True))
+    written = stage(merged, output_path or fresh_work_path(spark, "upserts"))
+    old_ids = old.join(orders, "transaction_id", "left_semi").select("transaction_id").distinct().withColumn("_old", F.lit(True))
+    new_ids = written.join(orders, "transaction_id", "left_semi").select("transaction_id").distinct().withColumn("_new", F.lit(True))
     status = orders.join(old_ids, "transaction_id", "left").join(new_ids, "transaction_id", "left")
     counts = status.agg(
         F.count_if(F.col("_old") & F.col("_new")).alias("replaced"),
@@ -88,7 +95,7 @@ def upsert_transactions(spark: SparkSession, tables_dir: str, output_path: str |
         F.count_if(F.col("_old") & F.col("_new").isNull()).alias("removed"),
     ).first()
     log.info("upsert: %s", counts.asDict())
-    return stage(merged, output_path or fresh_work_path(spark, "upserts"))
+    return written
 
 
 def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
