@@ -6,8 +6,9 @@ generation and can be pushed down or folded by Catalyst.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmith.config import DAY_FORMAT, FALLBACK_RATE
 
@@ -58,3 +59,11 @@ def nulls_last_key(*cols: Column | str) -> list[Column]:
 def month_text(day: Column | str) -> Column:
     """``yyyy-MM`` of a ``yyyy-MM-dd`` text day."""
     return F.substring(_col(day), 1, 7)
+
+
+def format_output_date(df: DataFrame, column: str = "date") -> DataFrame:
+    """Render ``column`` as ``yyyy-MM-dd`` text when it is a date or timestamp; other types pass through."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return df.withColumn(column, F.date_format(F.col(column), DAY_FORMAT))
+    return df

@@ -154,6 +154,22 @@ def latest_fetch_rates(payloads: DataFrame, as_of: _dt.datetime | None = None) -
     return ingest_rates(chosen)
 
 
+def landed_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate-feed responses saved one per file, shaped like the landed payload table.
+
+    Each file is one successful response body; its modification time is the
+    fetch time and a hash of its path the fetch id. The files are read by
+    Spark's binary file source, so no body passes through the driver.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(
+        F.xxhash64("path").alias("FetchId"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("FetchedAt"),
+        F.lit(200).alias("HttpStatus"),
+        F.decode("content", "UTF-8").alias("Body"),
+    )
+
+
 def empty_rates(spark: SparkSession) -> DataFrame:
     """A typed rate table with no rows."""
     return spark.createDataFrame([], RATES)

@@ -208,3 +208,27 @@ def test_full_refresh_without_a_feed_prices_at_fallback(spark, small_tables, tmp
         F.when(F.col("total_amount") != 0, F.col("thb_amount") / F.col("total_amount")).alias("r")
     ).where("r IS NOT NULL").distinct().collect()
     assert {round(r["r"], 9) for r in rates} == {42.0}
+
+
+def test_landed_response_files_feed_the_same_checks(spark, tmp_path):
+    from salesmith.sources import rate_feed
+
+    folder = tmp_path / "responses"
+    folder.mkdir()
+    # Made-up feed responses: one good, one with an impossible date.
+    (folder / "a.json").write_text('[{"id": "x", "date": "2024-01-01", "gbp_thb": 44.5}]')
+    (folder / "b.json").write_text('[{"id": "y", "date": "2024-02-30", "gbp_thb": 44.0}]')
+    payloads = rate_feed.landed_response_files(spark, str(folder))
+    audit = {r["reason"] for r in rate_feed.rate_payload_audit(payloads).collect()}
+    assert audit == {None, "bad_date"}
+    rows = rate_feed.ingest_rates(payloads).collect()
+    assert [(str(r["rate_date"]), r["gbp_thb"]) for r in rows] == [("2024-01-01", 44.5)]
+
+
+def test_format_output_date_only_touches_dates(spark):
+    from salesmith.functions.columns import format_output_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 59), "x")], "date timestamp_ntz, other string")
+    assert format_output_date(df).first()["date"] == "2024-03-01"
+    text = spark.createDataFrame([("2024-03-01",)], "date string")
+    assert format_output_date(text).first()["date"] == "2024-03-01"
