@@ -84,8 +84,13 @@ def write_epoch(updates: DataFrame, epoch_id: int, sink_dir: str) -> None:
     records.select("transaction_id", "product_id", "rows", "ok", "line_seq").write.mode("overwrite").parquet(
         f"{sink_dir}/keys/epoch={epoch_id}"
     )
-    records.where("new_first").drop("new_first", "batch_at", "rows").write.mode("overwrite").parquet(
-        f"{sink_dir}/firsts/epoch={epoch_id}"
+    firsts = records.where("new_first").drop("new_first", "batch_at", "rows")
+    month = F.year(F.to_date("join_date")) * 100 + F.month(F.to_date("join_date"))
+    firsts.withColumn("sale_month", month).repartition("sale_month").write.mode("overwrite").partitionBy(
+        "sale_month"
+    ).parquet(f"{sink_dir}/firsts/epoch={epoch_id}")
+    records.agg(F.max("loaded_at").alias("loaded_through")).write.mode("overwrite").parquet(
+        f"{sink_dir}/progress/epoch={epoch_id}"
     )
     records.unpersist()
 
@@ -117,7 +122,7 @@ def latest_firsts(spark: SparkSession, sink_dir: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     records = spark.read.parquet(path)
-    return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n")
+    return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n", "sale_month")
 
 
 def clean_table(spark: SparkSession, sink_dir: str, schema_like: DataFrame) -> DataFrame:
@@ -165,18 +170,30 @@ def daily_revenue_with_lateness(firsts: DataFrame, allowed_days: int) -> DataFra
 def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_days: int) -> None:
     """After a batch, publish the figures of days whose lateness allowance has passed.
 
-    The allowance is measured against the latest load time seen so far; a
+    The allowance is measured against the latest load time seen so far. Only
+    the sale-month partitions holding days this batch closes are read; each
     day is published once, in the first epoch that closes it.
     """
-    firsts = latest_firsts(spark, sink_dir)
-    if firsts is None:
+    progress_dir = f"{sink_dir}/progress"
+    if not path_exists(spark, progress_dir):
         return
-    progress = firsts.agg(F.max("loaded_at")).first()[0]
+    progress = spark.read.parquet(progress_dir).where(F.col("epoch") <= epoch_id).agg(F.max("loaded_through")).first()[0]
     if progress is None:
         return
-    closed_before = (progress - _dt.timedelta(days=allowed_days + 1)).date()
+    closed_through = (progress - _dt.timedelta(days=allowed_days + 1)).date()
     days_dir = f"{sink_dir}/days"
-    figures = daily_revenue_with_lateness(firsts, allowed_days).where(F.to_date("date") <= F.lit(closed_before))
+    earlier = None
     if path_exists(spark, days_dir):
-        figures = figures.join(spark.read.parquet(days_dir).select("date"), "date", "left_anti")
+        earlier = spark.read.parquet(days_dir).where(F.col("epoch") < epoch_id)
+    start = None if earlier is None else earlier.agg(F.max("closed_through")).first()[0]
+    if start is not None and start >= closed_through:
+        return
+    day = F.to_date("join_date")
+    records = spark.read.parquet(f"{sink_dir}/firsts").where(
+        (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
+    )
+    if start is not None:
+        records = records.where((F.col("sale_month") >= start.year * 100 + start.month) & (day > F.lit(start)))
+    firsts = first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n", "sale_month")
+    figures = daily_revenue_with_lateness(firsts, allowed_days).withColumn("closed_through", F.lit(closed_through))
     figures.write.mode("overwrite").parquet(f"{days_dir}/epoch={epoch_id}")

@@ -83,10 +83,22 @@ def land_by_month(spark, tables_dir, table, time_col, folder):
     return months
 
 
+def land_files(files, landing, start_index=0):
+    """Copy files into a landing folder with increasing modification times (arrival order)."""
+    import os
+    import shutil
+    import time
+
+    now = time.time()
+    for i, f in enumerate(files, start=start_index):
+        target = f"{landing}/{i:03d}.parquet"
+        shutil.copy(f, target)
+        os.utime(target, (now - 100_000 + i, now - 100_000 + i))
+
+
 def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, tmp_path):
     import glob
     import os
-    import shutil
 
     staging = str(tmp_path / "months")
     land_by_month(spark, small_tables, "txn_lines", "LoadedAt", staging)
@@ -94,11 +106,9 @@ def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, t
     os.makedirs(landing)
     files = sorted(glob.glob(f"{staging}/_staging/*/part-*.parquet"))
     half = len(files) // 2
-    for i, f in enumerate(files[:half]):
-        shutil.copy(f, f"{landing}/{i:03d}.parquet")
+    land_files(files[:half], landing)
     streams.stream_clean_sales(spark, small_tables, landing_dir=landing, max_files_per_trigger=2)
-    for i, f in enumerate(files[half:], start=half):
-        shutil.copy(f, f"{landing}/{i:03d}.parquet")
+    land_files(files[half:], landing, start_index=half)
     result = streams.stream_clean_sales(spark, small_tables, landing_dir=landing, max_files_per_trigger=3)
     assert same_rows(result, clean_sales_frame(spark, small_tables))
     counts = streams.stream_quality_counts(spark, small_tables, landing_dir=landing, max_files_per_trigger=1).first()
@@ -108,15 +118,13 @@ def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, t
 def test_stream_rate_latest_ignores_arrival_order_and_copies(spark, small_tables, tmp_path):
     import glob
     import os
-    import shutil
 
     staging = str(tmp_path / "payload_months")
     land_by_month(spark, small_tables, "rate_payloads", "FetchedAt", staging)
     files = sorted(glob.glob(f"{staging}/_staging/*/part-*.parquet"))
     landing = str(tmp_path / "payload_landing")
     os.makedirs(landing)
-    for i, f in enumerate(reversed(files + files[:3])):
-        shutil.copy(f, f"{landing}/{i:03d}.parquet")
+    land_files(list(reversed(files + files[:3])), landing)
     got = streams.stream_rate_latest(spark, small_tables, landing_dir=landing, max_files_per_trigger=2)
     whole = streams.stream_rate_latest(spark, small_tables)
     assert same_rows(got, whole)
@@ -232,3 +240,27 @@ def test_format_output_date_only_touches_dates(spark):
     assert format_output_date(df).first()["date"] == "2024-03-01"
     text = spark.createDataFrame([("2024-03-01",)], "date string")
     assert format_output_date(text).first()["date"] == "2024-03-01"
+
+
+def test_stream_daily_revenue_publishes_each_closed_day_once(spark, small_tables, tmp_path):
+    import glob
+    import os
+
+    from salesmith.streaming.jobs import _dirs
+
+    staging = str(tmp_path / "lines_by_month")
+    land_by_month(spark, small_tables, "txn_lines", "LoadedAt", staging)
+    landing = str(tmp_path / "lines_landing")
+    os.makedirs(landing)
+    land_files(sorted(glob.glob(f"{staging}/_staging/*/part-*.parquet")), landing)
+    final = streams.stream_daily_revenue(spark, small_tables, allowed_days=7, landing_dir=landing, max_files_per_trigger=2)
+    sink, _ = _dirs(spark, "daily_revenue_7", small_tables, landing)
+    days = spark.read.parquet(f"{sink}/days")
+    assert days.count() == days.select("date").distinct().count()
+    published = {r["date"]: (r["revenue_thb"], r["late_lines"]) for r in days.collect()}
+    everything = {r["date"]: (r["revenue_thb"], r["late_lines"]) for r in final.collect()}
+    assert published and set(published) <= set(everything)
+    for day, (revenue, late) in published.items():
+        # Revenue of a closed day is final; lines arriving later can only be late.
+        assert revenue == pytest.approx(everything[day][0])
+        assert late <= everything[day][1]
