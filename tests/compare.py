@@ -76,6 +76,6 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, columns: l
     assert list(spark_pdf.columns) == list(duck_pdf.columns), (list(spark_pdf.columns), list(duck_pdf.columns))
     a = sorted(_rows(spark_pdf, columns), key=_key)
     b = sorted(_rows(duck_pdf, columns), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for ra, rb in zip(a, b):
-        assert all(_close(x, y) for x, y in zip(ra, rb)), f"rows differ:\n spark {ra}\n ref   {rb}"
+        assert all(_close(x, y) for x, y in zip(ra, rb)), f"rows differ:\n spark {ra}\n sql   {rb}"
