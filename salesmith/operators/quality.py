@@ -13,6 +13,26 @@ from salesmith.functions.columns import sale_day
 from salesmith.operators.dedup import losers_of_dedup
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, as a lazy aggregate (no driver round trip)."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def duplicate_count(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows beyond the first of their key (nulls equal), 0 for none.
+
+    Counted as the sum over keys of ``rows - 1``, with map-side partial
+    aggregation; ``count_distinct`` would skip null keys and undercount.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
+
+
+def is_empty(df: DataFrame) -> bool:
+    """Whether ``df`` has no row; reads at most one row."""
+    return df.isEmpty()
+
+
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Lines that lose deduplication on (TransactionNo, ProductNo), and the line they lose to."""
     losers = losers_of_dedup(lines, ["TransactionNo", "ProductNo"], "LineSeq")

@@ -57,3 +57,14 @@ def test_losers_of_dedup_report_every_row_but_one(spark):
     df = spark.createDataFrame(rows, "seq long, o string, p string, v double")
     losers = sorted((r["seq"], r["kept_seq"], r["exact_copy"]) for r in losers_of_dedup(df, ["o", "p"], "seq").collect())
     assert losers == [(1, 1, True), (2, 1, False), (4, 3, False)]
+
+
+def test_counts_treat_null_keys_as_equal(spark):
+    from salesmith.operators.quality import duplicate_count, is_empty, row_count
+
+    rows = [(None, "p"), (None, "p"), ("o", "p"), ("o", None), ("o", None), ("o", None)]
+    df = spark.createDataFrame(rows, "o string, p string")
+    assert row_count(df).first()["rows"] == 6
+    assert duplicate_count(df, ["o", "p"]).first()["duplicates"] == 3
+    assert duplicate_count(df.limit(0), ["o", "p"]).first()["duplicates"] == 0
+    assert is_empty(df.limit(0)) and not is_empty(df)
