@@ -52,30 +52,47 @@ def stratified_sample(
     fraction: float = 0.01,
     seed: int = 42,
     identity: tuple[str, ...] = ("transaction_id", "product_id"),
+    buckets: int = 65_536,
 ) -> DataFrame:
-    """Exactly ``ceil(fraction * n)`` rows of each stratum of ``n`` rows.
-
-    Each row gets a seeded hash of its identity as a uniform random key; the
-    sample is the smallest keys of each stratum. Only candidates whose key
-    lies below a generous per-stratum bound reach the ranking window, so a
-    stratum holding most of the table is ranked on a small slice of it. A
-    stratum short of candidates (rare) falls back to all of its rows, which
-    keeps the result exact.
+    """Exactly ``ceil(fraction * n)`` rows of each stratum of ``n`` rows, uniformly at random.
+
+    Each row gets a seeded hash of its identity as a uniform key ``u``; the
+    sample is the smallest keys of each stratum. A histogram of ``u`` in
+    ``buckets`` equal slices per stratum (an aggregate with map-side combine)
+    locates the slice where the sample ends: slices below it are taken
+    whole, and only the rows of that one slice are ranked. No task ever
+    ranks more than about ``n / buckets`` rows, however large a stratum is.
     """
     key = (F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]).cast("double") + 2.0**63) / 2.0**64
-    keyed = rows.withColumn("_u", key).persist(StorageLevel.MEMORY_AND_DISK)
-    frac = F.lit(float(fraction))
-    sizes = keyed.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
-    slack = F.lit(6.0) * F.sqrt(frac / F.col("_n")) + F.lit(20.0) / F.col("_n")
-    bounds = sizes.select("_s", F.ceil(frac * F.col("_n")).alias("_need"), (frac + slack).alias("_bound"))
-    with_bounds = keyed.join(bounds, keyed[stratum].eqNullSafe(bounds["_s"]), "left")
-    short = (
-        with_bounds.groupBy(F.col("_s").alias("_s2"))
-        .agg(F.count_if(F.col("_u") < F.col("_bound")).alias("_cand"), F.max("_need").alias("_need2"))
-        .select("_s2", (F.col("_cand") < F.col("_need2")).alias("_short"))
+    keyed = (
+        rows.withColumn("_u", key)
+        .withColumn("_s", F.col(stratum))
+        .withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    hist = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    by_slice = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("_s")
+    cumulative = hist.select(
+        "_s",
+        "_b",
+        "_c",
+        F.sum("_c").over(by_slice).alias("_cum"),
+        F.ceil(F.lit(float(fraction)) * F.sum("_c").over(whole)).alias("_need"),
+    )
+    # The slice where the running count first reaches the sample size.
+    edge = cumulative.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_c") < F.col("_need")))
+    edge = edge.select(
+        F.col("_s").alias("_es"),
+        F.col("_b").alias("_edge"),
+        (F.col("_need") - (F.col("_cum") - F.col("_c"))).alias("_take"),
+    )
+    located = keyed.join(edge, keyed["_s"].eqNullSafe(edge["_es"]), "inner")
+    below = located.where(F.col("_b") < F.col("_edge"))
+    rank = Window.partitionBy("_s").orderBy("_u", *identity)
+    boundary = (
+        located.where(F.col("_b") == F.col("_edge"))
+        .withColumn("_rn", F.row_number().over(rank))
+        .where(F.col("_rn") <= F.col("_take"))
     )
-    flagged = with_bounds.join(short, with_bounds["_s"].eqNullSafe(short["_s2"]), "left")
-    candidates = flagged.where((F.col("_u") < F.col("_bound")) | F.col("_short"))
-    w = Window.partitionBy("_s").orderBy("_u", *identity)
-    picked = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("_need"))
-    return picked.select(*rows.columns)
+    return below.select(*rows.columns).unionByName(boundary.select(*rows.columns))
