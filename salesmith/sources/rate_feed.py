@@ -146,7 +146,9 @@ def latest_fetch_rates(payloads: DataFrame, as_of: _dt.datetime | None = None) -
     an empty, typed table; earlier usable fetches are never used instead.
     """
     if as_of is not None:
-        payloads = payloads.where(F.col("FetchedAt") <= F.lit(as_of).cast("timestamp_ntz"))
+        # Through text, so the wall-clock value never passes through a session time zone.
+        cutoff = F.lit(as_of.isoformat(sep=" ") if isinstance(as_of, _dt.datetime) else str(as_of)).cast("timestamp_ntz")
+        payloads = payloads.where(F.col("FetchedAt") <= cutoff)
     latest = payloads.agg(F.max(F.struct("FetchedAt", "FetchId")).alias("_latest")).select(
         F.col("_latest.FetchId").alias("FetchId")
     )

@@ -264,3 +264,18 @@ def test_stream_daily_revenue_publishes_each_closed_day_once(spark, small_tables
         # Revenue of a closed day is final; lines arriving later can only be late.
         assert revenue == pytest.approx(everything[day][0])
         assert late <= everything[day][1]
+
+
+def test_rate_feed_fallback_respects_as_of(spark, small_tables):
+    from salesmith.sources import rate_feed
+
+    payloads = tables.rate_payloads(spark, small_tables)
+    audit = rate_feed.rate_payload_audit(payloads)
+    usable = audit.where("usable").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc()).first()
+    got = rate_feed.latest_fetch_rates(payloads, usable["fetched_at"])
+    latest = audit.where(F.col("fetched_at") <= F.lit(usable["fetched_at"])).orderBy(
+        F.col("fetched_at").desc(), F.col("fetch_id").desc()
+    ).first()
+    assert latest["fetch_id"] == usable["fetch_id"]
+    assert got.count() == usable["records"]
+    assert {r["fetch_id"] for r in got.collect()} == {usable["fetch_id"]}
