@@ -116,3 +116,56 @@ def late_line_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("load_day") > F.col("sale_day")).cast("bigint").alias("late_lines"),
         F.max(F.date_diff("load_day", "sale_day")).cast("int").alias("max_delay_days"),
     )
+
+
+def country_normalization_report(clean: DataFrame) -> DataFrame:
+    """Customer countries that differ only by letter case or surrounding blanks.
+
+    Clean lines are counted per country first (one partial aggregate, so a
+    country's lines never travel as rows), then spellings are grouped by
+    their lower-cased, trimmed form; forms with two or more spellings are
+    reported, one row per spelling with its line count.
+    """
+    per_country = clean.where(F.col("customer_country").isNotNull()).groupBy("customer_country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines")
+    )
+    keyed = per_country.withColumn("country_key", F.lower(F.trim(F.col("customer_country"))))
+    forms = keyed.groupBy("country_key").agg(F.count(F.lit(1)).cast("bigint").alias("spellings"))
+    return (
+        keyed.join(forms.where(F.col("spellings") >= 2), "country_key")
+        .select("country_key", "customer_country", "lines", "spellings")
+    )
+
+
+def rate_feed_health(checked: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per month: days with a usable rate, their share of the month, and fetch outcomes.
+
+    ``checked`` holds one row per distinct fetch with its ``reason`` (null
+    when usable); ``rates`` holds the rate records of usable fetches. A day
+    counts as covered when some record for it carries a rate, since a record
+    without one leaves its lines on the fallback rate. Months come from both
+    fetch times and rate days, so a month with only failed fetches shows zero
+    coverage.
+    """
+    fetches = checked.groupBy(F.date_format("FetchedAt", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("fetches"),
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_fetches"),
+    )
+    covered = (
+        rates.where(F.col("rate_date").isNotNull() & F.col("gbp_thb").isNotNull())
+        .groupBy(F.date_format("rate_date", "yyyy-MM").alias("month"))
+        .agg(F.count_distinct("rate_date").cast("bigint").alias("covered_days"))
+    )
+    zero = F.lit(0).cast("bigint")
+    days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
+    return (
+        fetches.join(covered, "month", "full")
+        .select(
+            "month",
+            days.alias("days_in_month"),
+            F.coalesce("covered_days", zero).alias("covered_days"),
+            F.coalesce("fetches", zero).alias("fetches"),
+            F.coalesce("rejected_fetches", zero).alias("rejected_fetches"),
+        )
+        .withColumn("coverage", F.col("covered_days") / F.col("days_in_month"))
+    )

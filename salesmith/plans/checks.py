@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import quality, reports
+from salesmith.plans.clean import clean_sales_frame, with_clean_sales
 from salesmith.sources import rate_feed, tables
 
 
@@ -40,6 +41,17 @@ def rate_day_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_day_conflicts(rate_feed.ingest_rates(tables.rate_payloads(spark, tables_dir)))
 
 
+def country_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country spellings of the clean sales that split one country on the dashboard map."""
+    return quality.country_normalization_report(clean_sales_frame(spark, tables_dir))
+
+
+def rate_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly coverage of days by a usable rate and the count of rejected fetches, for alerting."""
+    payloads = tables.rate_payloads(spark, tables_dir)
+    return quality.rate_feed_health(rate_feed.checked_payloads(payloads), rate_feed.ingest_rates(payloads))
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 DUPLICATE_LINE_REPORT_SQL = """
 WITH r AS (
@@ -100,3 +112,35 @@ RATE_DAY_CONFLICTS_SQL = f"""WITH {rate_feed.RATE_CHECK_CTES}
 SELECT rate_date, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT gbp_thb) AS BIGINT) AS distinct_rates,
        min(gbp_thb) AS min_rate, max(gbp_thb) AS max_rate
 FROM rate_records WHERE rate_date IS NOT NULL GROUP BY rate_date HAVING count(*) >= 2"""
+
+COUNTRY_NORMALIZATION_REPORT_SQL = with_clean_sales(
+    """, c AS (
+  SELECT customer_country, count(*) AS lines FROM clean_sales
+  WHERE customer_country IS NOT NULL GROUP BY customer_country
+), k AS (
+  SELECT lower(trim(customer_country)) AS country_key, customer_country, lines,
+         count(*) OVER (PARTITION BY lower(trim(customer_country))) AS spellings
+  FROM c
+)
+SELECT country_key, customer_country, CAST(lines AS BIGINT) AS lines, CAST(spellings AS BIGINT) AS spellings
+FROM k WHERE spellings >= 2"""
+)
+
+RATE_FEED_HEALTH_SQL = f"""WITH {rate_feed.RATE_CHECK_CTES},
+f AS (
+  SELECT strftime(FetchedAt, '%Y-%m') AS month, count(*) AS fetches,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_fetches
+  FROM rp_checked GROUP BY 1
+), c AS (
+  SELECT strftime(rate_date, '%Y-%m') AS month, count(DISTINCT rate_date) AS covered_days
+  FROM rate_records WHERE rate_date IS NOT NULL AND gbp_thb IS NOT NULL GROUP BY 1
+), m AS (
+  SELECT coalesce(f.month, c.month) AS month, coalesce(c.covered_days, 0) AS covered_days,
+         coalesce(f.fetches, 0) AS fetches, coalesce(f.rejected_fetches, 0) AS rejected_fetches
+  FROM f FULL JOIN c ON f.month = c.month
+)
+SELECT month, CAST(day(last_day(CAST(month || '-01' AS DATE))) AS INTEGER) AS days_in_month,
+       CAST(covered_days AS BIGINT) AS covered_days, CAST(fetches AS BIGINT) AS fetches,
+       CAST(rejected_fetches AS BIGINT) AS rejected_fetches,
+       covered_days / day(last_day(CAST(month || '-01' AS DATE))) AS coverage
+FROM m"""

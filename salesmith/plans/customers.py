@@ -26,6 +26,11 @@ def purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.purchase_intervals(clean_sales_frame(spark, tables_dir))
 
 
+def order_returns_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each return-order line with the latest earlier sale of that product to that customer."""
+    return customers.order_returns_match(clean_sales_frame(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 CUSTOMER_FIRST_PURCHASE_SQL = with_clean_sales(
     """SELECT customer_id, min(date) AS first_date, max(date) AS last_date,
@@ -61,3 +66,21 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS purchase_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM g GROUP BY customer_id HAVING count(*) >= 2"""
 )
+
+ORDER_RETURNS_MATCH_SQL = with_clean_sales(
+    """, r AS (
+  SELECT transaction_id AS refund_transaction_id, product_id, customer_id, date,
+         quantity AS refund_quantity, thb_amount AS refund_thb
+  FROM clean_sales WHERE upper(ltrim(transaction_id)) LIKE 'R%'
+), s AS (
+  SELECT customer_id, product_id, CAST(date AS DATE) AS d, max(transaction_id) AS sale_transaction_id
+  FROM clean_sales
+  WHERE customer_id IS NOT NULL AND NOT (upper(ltrim(transaction_id)) LIKE 'R%') AND quantity > 0
+  GROUP BY customer_id, product_id, CAST(date AS DATE)
+)
+SELECT r.refund_transaction_id, r.product_id, r.customer_id, r.date AS refund_date, r.refund_quantity,
+       r.refund_thb, s.sale_transaction_id, strftime(s.d, '%Y-%m-%d') AS sale_date,
+       CAST(date_diff('day', s.d, CAST(r.date AS DATE)) AS INTEGER) AS days_to_return
+FROM r ASOF LEFT JOIN s
+  ON r.customer_id = s.customer_id AND r.product_id = s.product_id AND CAST(r.date AS DATE) >= s.d"""
+)
