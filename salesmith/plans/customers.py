@@ -31,6 +31,11 @@ def order_returns_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.order_returns_match(clean_sales_frame(spark, tables_dir))
 
 
+def new_vs_returning_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue split between first-time, returning and guest buyers."""
+    return customers.new_vs_returning_revenue(clean_sales_frame(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 CUSTOMER_FIRST_PURCHASE_SQL = with_clean_sales(
     """SELECT customer_id, min(date) AS first_date, max(date) AS last_date,
@@ -84,3 +89,19 @@ SELECT r.refund_transaction_id, r.product_id, r.customer_id, r.date AS refund_da
 FROM r ASOF LEFT JOIN s
   ON r.customer_id = s.customer_id AND r.product_id = s.product_id AND CAST(r.date AS DATE) >= s.d"""
 )
+
+NEW_VS_RETURNING_REVENUE_SQL = with_clean_sales(
+    """, cm AS (
+  SELECT customer_id, substr(date, 1, 7) AS month, sum(thb_amount) AS revenue
+  FROM clean_sales GROUP BY customer_id, substr(date, 1, 7)
+), f AS (SELECT customer_id, min(substr(date, 1, 7)) AS first_month FROM clean_sales
+         WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT cm.month,
+       CAST(count(*) FILTER (WHERE cm.month = f.first_month) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE cm.month > f.first_month) AS BIGINT) AS returning_customers,
+       coalesce(sum(revenue) FILTER (WHERE cm.month = f.first_month), 0.0) AS new_revenue_thb,
+       coalesce(sum(revenue) FILTER (WHERE cm.month > f.first_month), 0.0) AS returning_revenue_thb,
+       coalesce(sum(revenue) FILTER (WHERE cm.customer_id IS NULL), 0.0) AS guest_revenue_thb
+FROM cm LEFT JOIN f ON cm.customer_id = f.customer_id
+GROUP BY cm.month"""
+)
