@@ -6,7 +6,7 @@ orphan keys, conflicting dimension rows and late-arriving lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions.columns import sale_day
@@ -169,3 +169,25 @@ def rate_feed_health(checked: DataFrame, rates: DataFrame) -> DataFrame:
         )
         .withColumn("coverage", F.col("covered_days") / F.col("days_in_month"))
     )
+
+
+def value_conflicts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys carrying more than one non-null ``value``, one row per (key, value).
+
+    ``lines`` counts the rows of each pair, ``values`` the distinct values of
+    the key, and ``kept`` marks the value a dimension built from these rows
+    keeps: the most frequent one, the smallest on ties. Rows are first
+    counted per (key, value), so the window runs over at most one row per
+    distinct value of a key, however many rows that key has.
+    """
+    counts = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines")
+    )
+    per_key = Window.partitionBy(key)
+    rank = F.row_number().over(per_key.orderBy(F.col("lines").desc(), F.col(value)))
+    return (
+        counts.withColumn("values", F.count(F.lit(1)).over(per_key).cast("bigint"))
+        .where(F.col("values") >= 2)
+        .withColumn("kept", rank == 1)
+        .select(key, value, "lines", "values", "kept")
+    )
