@@ -73,6 +73,35 @@ def test_incremental_resumes_after_a_partial_history(spark, small_tables, tmp_pa
     assert same_rows(final, clean_sales_frame(spark, small_tables))
 
 
+def test_incremental_later_runs_append_deltas(spark, small_tables, tmp_path):
+    root = str(tmp_path / "d")
+    final = incremental.incremental_refresh(spark, small_tables, step_days=45, state_root=root)
+    kinds = [kind for _, kind in incremental.committed_runs(spark, root)]
+    assert kinds[0] == "full" and len(kinds) > 2 and set(kinds[1:]) == {"delta"}
+    assert same_rows(final, clean_sales_frame(spark, small_tables))
+
+
+def test_incremental_rebuilds_when_a_late_line_precedes_its_key(spark, small_tables, tmp_path):
+    folder = str(tmp_path / "tables")
+    for name in ("products", "shoppers", "rate_payloads"):
+        tables.read_table(spark, small_tables, name).write.parquet(posixpath.join(folder, f"{name}.parquet"))
+    lines = tables.txn_lines(spark, small_tables)
+    first = lines.where(F.col("TransactionNo").isNotNull() & F.col("ProductNo").isNotNull()).orderBy("LineSeq").limit(1)
+    # A made-up correction of the first line: loaded last, yet with the smallest LineSeq.
+    last_load = lines.agg(F.max("LoadedAt")).first()[0]
+    odd = first.select(
+        F.lit(-1).cast("bigint").alias("LineSeq"), "TransactionNo", "Date", "ProductNo", "CustomerNo",
+        (F.col("Price") + 1).alias("Price"), "Quantity", F.lit(last_load).alias("LoadedAt"),
+    )
+    lines.unionByName(odd).write.parquet(posixpath.join(folder, "txn_lines.parquet"))
+    root = str(tmp_path / "e")
+    final = incremental.incremental_refresh(spark, folder, step_days=60, state_root=root)
+    kinds = [kind for _, kind in incremental.committed_runs(spark, root)]
+    assert kinds[0] == "full" and kinds[-1] == "full" and "delta" in kinds
+    assert same_rows(final, clean_sales_frame(spark, folder))
+    assert final.where(F.col("price") == first.first()["Price"] + 1).count() == 1
+
+
 def land_by_month(spark, tables_dir, table, time_col, folder):
     """Split a table into one landing file per month of ``time_col``, in time order."""
     df = tables.read_table(spark, tables_dir, table)
