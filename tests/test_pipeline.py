@@ -159,6 +159,22 @@ def test_stream_rate_latest_ignores_arrival_order_and_copies(spark, small_tables
     assert same_rows(got, whole)
 
 
+def test_stream_upsert_tolerates_replays_and_out_of_order_batches(spark, small_tables, tmp_path):
+    import glob
+    import os
+
+    staging = str(tmp_path / "batch_months")
+    land_by_month(spark, small_tables, "txn_restatements", "BatchAt", staging)
+    files = sorted(glob.glob(f"{staging}/_staging/*/part-*.parquet"))
+    landing = str(tmp_path / "batch_landing")
+    os.makedirs(landing)
+    # Newest months land first, and two month files land a second time.
+    land_files(list(reversed(files)) + files[:2], landing)
+    got = streams.stream_upsert_restatements(spark, small_tables, landing_dir=landing, max_files_per_trigger=2)
+    _, merged, _ = upsert.upsert_frames(spark, small_tables)
+    assert same_rows(got, merged)
+
+
 def test_stream_daily_revenue_with_large_allowance_equals_daily_revenue(spark, small_tables):
     from salesmith.operators import reports
 
