@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import hashlib
 
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmith.config import CLEAN_COLUMNS
 from salesmith.operators.dedup import first_per_key
@@ -123,51 +126,62 @@ def stream_rate_latest(
     return best.select("rate_date", F.col("best.gbp_thb").alias("gbp_thb"), F.col("best.fetch_id").alias("fetch_id"))
 
 
+def newest_unapplied_batch(key, frames, state):
+    """Rows of an order's newest batch in this micro-batch, when newer than the one applied.
+
+    The state holds the number of the batch last applied to the order, so a
+    replayed batch or one older than what was applied emits nothing. The
+    frames hold one order's rows of one micro-batch, bounded by its lines.
+    """
+    frame = pd.concat(list(frames), ignore_index=True)
+    newest = int(frame["BatchNo"].max())
+    if state.exists and state.get[0] >= newest:
+        return
+    state.update((newest,))
+    yield frame[frame["BatchNo"] == newest]
+
+
 def stream_upsert_restatements(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Apply restatement batches as they arrive, in any order, each at most once.
 
-    Per micro-batch, each order's newest batch is applied only if it is newer
-    than the batch already applied to that order (read from earlier epochs);
-    the applied rows and order markers go to the epoch's own folder.
+    The newest applied batch of every order is keyed streaming state
+    (``applyInPandasWithState``), so a micro-batch costs what its own rows
+    cost, however long the stream has run. Each micro-batch writes the
+    applied rows and order markers to its own epoch folder; a replayed epoch
+    overwrites its folders with the same content. For large state, a
+    RocksDB state store provider is the session setting to choose.
     """
     sink, checkpoint = _dirs(spark, "upsert_restatements", tables_dir, landing_dir)
     run = cleaning(spark, tables_dir)
     products, shoppers = tables.products(spark, tables_dir), tables.shoppers(spark, tables_dir)
     rates = run.rates
     batches = _source(spark, tables_dir, landing_dir, "txn_restatements", TXN_RESTATEMENTS, max_files_per_trigger)
+    fresh = (
+        batches.where(F.col("TransactionNo").isNotNull())
+        .groupBy("TransactionNo")
+        .applyInPandasWithState(
+            newest_unapplied_batch, TXN_RESTATEMENTS, "applied_batch long", "update", GroupStateTimeout.NoTimeout
+        )
+    )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.where(F.col("TransactionNo").isNotNull())
-        newest = rows.groupBy("TransactionNo").agg(F.max("BatchNo").alias("batch_no"))
-        orders_dir = f"{sink}/orders"
-        if path_exists(session, orders_dir):
-            applied = (
-                session.read.parquet(orders_dir)
-                .where(F.col("epoch") < epoch_id)
-                .groupBy("transaction_id")
-                .agg(F.max("batch_no").alias("applied"))
-            )
-            newest = newest.join(applied, newest["TransactionNo"] == applied["transaction_id"], "left").where(
-                F.col("applied").isNull() | (F.col("batch_no") > F.col("applied"))
-            ).select("TransactionNo", "batch_no")
-        newest = newest.cache()
-        chosen = rows.join(
-            newest.withColumnRenamed("batch_no", "BatchNo"), ["TransactionNo", "BatchNo"], "left_semi"
-        )
-        newest.select(F.col("TransactionNo").alias("transaction_id"), "batch_no").write.mode("overwrite").parquet(
-            f"{orders_dir}/epoch={epoch_id}"
-        )
-        new_rows = priced_batch_rows(chosen, products, shoppers, rates)
-        new_rows.join(
-            newest.select(F.col("TransactionNo").alias("transaction_id"), "batch_no"), "transaction_id"
-        ).write.mode("overwrite").parquet(f"{sink}/rows/epoch={epoch_id}")
-        newest.unpersist()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        orders = batch.select(
+            F.col("TransactionNo").alias("transaction_id"), F.col("BatchNo").alias("batch_no")
+        ).distinct()
+        orders.write.mode("overwrite").parquet(f"{sink}/orders/epoch={epoch_id}")
+        new_rows = priced_batch_rows(batch, products, shoppers, rates)
+        new_rows.join(orders, "transaction_id").write.mode("overwrite").parquet(f"{sink}/rows/epoch={epoch_id}")
+        batch.unpersist()
 
     query = (
-        batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
+        fresh.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
     )
     query.awaitTermination()
     if not path_exists(spark, f"{sink}/orders"):
