@@ -153,7 +153,7 @@ def stream_upsert_restatements(
     overwrites its folders with the same content. For large state, a
     RocksDB state store provider is the session setting to choose.
     """
-    sink, checkpoint = _dirs(spark, "upsert_restatements", tables_dir, landing_dir)
+    sink, checkpoint = _dirs(spark, "restatement_merge", tables_dir, landing_dir)
     run = cleaning(spark, tables_dir)
     products, shoppers = tables.products(spark, tables_dir), tables.shoppers(spark, tables_dir)
     rates = run.rates
