@@ -21,8 +21,8 @@ from salesmith.llm.near_copies import connected, in_blocks, whole_groups
 from salesmith.llm.tables import connected_groups, source_table, staged, with_row_key
 
 COSINE = 0.9
-TREES = 6
-LEAF = 500  # vectors of a leaf, about
+TREES = 5
+LEAF = 900  # vectors of a leaf, at most about
 SPILL = 0.1  # share of a node's vectors on either side of its median that go to both children
 SAMPLE = 20_000  # vectors that the medians are taken from
 
@@ -113,7 +113,8 @@ def _links_and_groups(same: DataFrame) -> tuple[DataFrame, DataFrame]:
     n = same.count()
     sample = same.orderBy(F.xxhash64("entry")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
     # leaves hold LEAF vectors, but at least a few of the sample, so that medians mean something
-    depth = int(min(np.ceil(np.log2(max(n / LEAF, 1))), np.log2(max(len(sample) / 16, 1))))
+    shrink = -np.log(0.5 + SPILL)
+    depth = int(min(np.ceil(np.log(max(n / LEAF, 1)) / shrink), np.log(max(len(sample) / 16, 1)) / shrink))
     trees = [Tree(unit_vectors(sample), depth, seed) for seed in range(TREES if depth else 1)]
     routed = staged(same.select("entry", "vector").mapInArrow(_route(trees), "leaf long, entry long"), "leaves")
     near = connected_groups(_compare(routed, "leaf", same, _joined, "a long, b long"))
