@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ TRIGRAMS = 1 << 16  # trigrams are hashed to so many counters
 SAMPLE = 2000  # labelled documents of each language that the scores are learned from, about
 SWITCH = 12.0  # log-probability that a change of language costs
 USED = 0.001  # a language is written in the scripts that hold this share of its letters
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000  # texts are read in slices of about this size, which bounds memory
+PATH_SLICES = 16  # slices whose texts Viterbi goes through together
 UNKNOWN = "und"
 
 
@@ -164,35 +166,55 @@ def best_path(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalty:
     return path
 
 
+class Scored:
+    """Words of a slice of texts with their scores; what is kept of Letters until the path is known."""
+
+    def __init__(self, first: int, end: int, letters: Letters, model: LanguageModel):
+        self.first, self.n = first, end - first
+        self.text, self.length = letters.text, letters.end - letters.begin
+        self.count = np.bincount(letters.text, minlength=self.n)
+        self.start = letters.begin - letters.starts[letters.text] - letters.text - 1  # in code points of the text
+        self.scores = np.zeros((len(self.text), len(model.names)))
+        for k in range(len(model.names) if len(self.text) else 0):
+            self.scores[:, k] = _sums(model.scores[:, k][letters.gram], letters.begin, np.minimum(letters.end, len(letters.gram)))
+        self.scores += model.barred[letters.script[letters.begin]]
+
+
+def _labelled(part: Scored, path: np.ndarray, names: np.ndarray) -> dict[str, pa.Array]:
+    """The new columns of a slice of texts, given the language of each word."""
+    known = len(names) - 1
+    lang, score = np.full(part.n, known), np.zeros(part.n)
+    if len(path):
+        letters_of = np.bincount(part.text * known + path, part.length, part.n * known).reshape(part.n, -1)
+        some = part.count > 0
+        lang[some] = letters_of.argmax(1)[some]
+        score[some] = letters_of.max(1)[some] / letters_of.sum(1)[some]
+    text = part.text[:len(path)]
+    begins = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (text[1:] != text[:-1])]))[:len(path)]
+    ends = np.append(begins[1:], len(path))[:len(begins)] - 1
+    spans = pa.StructArray.from_arrays([
+        pa.array(names[path[begins]], pa.string()), pa.array(part.start[begins], pa.int64()),
+        pa.array(part.start[ends] + part.length[ends] - part.start[begins], pa.int64())], ["lang", "start", "length"])
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(text[begins], minlength=part.n))]).astype(np.int32)
+    return {"lang_pred": pa.array(names[lang], pa.string()), "score": pa.array(score), "lang_spans": pa.ListArray.from_arrays(pa.array(offsets), spans)}
+
+
 def _identify(model: LanguageModel, n_columns: int):
+    names = np.array([*model.names, UNKNOWN], object)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.names, UNKNOWN], object)
         for batch in batches:
-            for first, end, letters in _letter_slices(batch.column("text")):
-                n, length = end - first, letters.end - letters.begin
-                lang, score = np.full(n, len(model.names)), np.zeros(n)
-                path = np.zeros(0, np.int64)
-                if len(model.names) and len(length):
-                    scores = np.stack([_sums(model.scores[:, k][letters.gram], letters.begin, np.minimum(letters.end, len(letters.gram))) for k in range(len(model.names))], 1)
-                    scores += model.barred[letters.script[letters.begin]]
-                    count = np.bincount(letters.text, minlength=n)
-                    path = best_path(scores, np.cumsum(count) - count, count, SWITCH)
-                    letters_of = np.bincount(letters.text * len(model.names) + path, length, n * len(model.names)).reshape(n, -1)
-                    some = count > 0
-                    lang[some] = letters_of.argmax(1)[some]
-                    score[some] = (letters_of.max(1) / np.maximum(letters_of.sum(1), 1))[some]
-                text = letters.text[:len(path)]
-                begins = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (text[1:] != text[:-1])]))[:len(path)]
-                ends = np.append(begins[1:], len(path))[:len(begins)] - 1
-                shift = letters.starts[text[begins]] + text[begins] + 1
-                spans = pa.StructArray.from_arrays([
-                    pa.array(names[path[begins]], pa.string()), pa.array(letters.begin[begins] - shift, pa.int64()),
-                    pa.array(letters.end[ends] - letters.begin[begins], pa.int64())], ["lang", "start", "length"])
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(text[begins], minlength=n))]).astype(np.int32)
-                part = batch.slice(first, n)
-                yield pa.RecordBatch.from_pydict({name: part.column(name) for name in part.schema.names[:n_columns]} | {
-                    "lang_pred": pa.array(names[lang], pa.string()), "score": pa.array(score),
-                    "lang_spans": pa.ListArray.from_arrays(pa.array(offsets), spans)})
+            scored = (Scored(first, end, letters, model) for first, end, letters in _letter_slices(batch.column("text")))
+            while parts := list(islice(scored, PATH_SLICES)):
+                count = np.concatenate([p.count for p in parts])
+                scores = np.concatenate([p.scores for p in parts])
+                path = best_path(scores, np.cumsum(count) - count, count, SWITCH) if model.names else np.zeros(0, np.int64)
+                at = 0
+                for p in parts:
+                    own = batch.slice(p.first, p.n)
+                    yield pa.RecordBatch.from_pydict(
+                        {name: own.column(name) for name in own.schema.names[:n_columns]} | _labelled(p, path[at:at + len(p.text)], names))
+                    at += len(p.text)
 
     return run
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000  # texts are worked on in slices of about this size, which bounds memory
+SLICE_BYTES = 2_000_000  # texts are worked on in slices of about this size, which bounds memory
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
