@@ -19,7 +19,7 @@ from salesmith.llm.tables import source_table
 PERIOD = 10_000  # slots after which the order of sources repeats
 BLOCK_BYTES = 50_000
 NAMED = 1000  # the largest sources have weights of their own; smaller ones share one
-SHARD_ROWS = 100_000  # documents of a source that one task numbers, about
+SHARD_ROWS = 5_000  # documents of a source that one task numbers, about
 FLATTEN = 0.7  # target weights are byte shares to this power
 
 
@@ -55,17 +55,19 @@ def period_order(slots: dict[str | None, int]) -> list[str | None]:
     return order
 
 
-def flattened_weights(docs: DataFrame, power: float = FLATTEN, named: int = NAMED) -> dict[str | None, float]:
+def flattened_weights(docs: DataFrame, size: Column | None = None, power: float = FLATTEN, named: int = NAMED) -> dict[str | None, float]:
     """Target weights that lift small sources: byte shares to a power, for the `named` largest sources."""
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("bytes")).orderBy(F.desc("bytes"), "source").limit(named).collect()
+    sizes = docs.groupBy("source").agg(F.sum(_size(size)).alias("bytes")).orderBy(F.desc("bytes"), "source").limit(named).collect()
     return {r["source"]: float(r["bytes"]) ** power for r in sizes}
 
 
-def _size() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+def _size(size: Column | None) -> Column:
+    return F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long") + 1
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float], rest: float | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: dict[str | None, float], rest: float | None = None, size: Column | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """docs with slot, place_in_slot: sorted by both, every stretch follows the target weights.
 
     Every row is placed once. While all sources last, each is less than one
@@ -73,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], rest: float |
     used up, the others go on in their proportions. Sources without a weight
     share the weight `rest`, by default the smallest one given. A null source
     is a source like others, and a null text takes one byte. The order within a
-    source is a fixed shuffle. Columns named slot or place_in_slot are replaced.
+    source is a fixed shuffle. size is a row's bytes, by default its text's.
+    Columns named slot or place_in_slot are replaced.
     """
     docs = docs.drop("slot", "place_in_slot")
     named = {f"={s}" if s is not None else "null": w for s, w in weights.items()}
@@ -94,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], rest: float |
         .withColumn("turns", F.coalesce("turns", F.lit(slots["rest"])))
         .withColumn("mix_key", F.xxhash64("doc_id", F.lit("mix")))
         .withColumn("mix_shard", F.pmod("mix_key", F.lit(shards)))
-        .withColumn("mix_bytes", _size())
+        .withColumn("mix_bytes", _size(size))
     )
     shard = rows.groupBy("mix_source", "mix_shard").agg(F.sum("mix_bytes").alias("bytes"))
     before = Window.partitionBy("mix_source").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,5 +120,5 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], rest: float |
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mixture that lifts small sources."""
-    docs = source_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, flattened_weights(docs)).select("doc_id", "source", F.octet_length("text").alias("n_bytes"), "slot", "place_in_slot")
+    docs = source_table(spark, tables_dir, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    return mix_sources(docs, flattened_weights(docs, F.col("n_bytes")), size=F.col("n_bytes"))

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from salesmith.llm.tables import source_table
 from salesmith.llm.words import Words, slices
 
-REMEMBERED = 1_000_000  # words that a task remembers before it starts anew
+REMEMBERED = 700_000  # words that a task remembers before it starts anew
 LIMIT = 2048
 
 
@@ -65,29 +65,45 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return left
 
 
+class WordSplitter:
+    """Cuts words into the pieces that a tokenizers .json vocabulary never merges across."""
+
+    def __init__(self, vocabulary: dict):
+        self.pieces = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = regex.compile("(" + ("|".join(regex.escape(t["content"]) for t in vocabulary["added_tokens"]) or "(?!)") + ")")
+
+    def split(self, word: str) -> tuple[list[str], list[str]]:
+        """The word's pieces in order, in lower case, and which of them are special strings."""
+        if "<" not in word:
+            return self.pieces.findall(self.folded(word)), []
+        parts = self.special.split(word)
+        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.pieces.findall(self.folded(part)))], parts[1::2]
+
+    @staticmethod
+    def folded(text: str) -> str:
+        """Composed characters in lower case, taken letter by letter, so that a final sigma has no form of its own."""
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class WordTokens:
     """Token counts of single words under a byte-level BPE vocabulary file with word ends."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            data = json.load(file)
-        model, split = data["model"], data["pre_tokenizer"]["pretokenizers"][0]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.end = model["end_of_word_suffix"] or ""
-        self.pieces = regex.compile(split["pattern"]["Regex"])
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in data["added_tokens"]) or r"(?!)")
+            vocabulary = json.load(file)
+        self.splitter = WordSplitter(vocabulary)
+        self.ranks = {tuple(pair): rank for rank, pair in enumerate(vocabulary["model"]["merges"])}
+        self.end = vocabulary["model"]["end_of_word_suffix"] or ""
         self.letters = byte_letters()
 
     def count(self, word: str) -> int:
         """Tokens of one word; each special string inside it is one token."""
-        total = len(self.special.findall(word)) if "<" in word else 0
-        for part in self.special.split(word) if total else [word]:
-            # lower case is taken letter by letter, so a final sigma has no form of its own
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in self.pieces.findall(part):
-                symbols = [self.letters[b] for b in piece.encode()]
-                symbols[-1] += self.end
-                total += merged_length(symbols, self.ranks) if len(symbols) > 1 else 1
+        pieces, special = self.splitter.split(word)
+        total = 0
+        for piece in pieces:
+            symbols = [self.letters[b] for b in piece.encode()]
+            symbols[-1] += self.end
+            total += 1 if len(symbols) == 1 or piece in special else merged_length(symbols, self.ranks)
         return total
 
 
