@@ -9,7 +9,6 @@ ids and lengths travel, no texts.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from array import array
@@ -24,11 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmith.llm.tables import source_table, staged
-from salesmith.llm.token_counts import REMEMBERED, WordSplitter, distinct_words
+from salesmith.llm.token_counts import distinct_words
 from salesmith.llm.words import slices
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
+REMEMBERED = 1_200_000  # words that a task remembers before it starts anew
 GROUP = 100_000  # pieces that one task packs together
 
 
@@ -89,27 +89,12 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            self.splitter = WordSplitter(json.load(file))
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.piece_ids: dict[str, tuple[int, ...]] = {}
         self.begin, self.ids = array("q", [0]), array("I")
 
-    def _learn(self, codes: list[int], words: list[str]) -> None:
-        """Remember the ids of words. They share pieces, which are given to the tokenizer only once."""
-        split = [self.splitter.split(word)[0] for word in words]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.piece_ids})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.piece_ids[piece] = tuple(found.ids)
-        for code, pieces in zip(codes, split):
-            self.place[code] = len(self.begin) - 1
-            for piece in pieces:
-                self.ids.extend(self.piece_ids[piece])
-            self.begin.append(len(self.ids))
-
     def of(self, words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts in order, and how many each text has."""
         if not len(words.code):
@@ -121,7 +106,10 @@ class WordIds:
         new = [i for i, code in enumerate(codes) if code not in self.place]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            self._learn([codes[i] for i in part], [word(i) for i in part])
+            for i, found in zip(part, self.tokenizer.encode_batch_fast([word(i) for i in part], add_special_tokens=False)):
+                self.place[codes[i]] = len(self.begin) - 1
+                self.ids.extend(found.ids)
+                self.begin.append(len(self.ids))
         begin, ids = np.array(self.begin), np.frombuffer(self.ids, np.uint32) if len(self.ids) else np.zeros(1, np.uint32)
         at = np.array([self.place[code] for code in codes])[place]
         length = begin[at + 1] - begin[at]
@@ -140,7 +128,7 @@ def _pieces(path: str, room: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_ids(path)
         for batch in batches:
-            for first, end, words in slices(batch.column(1)):
+            for first, end, words in slices(batch.column(1), 4_000_000):
                 ids, counts = tokens.of(words)
                 stops = np.cumsum(counts)
                 rows = []
