@@ -33,8 +33,8 @@ def day_text(ts: Column | str) -> Column:
 
 
 def fill_rate(rate: Column | str, default: float = FALLBACK_RATE) -> Column:
-    """The feed rate, or ``default`` when there is none."""
-    return F.coalesce(_col(rate), F.lit(float(default)))
+    """The feed rate, or ``default`` when there is none; NaN counts as none."""
+    return F.coalesce(F.nanvl(_col(rate).cast("double"), F.lit(None).cast("double")), F.lit(float(default)))
 
 
 def convert_currency(amount: Column | str, rate: Column | str) -> Column:

@@ -21,8 +21,8 @@ def customer_number_text(customer_no: Column | str) -> Column:
     return c.cast("decimal(38,6)").cast("string")
 
 
-def pseudonym(customer_no: Column | str, salt: str, letters: int = 20) -> Column:
-    """``Customer <letters>``: 80 bits of a salted SHA-256 of the number."""
+def pseudonym(customer_no: Column | str, salt: str) -> Column:
+    """``Customer <letters>``: the whole salted SHA-256 of the number, so different numbers keep different names."""
     digest = F.sha2(F.concat(F.lit(salt), F.lit("\u0001"), customer_number_text(customer_no)), 256)
-    word = F.translate(F.substring(digest, 1, letters), _HEX_DIGITS, _DIGIT_LETTERS)
+    word = F.translate(digest, _HEX_DIGITS, _DIGIT_LETTERS)
     return F.concat(F.lit("Customer "), F.initcap(word))

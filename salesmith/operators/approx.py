@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmith.sinks.files import kept
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -40,7 +41,7 @@ def heavy_hitter_products(clean: DataFrame, share: float = 0.01) -> DataFrame:
     counts = (
         clean.groupBy("product_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines_est"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(kept)
     )
     total = counts.agg(F.sum("lines_est")).scalar()
     return counts.where(F.col("product_id").isNotNull() & (F.col("lines_est") >= F.lit(float(share)) * total))
@@ -68,7 +69,7 @@ def stratified_sample(
         rows.withColumn("_u", key)
         .withColumn("_s", F.col(stratum))
         .withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(kept)
     )
     hist = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c"))
     by_slice = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

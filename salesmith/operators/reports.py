@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions.columns import month_text
+from salesmith.sinks.files import kept
 
 DEFAULT_START = _dt.date(2023, 10, 1)
 DEFAULT_END = _dt.date(2023, 12, 31)
@@ -74,9 +74,9 @@ def country_share(clean: DataFrame) -> DataFrame:
     """Each country's revenue and orders, and their shares of the headline totals.
 
     The clean rows feed both the totals (as scalar subqueries) and the
-    groups, so they are persisted once instead of being cleaned twice.
+    groups, so they are written once instead of being cleaned twice.
     """
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean.transform(kept)
     totals = kpi_headline(clean)
     per_country = revenue_by_country(clean, with_orders=True)
     total_revenue = totals.select("revenue_thb").scalar()
@@ -235,7 +235,7 @@ def top_customers(clean: DataFrame, k: int = 10) -> DataFrame:
     tolerance below it; every customer spending more than a kept one is also
     kept, so ranks within the kept set are the global ranks.
     """
-    spend = customer_spend(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    spend = customer_spend(clean).transform(kept)
     kth = spend.orderBy(F.col("spend").desc()).limit(k).agg(F.min("spend")).scalar()
     tolerance = F.abs(kth) * F.lit(1e-9) + F.lit(1e-6)
     leaders = spend.where(F.col("spend") >= kth - tolerance)
@@ -278,7 +278,7 @@ def rate_gaps(clean: DataFrame, rates: DataFrame) -> DataFrame:
     The day list is generated from the first and last sales day: one row per
     calendar day, bounded by the length of the history.
     """
-    days = clean.select(F.to_date("date").alias("d")).persist(StorageLevel.MEMORY_AND_DISK)
+    days = clean.select(F.to_date("date").alias("d")).transform(kept)
     span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
     rated = rates.where(F.col("gbp_thb").isNotNull() & F.col("rate_date").isNotNull()).select(

@@ -32,9 +32,9 @@ QUARANTINE_REASONS = ("null_transaction", "null_date", "null_price", "negative_p
 
 
 def is_valid_line(price: Column | str = "price", transaction_id: Column | str = "transaction_id", date: Column | str = "date") -> Column:
-    """Price present and >= 0, order id present, sale time present. Never null."""
+    """Price present (not null or NaN) and >= 0, order id present, sale time present. Never null."""
     price, transaction_id, date = (F.col(c) if isinstance(c, str) else c for c in (price, transaction_id, date))
-    return F.coalesce(price >= 0, F.lit(False)) & transaction_id.isNotNull() & date.isNotNull()
+    return F.coalesce((price >= 0) & ~F.isnan(price), F.lit(False)) & transaction_id.isNotNull() & date.isNotNull()
 
 
 def invalid_reason() -> Column:
@@ -42,7 +42,7 @@ def invalid_reason() -> Column:
     return (
         F.when(F.col("transaction_id").isNull(), F.lit("null_transaction"))
         .when(F.col("date").isNull(), F.lit("null_date"))
-        .when(F.col("price").isNull(), F.lit("null_price"))
+        .when(F.col("price").isNull() | F.isnan("price"), F.lit("null_price"))
         .when(F.col("price") < 0, F.lit("negative_price"))
     )
 

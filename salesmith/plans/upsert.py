@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_in_thb, project_source
 from salesmith.plans.clean import clean_rows, cleaning, keyed_lines, with_clean_sales
 from salesmith.session import fresh_work_path
-from salesmith.sinks.files import stage
+from salesmith.sinks.files import kept, stage
 from salesmith.sources import tables
 
 log = logging.getLogger(__name__)
@@ -64,10 +63,10 @@ def upsert_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     """(old clean rows, merged rows, restated orders) of ``tables_dir``, lazily.
 
     The old clean rows feed both the merge and the before/after figures, so
-    they are persisted once.
+    they are written once.
     """
     run = cleaning(spark, tables_dir)
-    old = run.clean.persist(StorageLevel.MEMORY_AND_DISK)
+    old = run.clean.transform(kept)
     restatements = tables.txn_restatements(spark, tables_dir)
     new_rows = priced_batch_rows(
         latest_batches(restatements),

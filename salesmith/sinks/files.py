@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmith.session import work_path
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
@@ -21,6 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; a table may be one file or a folder of files."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return found.exists(hadoop_path) and found.getFileStatus(hadoop_path).isDirectory()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists.
 
@@ -39,19 +49,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a stage's result and return it read back, which cuts the lineage."""
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a stage's result as a new version below path and return it read back, which cuts the lineage.
 
+    Earlier versions stay, since results that still read them may be in use.
+    """
+    version = posixpath.join(path, uuid.uuid4().hex)
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
-def stage_once(spark: SparkSession, df_factory, path: str) -> DataFrame:
-    """Reuse a committed stage at ``path``; otherwise build it with ``df_factory()`` and write it."""
-    if not is_committed(spark, path):
-        write_parquet(df_factory(), path)
-    return spark.read.parquet(path)
+
+def kept(df: DataFrame) -> DataFrame:
+    """df written once for the several parts of one job that read it.
+
+    Unlike a cache, it is never taken for the result of a later job.
+    """
+    return stage(df, work_path(df.sparkSession, "kept"))
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV text with a header line; nulls as empty fields."""
-    df.write.mode("overwrite").option("header", "true").option("emptyValue", "").csv(path)
+    writer = df.write.mode("overwrite").option("header", "true").option("emptyValue", "")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     return path

@@ -23,7 +23,7 @@ from salesmith.plans.clean import CLEAN_SALES_SQL, QUALITY_SUMMARY_SQL, cleaning
 from salesmith.plans.upsert import UPSERT_TRANSACTIONS_SQL, merge_restatements, priced_batch_rows
 from salesmith.schemas import CLEAN_SALES, RATE_PAYLOADS, TXN_LINES, TXN_RESTATEMENTS
 from salesmith.session import work_path
-from salesmith.sinks.files import path_exists
+from salesmith.sinks.files import is_folder, path_exists
 from salesmith.sources import rate_feed, tables
 from salesmith.streaming import clean_stream
 from salesmith.streaming.sources import file_stream
@@ -38,6 +38,9 @@ def _dirs(spark: SparkSession, name: str, tables_dir: str, landing_dir: str | No
 def _source(spark, tables_dir, landing_dir, table, schema, max_files_per_trigger):
     if landing_dir:
         return file_stream(spark, landing_dir, schema, None, max_files_per_trigger)
+    path = tables.table_path(tables_dir, table)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, None, max_files_per_trigger)
     return file_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 

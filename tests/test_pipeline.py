@@ -199,9 +199,9 @@ def test_forecast_matches_least_squares(spark):
     import numpy as np
 
     # Made-up weekly sales of one product, with two weeks missing.
-    days = ["2024-01-01", "2024-01-08", "2024-01-22", "2024-02-05", "2024-02-12"]
-    units = [10, 12, 15, 19, 20]
-    clean = spark.createDataFrame(list(zip(days, ["P"] * 5, units)), "date string, product_id string, quantity bigint")
+    days = ["2024-01-01", "2024-01-08", "2024-01-22", "2024-02-05", "2024-02-12", "2024-02-18"]
+    units = [10, 12, 15, 19, 13, 7]  # the last two fall into one week, which ends with the second
+    clean = spark.createDataFrame(list(zip(days, ["P"] * 6, units)), "date string, product_id string, quantity bigint")
     got = models.product_demand_forecast(clean, history_weeks=7, horizon=2).orderBy("week_start").collect()
     y = np.array([10, 12, 0, 15, 0, 19, 20], dtype=float)
     slope, intercept = np.polyfit(np.arange(7), y, 1)
@@ -324,3 +324,27 @@ def test_rate_feed_fallback_respects_as_of(spark, small_tables):
     assert latest["fetch_id"] == usable["fetch_id"]
     assert got.count() == usable["records"]
     assert {r["fetch_id"] for r in got.collect()} == {usable["fetch_id"]}
+
+
+def test_kept_rows_are_not_taken_for_a_later_table(spark, small_tables, tmp_path):
+    """A job that keeps intermediate rows must not answer for a table that has changed since."""
+    from salesmith.plans import dashboard
+
+    folder = str(tmp_path / "tables")
+    for name in ("txn_lines", "products", "shoppers", "rate_payloads"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    dashboard.country_share(spark, folder).collect()
+    before = dashboard.kpi_headline(spark, folder).first()["orders"]
+    half = spark.read.parquet(f"{small_tables}/txn_lines.parquet").where("LineSeq % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{folder}/txn_lines.parquet")
+    assert dashboard.kpi_headline(spark, folder).first()["orders"] < before
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_tables, tmp_path):
+    from salesmith.plans import etl
+    from salesmith.streaming import jobs
+
+    folder = str(tmp_path / "tables")
+    for name in ("txn_lines", "products", "shoppers", "rate_payloads"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.stream_clean_sales(spark, folder).count() == etl.clean_sales(spark, folder).count() > 0
