@@ -40,6 +40,17 @@ def first_per_key(
     return firsts.select(count_as, *[F.col(f"_first.row.{c}").alias(c) for c in carry])
 
 
+def first_by_id(df: DataFrame, keys: Sequence[str], row_id: str, *totals: Column) -> DataFrame:
+    """One row per distinct ``keys`` (nulls equal): the row with the smallest ``row_id``, and ``totals`` over all rows.
+
+    Rows that share a ``row_id`` must be copies of each other. ``min_by``
+    keeps one buffer per column, so numbers are aggregated by hash without a
+    sort, and columns that nobody reads drop out of the plan.
+    """
+    carry = [c for c in df.columns if c not in (*keys, row_id)]
+    return df.groupBy(*keys).agg(*totals, F.min(row_id).alias(row_id), *[F.min_by(c, row_id).alias(c) for c in carry])
+
+
 def losers_of_dedup(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Rows that are not the first of their key by ``order_col`` (never null).
 

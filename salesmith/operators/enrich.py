@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.config import FALLBACK_RATE
-from salesmith.functions.columns import convert_currency, day_text, fill_rate, line_amount, sale_day
+from salesmith.functions.columns import convert_currency, day_text, fill_rate, line_amount, nulls_last_key, sale_day
 
 
 def join_dimensions(lines: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -66,6 +66,36 @@ def join_daily_rate(extract: DataFrame, rates: DataFrame) -> DataFrame:
     return extract.join(r, sale_day(extract["date"]).eqNullSafe(r["_rate_date"]), "left").drop("_rate_date")
 
 
+def first_products(products: DataFrame) -> DataFrame:
+    """One row per product code: its first name (nulls last) and ``matches``, the code's rows."""
+    return products.groupBy("ProductNo").agg(F.min("ProductName").alias("ProductName"), F.count(F.lit(1)).alias("matches"))
+
+
+def first_shoppers(shoppers: DataFrame) -> DataFrame:
+    """One row per customer number: its first name and country (nulls last) and ``matches``, the number's rows."""
+    first = F.min(F.struct(*nulls_last_key("Name", "Country"))).alias("first")
+    return (
+        shoppers.groupBy("CustomerNo")
+        .agg(first, F.count(F.lit(1)).alias("matches"))
+        .select("CustomerNo", F.col("first.Name").alias("Name"), F.col("first.Country").alias("Country"), "matches")
+    )
+
+
+def day_key(ts: Column | str) -> Column:
+    """The wall-clock day as text that is never null, so that missing days are equal in a plain join."""
+    return F.coalesce(sale_day(ts).cast("string"), F.lit(""))
+
+
+def first_rates(rates: DataFrame) -> DataFrame:
+    """One row per day: its first rate record by fetch and position, and ``matches``, the day's records."""
+    first = F.min(F.struct(*nulls_last_key("fetch_id", "position"), F.col("gbp_thb"))).alias("first")
+    return (
+        rates.groupBy(day_key("rate_date").alias("rate_day"))
+        .agg(first, F.count(F.lit(1)).alias("matches"))
+        .select("rate_day", *[F.col(f"first.{c}").alias(c) for c in ("fetch_id", "position", "gbp_thb")], "matches")
+    )
+
+
 def price_in_thb(priced: DataFrame, fallback_rate: float = FALLBACK_RATE) -> DataFrame:
     """Fill a missing rate with ``fallback_rate`` and convert the line amount."""
     return priced.withColumn("rate", fill_rate("gbp_thb", fallback_rate)).withColumn(

@@ -4,9 +4,10 @@ Order matters and is kept: duplicates are removed first, keeping the first
 joined row per (TransactionNo, ProductNo) with nulls equal, and only then is
 validity checked, so an invalid first row also removes its valid duplicates.
 
-One aggregate per key carries everything downstream needs: the row count
-(duplicates), the first row and its validity. The clean table, the quality
-counts and the quarantine all read that one frame.
+The first joined row of a key always comes from its first source line, so the
+lines are deduplicated before any name or rate is joined to them. The clean
+table, the quality counts and the quarantine all read one frame with a row per
+key; joins whose columns a report does not use drop out of its plan.
 """
 
 from __future__ import annotations
@@ -16,10 +17,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
+from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
 from salesmith.functions.columns import nulls_last_key
-from salesmith.operators.dedup import first_per_key
-from salesmith.operators.enrich import extract_sales, join_daily_rate, price_in_thb
+from salesmith.operators.dedup import first_by_id, first_per_key
+from salesmith.operators.enrich import (
+    day_key,
+    first_products,
+    first_rates,
+    first_shoppers,
+    join_daily_rate,
+    join_dimensions,
+    price_in_thb,
+    project_source,
+)
 from salesmith.sources import rate_feed, tables
 
 DEDUP_KEY_COLUMNS = ("transaction_id", "product_id")
@@ -91,11 +101,9 @@ def quarantined_rows(keyed: DataFrame) -> DataFrame:
 
 @dataclass
 class Cleaning:
-    """The lazy frames of one cleaning run."""
+    """The lazy frames of one cleaning run: rate records, and one row per dedup key."""
 
-    extract: DataFrame
     rates: DataFrame
-    priced: DataFrame
     keyed: DataFrame
 
     @property
@@ -118,8 +126,23 @@ class Cleaning:
 
 def clean_extract(extract: DataFrame, rates: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Cleaning:
     """Price, dedup and validate a staged extract against rate records."""
-    priced = price_in_thb(join_daily_rate(extract, rates), fallback_rate)
-    return Cleaning(extract=extract, rates=rates, priced=priced, keyed=keyed_lines(priced))
+    return Cleaning(rates, keyed_lines(price_in_thb(join_daily_rate(extract, rates), fallback_rate)))
+
+
+def first_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame, rates: DataFrame) -> DataFrame:
+    """The first source line per key, and ``rows``: the rows that all its lines make once joined.
+
+    A line makes one row per combination of its product, customer and rate matches.
+    """
+    sized = (
+        lines.withColumn("rate_day", day_key("Date"))
+        .join(products.select("ProductNo", F.col("matches").alias("_products")), "ProductNo", "left")
+        .join(shoppers.select("CustomerNo", F.col("matches").alias("_shoppers")), "CustomerNo", "left")
+        .join(rates.select("rate_day", F.col("matches").alias("_rates")), "rate_day", "left")
+    )
+    one = F.lit(1).cast("bigint")
+    joined_rows = F.coalesce("_products", one) * F.coalesce("_shoppers", one) * F.coalesce("_rates", one)
+    return first_by_id(sized, DEDUP_KEYS, "LineSeq", F.sum(joined_rows).alias("rows"))
 
 
 def cleaning_from_frames(
@@ -130,7 +153,12 @@ def cleaning_from_frames(
     fallback_rate: float = FALLBACK_RATE,
 ) -> Cleaning:
     """The whole cleaning plan over source frames; rates from every usable payload."""
-    return clean_extract(extract_sales(lines, products, shoppers), rate_feed.ingest_rates(payloads), fallback_rate)
+    rates = rate_feed.ingest_rates(payloads)
+    products, shoppers, day_rates = first_products(products), first_shoppers(shoppers), first_rates(rates)
+    firsts = first_lines(lines, products, shoppers, day_rates)
+    extract = project_source(join_dimensions(firsts, products, shoppers), [F.col("rows"), day_key("Date").alias("rate_day")])
+    priced = price_in_thb(extract.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
+    return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
 
 
 def cleaning(spark: SparkSession, tables_dir: str, fallback_rate: float = FALLBACK_RATE) -> Cleaning:

@@ -1,21 +1,26 @@
-"""Publish a snapshot: a versioned lake folder and an atomically swapped catalog table.
+"""Publish a snapshot: an atomically swapped catalog table and a fixed lake folder.
 
 Each publish writes a new version folder below the lake root and never
-touches a folder that readers may be reading. Only when the new version is
-complete and non-empty does the catalog table switch to it, with one metadata
-update. Readers of the table therefore see the old or the new version, never
-a mix, and a stopped publish leaves the old version in place.
+touches a version that readers of the table may be reading. Only when the new
+version is complete and non-empty does the catalog table switch to it, with one
+metadata update. Readers of the table therefore see the old or the new version,
+never a mix, and a stopped publish leaves the old version in place.
+
+``<lake root>/current`` is for readers without the catalog: it always holds a
+copy of the newest snapshot alone. Versions and replaced copies stay in folders
+that table scans skip, until the lake's own retention removes them.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.sinks.files import is_committed
+from salesmith.sinks.files import is_committed, path_exists, replace_folder
 
 
 def _quote(name: str) -> str:
@@ -23,7 +28,12 @@ def _quote(name: str) -> str:
 
 
 def version_path(lake_root: str, version: str) -> str:
-    return posixpath.join(lake_root, "snapshots", f"version={version}")
+    return posixpath.join(lake_root, "_versions", f"version={version}")
+
+
+def current_path(lake_root: str) -> str:
+    """The folder that always holds the newest snapshot alone."""
+    return posixpath.join(lake_root, "current")
 
 
 def current_location(spark: SparkSession, table: str) -> str | None:
@@ -65,6 +75,8 @@ def publish_snapshot(
         df.write.mode("overwrite").parquet(path)
     if spark.read.parquet(path).isEmpty() and not allow_empty:
         return False, path
-    if current_location(spark, table) != path:
+    published = urlsplit(current_location(spark, table) or "").path == urlsplit(path).path
+    if not published or not path_exists(spark, current_path(lake_root)):
+        replace_folder(spark.read.parquet(path), current_path(lake_root), posixpath.join(lake_root, "_replaced"))
         swap_table(spark, table, path)
     return True, path

@@ -51,6 +51,12 @@ ROW_COLUMNS = (
     "seen_at",
 )
 
+# Stored first rows; declared so that a log without any rows can be read.
+FIRSTS_SCHEMA = """line_seq bigint, transaction_id string, date timestamp_ntz, product_id string, price double,
+quantity bigint, customer_id double, product_name string, customer_country string, customer_name string,
+total_amount double, join_date string, fetch_id bigint, position int, gbp_thb double, rate double, thb_amount double,
+loaded_at timestamp_ntz, seen_at timestamp, ok boolean, sale_month int, epoch int"""
+
 
 def keyed_line_updates(
     lines: DataFrame,
@@ -121,7 +127,7 @@ def latest_firsts(spark: SparkSession, sink_dir: str) -> DataFrame | None:
     path = f"{sink_dir}/firsts"
     if not path_exists(spark, path):
         return None
-    records = spark.read.parquet(path)
+    records = spark.read.schema(FIRSTS_SCHEMA).parquet(path)
     return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n", "sale_month")
 
 
@@ -189,7 +195,7 @@ def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_
     if start is not None and start >= closed_through:
         return
     day = F.to_date("join_date")
-    records = spark.read.parquet(f"{sink_dir}/firsts").where(
+    records = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{sink_dir}/firsts").where(
         (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
     )
     if start is not None:

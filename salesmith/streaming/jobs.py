@@ -11,16 +11,11 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from salesmith.config import CLEAN_COLUMNS
-from salesmith.operators.dedup import first_per_key
 from salesmith.plans.clean import CLEAN_SALES_SQL, QUALITY_SUMMARY_SQL, cleaning, with_clean_sales
-from salesmith.plans.upsert import UPSERT_TRANSACTIONS_SQL, merge_restatements, priced_batch_rows
+from salesmith.plans.upsert import UPSERT_TRANSACTIONS_SQL, latest_batches, merge_restatements, priced_batch_rows, restated_orders
 from salesmith.schemas import CLEAN_SALES, RATE_PAYLOADS, TXN_LINES, TXN_RESTATEMENTS
 from salesmith.session import work_path
 from salesmith.sinks.files import is_folder, path_exists
@@ -129,71 +124,32 @@ def stream_rate_latest(
     return best.select("rate_date", F.col("best.gbp_thb").alias("gbp_thb"), F.col("best.fetch_id").alias("fetch_id"))
 
 
-def newest_unapplied_batch(key, frames, state):
-    """Rows of an order's newest batch in this micro-batch, when newer than the one applied.
-
-    The state holds the number of the batch last applied to the order, so a
-    replayed batch or one older than what was applied emits nothing. The
-    frames hold one order's rows of one micro-batch, bounded by its lines.
-    """
-    frame = pd.concat(list(frames), ignore_index=True)
-    newest = int(frame["BatchNo"].max())
-    if state.exists and state.get[0] >= newest:
-        return
-    state.update((newest,))
-    yield frame[frame["BatchNo"] == newest]
-
-
 def stream_upsert_restatements(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Apply restatement batches as they arrive, in any order, each at most once.
 
-    The newest applied batch of every order is keyed streaming state
-    (``applyInPandasWithState``), so a micro-batch costs what its own rows
-    cost, however long the stream has run. Each micro-batch writes the
-    applied rows and order markers to its own epoch folder; a replayed epoch
-    overwrites its folders with the same content. For large state, a
-    RocksDB state store provider is the session setting to choose.
+    Every micro-batch appends its rows to a log, in its own epoch folder that a
+    replay overwrites. An order's newest batch is chosen when the log is read,
+    so a batch may arrive late, twice or spread over several micro-batches.
     """
     sink, checkpoint = _dirs(spark, "restatement_merge", tables_dir, landing_dir)
-    run = cleaning(spark, tables_dir)
-    products, shoppers = tables.products(spark, tables_dir), tables.shoppers(spark, tables_dir)
-    rates = run.rates
     batches = _source(spark, tables_dir, landing_dir, "txn_restatements", TXN_RESTATEMENTS, max_files_per_trigger)
-    fresh = (
-        batches.where(F.col("TransactionNo").isNotNull())
-        .groupBy("TransactionNo")
-        .applyInPandasWithState(
-            newest_unapplied_batch, TXN_RESTATEMENTS, "applied_batch long", "update", GroupStateTimeout.NoTimeout
-        )
-    )
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        orders = batch.select(
-            F.col("TransactionNo").alias("transaction_id"), F.col("BatchNo").alias("batch_no")
-        ).distinct()
-        orders.write.mode("overwrite").parquet(f"{sink}/orders/epoch={epoch_id}")
-        new_rows = priced_batch_rows(batch, products, shoppers, rates)
-        new_rows.join(orders, "transaction_id").write.mode("overwrite").parquet(f"{sink}/rows/epoch={epoch_id}")
-        batch.unpersist()
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
 
     query = (
-        fresh.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
+        batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    if not path_exists(spark, f"{sink}/orders"):
+    run = cleaning(spark, tables_dir)
+    if not path_exists(spark, sink):
         return run.clean
-    orders = first_per_key(
-        spark.read.parquet(f"{sink}/orders"), ["transaction_id"], [-F.col("batch_no"), F.col("epoch")], count_as="_n"
-    ).drop("_n")
-    rows = spark.read.parquet(f"{sink}/rows").join(orders, ["transaction_id", "batch_no", "epoch"], "left_semi")
-    return merge_restatements(run.clean, rows.select(*CLEAN_COLUMNS), orders.select("transaction_id"))
+    landed = spark.read.schema(TXN_RESTATEMENTS).parquet(sink).select(*TXN_RESTATEMENTS.fieldNames())
+    products, shoppers = tables.products(spark, tables_dir), tables.shoppers(spark, tables_dir)
+    new_rows = priced_batch_rows(latest_batches(landed), products, shoppers, run.rates)
+    return merge_restatements(run.clean, new_rows, restated_orders(landed))
 
 
 # Reference SQL (DuckDB): the final state of each stream, stated over the source tables.

@@ -31,6 +31,16 @@ def test_publish_refuses_empty_and_keeps_previous(spark, small_tables, tmp_path)
     assert same_rows(spark.table(table), clean)
 
 
+def test_lake_folder_holds_only_the_newest_snapshot(spark, small_tables, tmp_path):
+    clean = clean_sales_frame(spark, small_tables)
+    lake = str(tmp_path / "lake")
+    publish_snapshot(clean, lake, "lake_test.clean_sales")
+    first = spark.table("lake_test.clean_sales")
+    publish_snapshot(clean.where("quantity > 1"), lake, "lake_test.clean_sales")
+    assert same_rows(spark.read.parquet(f"{lake}/current"), clean.where("quantity > 1"))
+    assert same_rows(first, clean)
+
+
 def test_full_refresh_is_repeatable(spark, small_tables, tmp_path):
     lake = str(tmp_path / "lake")
     first = etl.daily_full_refresh(spark, small_tables, run_id="r1", lake_root=lake, table="refresh_test.t").first()
@@ -76,7 +86,7 @@ def test_incremental_resumes_after_a_partial_history(spark, small_tables, tmp_pa
 def test_incremental_later_runs_append_deltas(spark, small_tables, tmp_path):
     root = str(tmp_path / "d")
     final = incremental.incremental_refresh(spark, small_tables, step_days=45, state_root=root)
-    kinds = [kind for _, kind in incremental.committed_runs(spark, root)]
+    kinds = [run.kind for run in incremental.committed_runs(spark, root)]
     assert kinds[0] == "full" and len(kinds) > 2 and set(kinds[1:]) == {"delta"}
     assert same_rows(final, clean_sales_frame(spark, small_tables))
 
@@ -96,12 +106,33 @@ def test_incremental_rebuilds_when_a_late_line_precedes_its_key(spark, small_tab
     lines.unionByName(odd).write.parquet(posixpath.join(folder, "txn_lines.parquet"))
     root = str(tmp_path / "e")
     final = incremental.incremental_refresh(spark, folder, step_days=60, state_root=root)
-    kinds = [kind for _, kind in incremental.committed_runs(spark, root)]
+    kinds = [run.kind for run in incremental.committed_runs(spark, root)]
     assert kinds[0] == "full" and kinds[-1] == "full" and "delta" in kinds
     assert same_rows(final, clean_sales_frame(spark, folder))
     assert final.where(F.col("price") == first.first()["Price"] + 1).count() == 1
 
 
+def test_incremental_takes_what_lands_after_a_day_was_committed(spark, small_tables, tmp_path):
+    """A run in the middle of a load day, then the rest of that day and payloads fetched long after the last line."""
+    folder = str(tmp_path / "tables")
+    for name in ("products", "shoppers"):
+        tables.read_table(spark, small_tables, name).write.parquet(posixpath.join(folder, f"{name}.parquet"))
+    lines, payloads = tables.txn_lines(spark, small_tables), tables.rate_payloads(spark, small_tables)
+    late = payloads.withColumn("FetchedAt", F.when(F.col("FetchId") % 5 == 0, F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")).otherwise(F.col("FetchedAt")))
+    noon = F.lit("2024-03-05 12:00:00").cast("timestamp_ntz")
+    lines.where(F.col("LoadedAt") < noon).write.parquet(f"{folder}/txn_lines.parquet")
+    late.where(F.col("FetchedAt") < noon).write.parquet(f"{folder}/rate_payloads.parquet")
+    root = str(tmp_path / "f")
+    incremental.incremental_refresh(spark, folder, through=dt.date(2024, 3, 5), state_root=root)
+    lines.where(F.col("LoadedAt") >= noon).write.mode("append").parquet(f"{folder}/txn_lines.parquet")
+    late.where(F.col("FetchedAt") >= noon).write.mode("append").parquet(f"{folder}/rate_payloads.parquet")
+    final = incremental.incremental_refresh(spark, folder, state_root=root)
+    assert same_rows(final, clean_sales_frame(spark, folder))
+    runs = incremental.committed_runs(spark, root)
+    incremental.incremental_refresh(spark, folder, state_root=root)
+    assert incremental.committed_runs(spark, root) == runs
+
+
 def land_by_month(spark, tables_dir, table, time_col, folder):
     """Split a table into one landing file per month of ``time_col``, in time order."""
     df = tables.read_table(spark, tables_dir, table)
@@ -175,6 +206,22 @@ def test_stream_upsert_tolerates_replays_and_out_of_order_batches(spark, small_t
     assert same_rows(got, merged)
 
 
+def test_stream_upsert_keeps_batches_that_span_micro_batches(spark, small_tables, tmp_path):
+    batches = tables.txn_restatements(spark, small_tables)
+    landing = str(tmp_path / "split_batches")
+    batches.repartition(4, "ProductNo").write.parquet(landing)
+    got = streams.stream_upsert_restatements(spark, small_tables, landing_dir=landing, max_files_per_trigger=1)
+    assert same_rows(got, upsert.upsert_frames(spark, small_tables)[1])
+
+
+def test_streams_accept_empty_tables(spark, small_tables, tmp_path):
+    landing = str(tmp_path / "no_lines")
+    tables.txn_lines(spark, small_tables).limit(0).write.parquet(landing)
+    assert streams.stream_clean_sales(spark, small_tables, landing_dir=landing).count() == 0
+    assert streams.stream_daily_revenue(spark, small_tables, landing_dir=landing).count() == 0
+    assert streams.stream_quality_counts(spark, small_tables, landing_dir=landing).first()["initial_rows"] == 0
+
+
 def test_stream_daily_revenue_with_large_allowance_equals_daily_revenue(spark, small_tables):
     from salesmith.operators import reports
 
