@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +32,19 @@ def approx_quantiles(values: DataFrame, column: str, quantiles=QUANTILES, accura
     return zipped.select(F.inline("z"))
 
 
-def heavy_hitter_products(clean: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products on at least ``share`` of the lines, with their line counts.
+def heavy_hitter_products(clean: DataFrame, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Products on at least ``share`` of the lines, with their estimated line counts.
 
-    One aggregate pass with map-side combine: each task holds one counter per
-    product it sees and the shuffle moves those counters, never the lines.
-    The total (null products included) is summed from the same counters.
+    One pass with a frequent-items sketch of at most ``tracked`` products per
+    task, so memory stays bounded however many products there are. A count is
+    off by at most ``3.5 / tracked`` of all lines, and the threshold is lowered
+    by that much, so no frequent product is missed.
     """
-    counts = (
-        clean.groupBy("product_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("lines_est"))
-        .transform(kept)
-    )
-    total = counts.agg(F.sum("lines_est")).scalar()
-    return counts.where(F.col("product_id").isNotNull() & (F.col("lines_est") >= F.lit(float(share)) * total))
+    most = math.ceil(2 / share)
+    sketch = clean.agg(F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = sketch.select("total", F.inline("top").alias("product_id", "lines_est"))
+    frequent = F.col("lines_est") >= F.lit(share - 3.5 / tracked) * F.col("total")
+    return found.where(F.col("product_id").isNotNull() & frequent).drop("total")
 
 
 def stratified_sample(

@@ -15,40 +15,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir, f"{name}.parquet")
 
 
-# Fact tables and a column that spreads their rows evenly when hashed.
-SPREAD_KEYS = {
-    "txn_lines": "LineSeq",
-    "txn_restatements": "TransactionNo",
-    "flat_export": "TransactionNo",
-}
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when its scan yields too few partitions.
-
-    A fact file written as a single row group is read by a single task, which
-    would then run every join and partial aggregation alone. Below the
-    cluster's default parallelism the rows are hash-partitioned on ``key``
-    (deterministic, so a retried task sees the same rows); a large input made
-    of many files is left as it is. Filters and column pruning still reach
-    the scan below the exchange.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan ``<tables_dir>/<name>.parquet`` with the declared schema.
 
     The scan is lazy; Catalyst prunes unused columns and pushes filters into
-    the Parquet reader. Fact tables are spread over the cluster (see
-    :func:`spread`).
+    the Parquet reader.
     """
-    df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    key = SPREAD_KEYS.get(name)
-    return spread(df, key) if key else df
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,6 +264,18 @@ def test_recommendations_skip_bought_products(spark, small_tables):
     assert recs.groupBy("customer_id").agg(F.max("rank").alias("m")).where("m > 3").count() == 0
 
 
+def test_recommendations_prefer_companions_then_popular_products(spark):
+    # Made-up orders: A and B always go together, C has most buyers, E has one.
+    orders = [("1", 1.0, "AB"), ("2", 2.0, "AB"), ("3", 3.0, "C"), ("4", 4.0, "C"), ("5", 5.0, "C"), ("6", 6.0, "A"), ("7", 7.0, "E")]
+    rows = [(order, customer, product, 1) for order, customer, products in orders for product in products]
+    clean = spark.createDataFrame(rows, "transaction_id string, customer_id double, product_id string, quantity bigint")
+    got = {(r["customer_id"], r["rank"]): r["product_id"] for r in models.product_recommendations(clean, n=2).collect()}
+    assert (got[6.0, 1], got[6.0, 2]) == ("B", "C")
+    assert (got[3.0, 1], got[3.0, 2]) == ("A", "B")
+    assert (got[1.0, 1], got[1.0, 2]) == ("C", "E")
+    assert models.product_recommendations(clean.limit(0)).count() == 0
+
+
 def test_segments_cover_every_customer(spark, small_tables):
     clean = clean_sales_frame(spark, small_tables)
     seg = models.customer_segments(clean, k=3)
