@@ -229,26 +229,17 @@ def customer_spend(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def top_customers(clean: DataFrame, k: int = 10) -> DataFrame:
     """Every customer whose spend rank (1 + customers spending more) is at most ``k``.
 
-    The k-th largest spend is found with a distributed top-k and applied as a
-    scalar subquery; only the few customers at or above it are ranked. The
-    subquery sums the doubles in its own order, so the cut keeps a small
-    tolerance below it; every customer spending more than a kept one is also
-    kept, so ranks within the kept set are the global ranks.
+    Only the ``k`` largest spends are ranked; every customer with one of them
+    takes its rank, however many share it. The spends are written once, so equal
+    ones stay equal.
     """
     spend = customer_spend(clean).transform(kept)
-    kth = spend.orderBy(F.col("spend").desc()).limit(k).agg(F.min("spend")).scalar()
-    tolerance = F.abs(kth) * F.lit(1e-9) + F.lit(1e-6)
-    leaders = spend.where(F.col("spend") >= kth - tolerance)
+    largest = spend.select("spend").orderBy(F.col("spend").desc()).limit(k)
     rank = F.rank().over(Window.orderBy(F.col("spend").desc())).cast("bigint")
-    ranked = leaders.select(
-        rank.alias("rank"),
-        "customer_id",
-        "customer_name",
-        F.col("_country").alias("customer_country"),
-        "spend",
-        "orders",
+    ranks = largest.select("spend", rank.alias("rank")).distinct()
+    return spend.join(ranks, "spend").select(
+        "rank", "customer_id", "customer_name", F.col("_country").alias("customer_country"), "spend", "orders"
     )
-    return ranked.where(F.col("rank") <= k)
 
 
 def top_customers_per_country(clean: DataFrame, k: int = 3) -> DataFrame:
