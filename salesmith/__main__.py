@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from salesmith.plans import analytics, checks, customers, dashboard, etl, incremental, models, seeding, upsert
+from salesmith.plans import analytics, checks, customers, dashboard, etl, incremental, models, revisions, seeding, upsert
 from salesmith.session import build_session
 from salesmith.streaming import jobs as streams
 
-MODULES = (etl, upsert, incremental, dashboard, checks, customers, analytics, models, seeding, streams)
+MODULES = (etl, upsert, incremental, dashboard, revisions, checks, customers, analytics, models, seeding, streams)
 
 
 def job_table() -> dict:

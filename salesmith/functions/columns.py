@@ -61,6 +61,14 @@ def month_text(day: Column | str) -> Column:
     return F.substring(_col(day), 1, 7)
 
 
+def plain_number_text(c: Column) -> Column:
+    """Shortest round-trip text of a double, always in plain decimal notation."""
+    text = c.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def format_output_date(df: DataFrame, column: str = "date") -> DataFrame:
     """Render ``column`` as ``yyyy-MM-dd`` text when it is a date or timestamp; other types pass through."""
     kind = df.schema[column].dataType

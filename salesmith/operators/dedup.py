@@ -40,6 +40,13 @@ def first_per_key(
     return firsts.select(count_as, *[F.col(f"_first.row.{c}").alias(c) for c in carry])
 
 
+def most_frequent(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """Per ``key``: its most frequent non-null ``value`` (ties: smallest), partially aggregated."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    best = first_per_key(counts, [key], [(-F.col("_n")), F.col(value)], carry=[key, value], count_as="_values")
+    return best.select(key, F.col(value).alias(alias))
+
+
 def first_by_id(df: DataFrame, keys: Sequence[str], row_id: str, *totals: Column) -> DataFrame:
     """One row per distinct ``keys`` (nulls equal): the row with the smallest ``row_id``, and ``totals`` over all rows.
 

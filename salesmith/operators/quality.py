@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions.columns import sale_day
-from salesmith.operators.dedup import losers_of_dedup
+from salesmith.operators.dedup import losers_of_dedup, most_frequent
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -91,9 +91,32 @@ def customer_key_conflicts(shoppers: DataFrame) -> DataFrame:
     )
 
 
+def _stripped(c: str) -> F.Column:
+    # Without leading and trailing white space, not only blanks.
+    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+
+
 def _loose_code(c: str) -> F.Column:
-    # Strip leading and trailing white space (not only blanks) and upper-case.
-    return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.upper(_stripped(c))
+
+
+def product_master(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per product over all spellings of its code: most frequent name, spellings and sales lines.
+
+    Codes mean the same product if they are equal once trimmed and upper-cased.
+    Lines are counted by written code first, so a popular product is one row per
+    spelling when its spellings meet.
+    """
+    sold = lines.where(F.col("ProductNo").isNotNull()).groupBy("ProductNo").agg(F.count(F.lit(1)).alias("lines"))
+    listed = products.where(F.col("ProductNo").isNotNull())
+    codes = sold.unionByName(listed.select("ProductNo").distinct().withColumn("lines", F.lit(0).cast("bigint")))
+    spelled = codes.groupBy(_loose_code("ProductNo").alias("product_code")).agg(
+        F.array_sort(F.collect_set("ProductNo")).alias("spellings"), F.sum("lines").alias("lines")
+    )
+    named = listed.select(_loose_code("ProductNo").alias("product_code"), _stripped("ProductName").alias("name")).where("name != ''")
+    return spelled.join(most_frequent(named, "product_code", "name", "product_name"), "product_code", "left").select(
+        "product_code", "product_name", "spellings", "lines"
+    )
 
 
 def near_miss_product_codes(lines: DataFrame, products: DataFrame) -> DataFrame:

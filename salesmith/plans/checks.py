@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import quality, reports
 from salesmith.plans.clean import clean_sales_frame, with_clean_sales
+from salesmith.session import work_path
+from salesmith.sinks.files import stage
 from salesmith.sources import rate_feed, tables
 
 
@@ -33,6 +35,12 @@ def near_miss_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.near_miss_product_codes(tables.txn_lines(spark, tables_dir), tables.products(spark, tables_dir))
 
 
+def product_master(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The product master table, written as Parquet: one name for every spelling of a code."""
+    master = quality.product_master(tables.products(spark, tables_dir), tables.txn_lines(spark, tables_dir))
+    return stage(master, output_path or work_path(spark, "product_master"))
+
+
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_line_report(tables.txn_lines(spark, tables_dir))
 
@@ -102,6 +110,16 @@ WITH o AS (
 SELECT o.product_no, c.matched_code, CAST(o.lines AS BIGINT) AS lines FROM o JOIN c
   ON upper(regexp_replace(o.product_no, '^\\s+|\\s+$', '', 'g')) = upper(regexp_replace(c.matched_code, '^\\s+|\\s+$', '', 'g'))"""
 
+PRODUCT_MASTER_SQL = r"""
+WITH a AS (
+  SELECT ProductNo, NULL AS name, 1 AS line FROM txn_lines WHERE ProductNo IS NOT NULL
+  UNION ALL SELECT ProductNo, nullif(regexp_replace(ProductName, '^\s+|\s+$', '', 'g'), ''), 0 FROM products WHERE ProductNo IS NOT NULL
+), c AS (SELECT *, upper(regexp_replace(ProductNo, '^\s+|\s+$', '', 'g')) AS product_code FROM a),
+n AS (SELECT product_code, name, row_number() OVER (PARTITION BY product_code ORDER BY count(*) DESC, name) AS place
+      FROM c WHERE name IS NOT NULL GROUP BY product_code, name)
+SELECT c.product_code, any_value(n.name) AS product_name, list_sort(list(DISTINCT ProductNo)) AS spellings, CAST(sum(line) AS BIGINT) AS lines
+FROM c LEFT JOIN n ON c.product_code = n.product_code AND n.place = 1 GROUP BY c.product_code"""
+
 LATE_LINE_REPORT_SQL = """
 SELECT CAST(Date AS DATE) AS sale_day, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE CAST(LoadedAt AS DATE) > CAST(Date AS DATE)) AS BIGINT) AS late_lines,

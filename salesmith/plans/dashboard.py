@@ -9,13 +9,20 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmith.functions.columns import plain_number_text
 from salesmith.operators import reports
 from salesmith.plans.clean import clean_sales_frame, cleaning, with_clean_sales
+from salesmith.session import work_path
+from salesmith.sinks.files import kept as written_once
+from salesmith.sinks.publish import publish_snapshot
 
 _ALL = object()
+PANELS = ("kpi_headline", "daily_revenue", "rate_trend", "revenue_by_country", "top_products", "top_customers")
 
 
 def _filters(start, end, countries):
@@ -139,6 +146,47 @@ def rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_gaps(run.clean, run.rates)
 
 
+def dashboard_panels(kept: DataFrame) -> DataFrame:
+    """Every figure of the dashboard as (panel, item, value), from kept rows with their applied rate."""
+    headline = reports.kpi_headline(kept)
+    headline = headline.unpivot([], [F.col(c).cast("double").alias(c) for c in headline.columns], "item", "value")
+    figures = (
+        headline,
+        reports.daily_revenue(kept).select("date", "revenue_thb"),
+        reports.rate_trend(kept).select("date", "gbp_thb"),
+        reports.revenue_by_country(kept).select("customer_country", "revenue_thb"),
+        reports.top_products(kept).select("product_id", "units"),
+        reports.top_customers(kept).select(plain_number_text(F.col("customer_id")), "spend"),
+    )
+    rows = [
+        df.toDF("item", "value").select(F.lit(panel).alias("panel"), "item", F.col("value").cast("double"))
+        for panel, df in zip(PANELS, figures, strict=True)
+    ]
+    return reduce(DataFrame.union, rows)
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    start: _dt.date | str | None = None,
+    end: _dt.date | str | None = None,
+    countries: Sequence[str] | None = None,
+    root: str | None = None,
+    table: str = "sales.dashboard",
+) -> DataFrame:
+    """Refresh all dashboard panels from one snapshot of the clean sales, within a day range and country list.
+
+    All figures are one version of ``table``, which switches to it in one
+    metadata update. Each panel is a view of that table, named after it
+    (``sales.dashboard_top_products``), so all panels change together or none.
+    """
+    snapshot = reports.filter_sales(cleaning(spark, tables_dir).kept, start, end, countries).transform(written_once)
+    _, path = publish_snapshot(dashboard_panels(snapshot), root or work_path(spark, "dashboard"), table, allow_empty=True)
+    for panel in PANELS:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {table}_{panel} AS SELECT item, value FROM {table} WHERE panel = '{panel}'")
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 KPI_HEADLINE_SQL = with_clean_sales(
     """SELECT sum(thb_amount) AS revenue_thb, CAST(count(DISTINCT transaction_id) AS BIGINT) AS orders,
@@ -296,3 +344,16 @@ cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS
 SELECT cal.date, CAST((SELECT count(*) FROM clean_sales s WHERE CAST(s.date AS DATE) = cal.date) AS BIGINT) AS sale_lines
 FROM cal WHERE NOT EXISTS (SELECT 1 FROM rate_records r WHERE r.rate_date = cal.date AND r.gbp_thb IS NOT NULL)"""
 )
+
+_PANEL_SQL = {
+    "daily_revenue": ("date", "revenue_thb", DAILY_REVENUE_SQL),
+    "rate_trend": ("date", "gbp_thb", RATE_TREND_SQL),
+    "revenue_by_country": ("customer_country", "revenue_thb", REVENUE_BY_COUNTRY_SQL),
+    "top_products": ("product_id", "units", TOP_PRODUCTS_SQL),
+    "top_customers": ("CAST(customer_id AS DECIMAL(20, 1))", "spend", TOP_CUSTOMERS_SQL),
+    **{f"kpi_headline {c}": (f"'{c}'", c, KPI_HEADLINE_SQL) for c in ("revenue_thb", "orders", "items", "customers")},
+}
+DASHBOARD_REFRESH_SQL = "\nUNION ALL ".join(
+    f"SELECT '{panel.split()[0]}' AS panel, CAST({item} AS VARCHAR) AS item, CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    for panel, (item, value, sql) in _PANEL_SQL.items()
+)

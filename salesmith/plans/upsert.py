@@ -20,7 +20,7 @@ from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_i
 from salesmith.plans.clean import clean_rows, cleaning, keyed_lines, with_clean_sales
 from salesmith.session import fresh_work_path
 from salesmith.sinks.files import kept, stage
-from salesmith.sources import tables
+from salesmith.sources import rate_feed, tables
 
 log = logging.getLogger(__name__)
 
@@ -121,6 +121,39 @@ def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restatement_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches delivered more than once: rows of each delivery, whether all are identical, and rows merged from the batch.
+
+    Deliveries are identical if every distinct row occurs equally often in each,
+    in any order. The merged rows are those of orders whose latest batch it is.
+    """
+    landings = tables.restatement_landings(spark, tables_dir)
+    fields = [c for c in landings.columns if c not in ("DeliveryNo", "DeliveredAt", "BatchNo")]
+    per_row = landings.groupBy("BatchNo", "DeliveryNo", *fields).agg(F.count(F.lit(1)).alias("n")).transform(kept)
+    deliveries = (
+        per_row.groupBy("BatchNo", "DeliveryNo").agg(F.sum("n").alias("n"))
+        .groupBy("BatchNo").agg(F.array_sort(F.collect_list(F.struct("DeliveryNo", "n"))).alias("sizes"))
+        .where(F.size("sizes") > 1)
+    )
+    same = per_row.groupBy("BatchNo", *fields).agg(F.count(F.lit(1)).alias("found_in"), F.min("n").alias("least"), F.max("n").alias("most"))
+    same = same.groupBy("BatchNo").agg(F.min("found_in").alias("found_in"), F.bool_and(F.col("least") == F.col("most")).alias("equally_often"))
+
+    restatements = tables.txn_restatements(spark, tables_dir)
+    new_rows = priced_batch_rows(
+        latest_batches(restatements),
+        tables.products(spark, tables_dir),
+        tables.shoppers(spark, tables_dir),
+        rate_feed.ingest_rates(tables.rate_payloads(spark, tables_dir)),
+    )
+    merged = new_rows.join(restated_orders(restatements), "transaction_id").groupBy(F.col("latest_batch").alias("BatchNo")).agg(F.count(F.lit(1)).alias("merged"))
+    return deliveries.join(same, "BatchNo").join(merged, "BatchNo", "left").select(
+        F.col("BatchNo").alias("batch_no"),
+        F.col("sizes.n").alias("row_counts"),
+        ((F.col("found_in") == F.size("sizes")) & F.col("equally_often")).alias("identical"),
+        F.coalesce("merged", F.lit(0)).cast("bigint").alias("merged_rows"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 _MERGE_CTES = r""",
 rs AS (SELECT * FROM txn_restatements WHERE TransactionNo IS NOT NULL),
@@ -162,3 +195,17 @@ SELECT l.TransactionNo AS transaction_id, l.latest_batch,
        (SELECT count(*) FROM clean_sales c WHERE c.transaction_id = l.TransactionNo) = 0 AS is_new
 FROM latest l"""
 )
+
+RESTATEMENT_REPLAY_REPORT_SQL = with_clean_sales(
+    _MERGE_CTES
+    + """, d AS (
+  SELECT BatchNo, DeliveryNo, count(*) AS n,
+         list_sort(list(hash(BatchAt, TransactionNo, Date, ProductNo, CustomerNo, Price, Quantity))) AS content
+  FROM restatement_landings GROUP BY BatchNo, DeliveryNo
+), m AS (
+  SELECT l.latest_batch, count(*) AS merged_rows FROM merged JOIN latest l ON merged.transaction_id = l.TransactionNo GROUP BY 1
+)
+SELECT d.BatchNo AS batch_no, CAST(list(d.n ORDER BY d.DeliveryNo) AS BIGINT[]) AS row_counts,
+       count(DISTINCT d.content) = 1 AS identical, CAST(coalesce(any_value(m.merged_rows), 0) AS BIGINT) AS merged_rows
+FROM d LEFT JOIN m ON d.BatchNo = m.latest_batch GROUP BY d.BatchNo HAVING count(*) >= 2"""
+)

@@ -56,6 +56,10 @@ TXN_RESTATEMENTS = T.StructType(
     ]
 )
 
+RESTATEMENT_LANDINGS = T.StructType(
+    [T.StructField("DeliveryNo", T.LongType()), T.StructField("DeliveredAt", T.TimestampNTZType()), *TXN_RESTATEMENTS.fields]
+)
+
 FLAT_EXPORT = T.StructType(
     [
         T.StructField("TransactionNo", T.StringType()),
@@ -75,6 +79,7 @@ SOURCE_SCHEMAS = {
     "shoppers": SHOPPERS,
     "rate_payloads": RATE_PAYLOADS,
     "txn_restatements": TXN_RESTATEMENTS,
+    "restatement_landings": RESTATEMENT_LANDINGS,
     "flat_export": FLAT_EXPORT,
 }
 

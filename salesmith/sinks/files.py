@@ -86,7 +86,7 @@ def kept(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV text with a header line; nulls as empty fields."""
-    writer = df.write.mode("overwrite").option("header", "true").option("emptyValue", "")
-    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    """Write ``df`` as CSV text with a header line; nulls as empty fields, inner quotes doubled."""
+    writer = df.write.mode("overwrite").options(header=True, emptyValue="", escape='"')
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path

@@ -138,6 +138,12 @@ def records_with_fetch_time(payloads: DataFrame) -> DataFrame:
     return _records_of(checked_payloads(payloads, distinct=False), keep=("FetchedAt",))
 
 
+def best_rate_per_day(payloads: DataFrame) -> DataFrame:
+    """``rate_date`` and ``best``, the day's rate record from the latest fetch that has one (``best.gbp_thb``)."""
+    records = records_with_fetch_time(payloads).where(F.col("rate_date").isNotNull() & F.col("gbp_thb").isNotNull())
+    return records.groupBy("rate_date").agg(F.max(F.struct("FetchedAt", "fetch_id", "position", "gbp_thb")).alias("best"))
+
+
 def latest_fetch_rates(payloads: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Rates as one daily run sees them: the latest fetch if usable, else none.
 

@@ -44,6 +44,10 @@ def txn_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "txn_restatements")
 
 
+def restatement_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "restatement_landings")
+
+
 def flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flat_export")
 

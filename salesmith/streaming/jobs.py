@@ -102,10 +102,7 @@ def stream_rate_latest(
     """
     sink, checkpoint = _dirs(spark, "rate_latest", tables_dir, landing_dir)
     payloads = _source(spark, tables_dir, landing_dir, "rate_payloads", RATE_PAYLOADS, max_files_per_trigger)
-    records = rate_feed.records_with_fetch_time(payloads).where(
-        F.col("rate_date").isNotNull() & F.col("gbp_thb").isNotNull()
-    )
-    latest = records.groupBy("rate_date").agg(F.max(F.struct("FetchedAt", "fetch_id", "position", "gbp_thb")).alias("best"))
+    latest = rate_feed.best_rate_per_day(payloads)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")

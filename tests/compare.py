@@ -9,7 +9,7 @@ import posixpath
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("txn_lines", "products", "shoppers", "rate_payloads", "txn_restatements", "flat_export")
+SOURCE_TABLES = ("txn_lines", "products", "shoppers", "rate_payloads", "txn_restatements", "restatement_landings", "flat_export")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
