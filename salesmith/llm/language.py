@@ -39,7 +39,7 @@ SAMPLE = 2000  # labelled documents of each language that the scores are learned
 SWITCH = 12.0  # log-probability that a change of language costs
 USED = 0.001  # a language is written in the scripts that hold this share of its letters
 SLICE_BYTES = 500_000  # texts are read in slices of about this size, which bounds memory
-PATH_SLICES = 16  # slices whose texts Viterbi goes through together
+PATH_SLICES = 8  # slices whose texts Viterbi goes through together
 UNKNOWN = "und"
 
 
@@ -148,7 +148,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalty:
     longest = int(count[0]) if len(count) else 0
     active = np.searchsorted(-count, -np.arange(longest), "left")  # sequences with more than t words
     switched = np.zeros(scores.shape, bool)
-    leader = np.zeros(len(scores), np.int64)
+    leader = np.zeros(len(scores), np.int16)
     total = np.zeros((len(count), scores.shape[1]))
     for t in range(longest):
         n, at = active[t], first[:active[t]] + t
@@ -157,7 +157,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalty:
         switched[at] = now < best
         leader[at] = now.argmax(1)
         total[:n] = np.maximum(now, best) + scores[at]
-    path = np.zeros(len(scores), np.int64)
+    path = np.zeros(len(scores), np.int16)
     state = total.argmax(1) if len(count) else np.zeros(0, np.int64)
     for t in range(longest - 1, -1, -1):
         n, at = active[t], first[:active[t]] + t
