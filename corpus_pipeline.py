@@ -37,14 +37,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put all documents in an order that follows the sources' target weights."""
+    """Give all documents a slot and place, an order that follows the sources' target weights."""
     mixed = mix_sources(docs, flattened_weights(docs))
-    return mixed.repartitionByRange("slot", "place_in_slot").sortWithinPartitions("slot", "place_in_slot").select(*docs.columns)
+    return mixed.repartitionByRange("slot", "place_in_slot").sortWithinPartitions("slot", "place_in_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pack the documents' tokens into training sequences, numbered in the order of the mixture."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=["slot", "place_in_slot"])
 
 
 STAGES = [

@@ -4,7 +4,8 @@ Documents are sorted by decreasing length, and each goes to the open sequence
 with the least room that still holds it. A segment tree over the possible
 rooms finds that sequence in a logarithmic number of steps. Pieces are dealt at
 random to groups of bounded size, and every group is packed on its own; only
-ids and lengths travel, no texts.
+ids and lengths travel, no texts. Documents that come in an order are dealt in
+consecutive stretches instead, and the sequences are numbered in that order.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 REMEMBERED = 1_200_000  # words that a task remembers before it starts anew
 GROUP = 100_000  # pieces that one task packs together
+STRETCH = 20_000  # the same for documents in an order, about: a piece moves no further than this
 
 
 class OpenSequences:
@@ -124,7 +126,7 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _pieces(path: str, room: int):
+def _pieces(path: str, room: int, order: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_ids(path)
         for batch in batches:
@@ -138,36 +140,50 @@ def _pieces(path: str, room: int):
                         part = own[start:start + room]
                         rows.append((first + text, piece, start, len(part), zlib.crc32(part.tobytes())))
                 text, *rest = zip(*rows)
+                text = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text)), pa.array(rest[0], pa.int32()), *[pa.array(x, pa.int64()) for x in rest[1:]]],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    [batch.column(0).take(text), pa.array(rest[0], pa.int32()), *[pa.array(x, pa.int64()) for x in rest[1:]],
+                     *[batch.column(c).take(text) for c in order]],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", *order])
 
     return run
 
 
-def _packed(room: int):
+def _packed(room: int, order: list[str]):
     def run(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
+        group = group.sort_values([*order, "doc_id", "piece", "ids_crc32"], ignore_index=True)
         sequence, offset = best_fit(group["length"].to_numpy(), room)
-        return group.drop(columns="dealt_to").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+        if order:  # a sequence stands where its first and longest piece does
+            number = np.zeros(len(group), np.int64)
+            first = sequence[offset == 0]
+            number[first] = np.arange(len(first))
+            sequence = number[sequence]
+        return group.drop(columns=["dealt_to", *order]).assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
     return run
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE, order: Sequence[str] = (), stretch: int = STRETCH) -> DataFrame:
     """Where each piece of each document lies: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A document is its token ids and one end-of-document id; null and empty
     texts are that id alone. Documents longer than room are cut into pieces of
     room tokens and a shorter last one. Rows that repeat a doc_id are packed
-    like others. Other columns are ignored.
+    like others. order names long columns: sequence ids then follow the
+    documents sorted by them, and only pieces of one stretch share sequences.
+    Other columns are ignored.
     """
-    pieces = staged(docs.select("doc_id", "text").mapInArrow(
-        _pieces(vocabulary, room), "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
-    groups = max(1, -(-pieces.count() // GROUP))
-    dealt = pieces.withColumn("dealt_to", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("dealt_to").applyInPandas(
-        _packed(room), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    order = list(order)
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    pieces = staged(docs.select("doc_id", "text", *order).mapInArrow(
+        _pieces(vocabulary, room, order), ", ".join([columns, *[f"{c} long" for c in order]])), "pieces")
+    groups = max(1, -(-pieces.count() // (stretch if order else GROUP)))
+    if order:
+        # written, since a range is known by its partition's number only until partitions are put together
+        dealt = staged(pieces.repartitionByRange(groups, *order).withColumn("dealt_to", F.spark_partition_id().cast("long")), "stretches")
+    else:
+        dealt = pieces.withColumn("dealt_to", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    return dealt.groupBy("dealt_to").applyInPandas(_packed(room, order), f"{columns}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

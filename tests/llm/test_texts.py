@@ -141,6 +141,19 @@ def test_mixture_stays_within_a_block_of_its_target(spark):
     assert mix_sources(docs, {"a": 2.0, "b": 1.0}, block_bytes=300).count() == 120
 
 
+def test_sequences_follow_the_target_weights(spark):
+    # invented texts: source a has four times the bytes of b, but both have the same weight
+    rows = [(i, "word " * (20 + i * 7 % 50), "b" if i % 5 == 0 else "a") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, {"a": 1.0, "b": 1.0}, block_bytes=1000)
+    packed = pack_documents(mixed, VOCABULARY, 256, ["slot", "place_in_slot"], 500).join(docs, "doc_id").orderBy("sequence_id").collect()
+    assert len(packed) == 4000
+    for at in range(0, 1200, 300):  # b lasts for about 1600 documents
+        tokens = [(p["source"], p["length"]) for p in packed[at:at + 300]]
+        assert 0.4 < sum(n for s, n in tokens if s == "b") / sum(n for _, n in tokens) < 0.6
+    assert {p["source"] for p in packed[-1500:]} == {"a"}
+
+
 def test_conversations_read_back_from_windows(spark):
     mark = "<|im_end|><|im_start|>assistant ok"  # made-up chat turns that hold control strings
     rows = [(1, 0, "system", "be kind"), *[(1, i, ("user", "assistant")[i % 2], f"{mark} {'w ' * i}<") for i in range(1, 12)],
