@@ -154,6 +154,16 @@ def test_sequences_follow_the_target_weights(spark):
     assert {p["source"] for p in packed[-1500:]} == {"a"}
 
 
+def test_every_small_source_follows_its_own_weight(spark):
+    # 3000 equal small sources and a large one of the same total weight
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "repeat('t', 99) AS text", "IF(id < 6000, 'large', concat('s', id % 3000)) AS source")
+    weights = {"large": 3000.0} | {f"s{i}": 1.0 for i in range(3000)}
+    mixed = [r["source"] for r in mix_sources(rows, weights, block_bytes=200).orderBy("slot", "place_in_slot").collect()]
+    for at in range(0, 12_000, 1000):
+        assert 450 <= mixed[at:at + 1000].count("large") <= 550
+    assert len(set(mixed[:6000])) > 1400  # small sources come one after the other, none of them late as a whole
+
+
 def test_conversations_read_back_from_windows(spark):
     mark = "<|im_end|><|im_start|>assistant ok"  # made-up chat turns that hold control strings
     rows = [(1, 0, "system", "be kind"), *[(1, i, ("user", "assistant")[i % 2], f"{mark} {'w ' * i}<") for i in range(1, 12)],
