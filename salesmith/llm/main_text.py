@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and commas, less the more of it is
 link text. It passes them to the elements around it, fewer the further up. The
 element with the most points holds the article; siblings that read like it are
-kept too. Menus, notices, adverts, forms, comments and the like never count.
+kept too. Menus, notices, adverts, forms, comments and the like never count,
+unless what looks like one of them is wrapped around the article itself.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from salesmith.llm.tables import source_table
 
 # elements that hold no article text
 LEFT_OUT = frozenset(
-    "head title script style noscript template iframe object svg math canvas audio video nav footer aside form button select textarea dialog menu".split())
+    "head title script style noscript template iframe object svg math canvas audio video nav footer aside button select textarea dialog menu".split())
 BLOCKS = frozenset(
     "html body main article section header hgroup div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
-    "blockquote pre figure figcaption address details summary fieldset center hr".split()) | LEFT_OUT
+    "blockquote pre figure figcaption address details summary fieldset form center hr".split()) | LEFT_OUT
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # an opening tag closes these open elements, unless one of the second set lies between
 CLOSES = {
@@ -36,7 +37,8 @@ NOT_ARTICLE = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-?header|page-?header|"
     r"cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|"
     r"comments?|comment-?list|replies|disqus|widget|pagination|pager|toolbar|skip-?link)($|[\s_-])", re.IGNORECASE)
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
+READERS = re.compile(r"(^|[\s_-])(comments?|comment-?list|replies|disqus)($|[\s_-])", re.IGNORECASE)
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 ARTICLE = frozenset(["article", "main"])
 SIBLING_SHARE = 0.2  # of the best element's points, for a sibling to be kept
 SPACE = re.compile(r"\s+")
@@ -55,6 +57,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.out = [-1], ["html"], [False]
+        self.marks, self.doubtful = [""], [False]  # class and id, and whether they or the tag speak against the element
         self.open, self.link = [0], False
         self.blocks = [Block(0)]
         self.feed(html)
@@ -89,14 +92,16 @@ class Page(HTMLParser):
             self._close({"head"}, set())
         if tag not in VOID:
             given = dict(attrs)
+            role = (given.get("role") or "").lower()
             marks = f"{given.get('class') or ''} {given.get('id') or ''}"
-            out = tag in LEFT_OUT or "hidden" in given or (given.get("role") or "").lower() in ROLES
-            out = out or (tag not in ("html", "body", *ARTICLE) and bool(NOT_ARTICLE.search(marks)))
+            out = tag in LEFT_OUT or "hidden" in given or role in ROLES
             # a header belongs to the page unless it stands inside the article
             out = out or (tag == "header" and not any(self.tag[i] in ARTICLE for i in self.open))
             self.parent.append(self.open[-1])
             self.tag.append(tag)
             self.out.append(out or self.out[self.open[-1]])
+            self.marks.append(marks)
+            self.doubtful.append("form" in (tag, role) or (tag not in ("html", "body", *ARTICLE) and bool(NOT_ARTICLE.search(marks))))
             self.open.append(len(self.tag) - 1)
         self._border()
 
@@ -113,13 +118,64 @@ class Page(HTMLParser):
             self.blocks[-1].linked += len(data.strip()) * self.link
 
 
+def _own_points(text: str, links: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(links / len(text), 1))
+
+
+def _set_aside(page: Page, blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """Which elements are in a form or box that is not the article's.
+
+    A doubtful element counts after all if it is around the main element or the
+    only article, or has more points than all that is left without it.
+    Readers' comments are often longer than the article, so they need far more.
+    """
+    elements, kept = range(len(page.tag)), set()
+
+    def aside() -> list[bool]:
+        out: list[bool] = []
+        for i in elements:
+            out.append((page.doubtful[i] and i not in kept) or (i > 0 and out[page.parent[i]]))
+        return out
+
+    out = aside()
+    if not any(out):
+        return out
+    points, worth = [(element, _own_points(text, links)) for element, text, links in blocks], [0.0] * len(page.tag)
+    for at, own in points:
+        while at >= 0:
+            worth[at] += own
+            at = page.parent[at]
+    homes = [i for i in elements if page.tag[i] == "main" and worth[i]]
+    if not homes:
+        articles = [i for i in elements if page.tag[i] == "article" and worth[i] and not NOT_ARTICLE.search(page.marks[i])]
+        homes = [i for i in articles if not out[i]] or (articles if len(articles) == 1 else [])
+    within: list[bool] = []
+    for i in elements:
+        within.append(not homes or i in homes or (i > 0 and within[page.parent[i]]))
+    for at in homes:
+        while at >= 0:
+            kept.add(at)
+            at = page.parent[at]
+    while True:
+        out = aside()
+        left = sum(own for element, own in points if within[element] and not out[element])
+        wrappers = [
+            i for i in elements if page.doubtful[i] and within[i] and i not in kept and not out[page.parent[i]]
+            and worth[i] > left * (1 / SIBLING_SHARE if READERS.search(page.marks[i]) else 1)]
+        if not wrappers:
+            return out
+        kept.add(max(wrappers, key=lambda i: worth[i]))
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     page = Page(html or "")
     blocks = [(b.element, text, b.linked) for b in page.blocks if (text := SPACE.sub(" ", "".join(b.parts)).strip())]
+    aside = _set_aside(page, blocks)
+    blocks = [b for b in blocks if not aside[b[0]]]
     points, length, linked = ([0.0] * len(page.tag) for _ in range(3))
     for element, text, links in blocks:
-        own = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(links / len(text), 1))
+        own = _own_points(text, links)
         at, share = element if page.tag[element] not in ("p", "pre", "blockquote") else page.parent[element], 1.0
         while at >= 0:
             points[at] += own * share

@@ -197,6 +197,21 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert [(r["text"], r["n_chars"]) for r in got] == [("", 0), ("", 0), ("plain words", 11)]
 
 
+def test_wrappers_do_not_take_the_article_with_them():
+    # invented pages
+    text = "<h1>Head</h1><p>One sentence, and another, with words.</p><p>More of it, to the end.</p>"
+    boxes = '<div class="search"><p>Find, or not.</p></div><div class="comments"><p>I disagree, strongly, with this, and that, and all.</p></div>'
+    expected = "Head\nOne sentence, and another, with words.\nMore of it, to the end."
+    for page in (
+        f'<form id="aspnetForm"><div class="content">{text}</div>{boxes}<button>Go</button></form><footer>End</footer>',
+        f'<div class="content-sidebar-wrap"><main>{text}</main><div class="sidebar"><p>Other, news.</p></div></div>',
+        f'<main><form><div class="no-sidebar">{text}</div>{boxes}</form></main>',
+        f'<div class="has-sidebar"><article>{text}</article>{boxes}</div><p>All rights reserved.</p>',
+        f'<div class="content">{text}</div>{boxes}',
+    ):
+        assert main_text(f"<html><body>{page}</body></html>") == expected
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((300, 16))
