@@ -61,11 +61,12 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
         # a turn that crosses the end of its block makes a span of its own, so that no span outgrows the room
         .withColumn("span", 2 * F.col("block") + (F.col("stop") > (F.col("block") + 1) * F.col("room")).cast("long"))
     )
-    later = talk.orderBy("span").rangeBetween(1, Window.unboundedFollowing)
-    repeats = F.when(F.col("lead"), F.array_except("spans", F.array("span"))).when(
-        F.col("next_begin") - F.col("begin") <= history, F.array("next_span")).otherwise(F.array().cast("array<bigint>"))
+    # a turn is repeated in every later window whose span begins before the history budget is used up
+    starts = F.when(F.col("span") != F.lag("span", 1, -1).over(talk.orderBy("n")), F.col("span"))
+    soon = talk.orderBy("begin").rangeBetween(1, history)
+    repeats = F.when(F.col("lead"), F.array_except("spans", F.array("span"))).otherwise(F.col("next_spans"))
     shown = (
-        spans.withColumn("next_span", F.min("span").over(later)).withColumn("next_begin", F.min("begin").over(later))
+        spans.withColumn("starts", starts).withColumn("next_spans", F.collect_set("starts").over(soon))
         .withColumn("spans", F.collect_set("span").over(talk))
         .withColumn("window", F.explode(F.concat(F.array("span"), repeats)))
         .withColumn("repeated", F.col("window") != F.col("span"))

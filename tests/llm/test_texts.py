@@ -179,6 +179,21 @@ def test_conversations_read_back_from_windows(spark):
     assert format_windows(talks, 60, 20).where("n_repeated > 0").count() > 0
 
 
+def test_windows_repeat_the_last_turns_that_fit(spark):
+    rng = random.Random(4)  # made-up chat turns of 6 to 45 tokens
+    talks = {conv: [(("user", "assistant")[i % 2], f"t{i} " + "w " * rng.randrange(40)) for i in range(60)] for conv in (1, 2)}
+    rows = [(conv, i, role, text) for conv, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 200, 100)
+    for conv, turns in talks.items():
+        tokens, shown, most = [len(text.split()) + 5 for _, text in turns], 0, 0
+        for w in windows.where(f"conv_id = {conv}").orderBy("window").collect():
+            own = [int(i) for i in re.findall(r"\nt(\d+) ", w["formatted"])]
+            fits = [i for i in range(shown) if sum(tokens[i:shown]) <= 100]
+            assert own[:w["n_repeated"]] == fits and own[len(fits)] == shown and w["n_tokens"] == sum(tokens[i] for i in own) <= 200
+            shown, most = own[-1] + 1, max(most, len(fits))
+        assert shown == 60 and most > 2
+
+
 def test_fingerprints_tell_shared_paragraphs(spark):
     lines = [f"line {i}" for i in range(400)]  # far more than a first table can tell apart
     rows = [(1, "\n".join(lines), "\n".join(lines[:200]), "other"), (2, "a\nb\nb", "b\na", None), (3, None, "", "x"), (4, "\n".join(lines), "a", "\n".join(lines[100:]))]
