@@ -191,8 +191,9 @@ def main_text(html: str | None) -> str:
     at = best
     while at > 0 and page.tag[at] not in ARTICLE:
         at = page.parent[at]
-    if at > 0:
-        kept = {at}  # the page itself says where the article begins and ends
+    stated = at > 0  # the page itself says where the article begins and ends
+    if stated:
+        kept = {at}
     else:
         kept = {best} | {
             i for i in range(1, len(points)) if page.parent[i] == page.parent[best] and length[i]
@@ -202,8 +203,8 @@ def main_text(html: str | None) -> str:
         while element >= 0:
             if element in kept:
                 return True
-            if page.tag[element] in ("ul", "ol") and linked[element] > 0.8 * length[element]:
-                return False  # a list of links
+            if not stated and page.tag[element] in ("ul", "ol") and linked[element] > 0.8 * length[element]:
+                return False  # a list of links, most likely a menu
             element = page.parent[element]
         return False
 

@@ -227,6 +227,12 @@ def test_wrappers_do_not_take_the_article_with_them():
         assert main_text(f"<html><body>{page}</body></html>") == expected
 
 
+def test_lists_of_links_belong_to_a_stated_article():
+    links = "".join(f"<li><a href=x>Source {i}</a></li>" for i in range(3))  # an invented page
+    page = f"<ul><li><a href=x>Home</a></li></ul><article><p>A text, with its sources.</p><ul>{links}</ul><ul class=menu>{links}</ul></article>"
+    assert main_text(page) == "A text, with its sources.\nSource 0\nSource 1\nSource 2"
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((300, 16))
