@@ -119,17 +119,17 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from (text, lang): about `sample` documents of each language, chosen by a hash of their text.
+    """Learn from (text, lang): about `sample` different texts of each language, chosen by a hash.
 
-    Rows without text or lang are left out. What reaches Spark's driver is one
+    Copies of a text count once. Rows without text or lang are left out. What reaches Spark's driver is one
     count for each language and trigram counter, whatever the input's size.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, TRIGRAMS + len(SCRIPTS) + 1)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     rows = chosen.mapInArrow(_tally, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(rows["lang"].unique())
     counts = np.zeros((len(names), TRIGRAMS + len(SCRIPTS) + 1))

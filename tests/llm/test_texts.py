@@ -141,6 +141,13 @@ def test_mixture_stays_within_a_block_of_its_target(spark):
     assert mix_sources(docs, {"a": 2.0, "b": 1.0}, block_bytes=300).count() == 120
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    copies = [(f"abc abd {i}", "aa") for i in range(3)] * 1000 + [(f"xyz xyy {i}", "bb") for i in range(3)]  # invented languages
+    model = learn_languages(spark.createDataFrame(copies, "text string, lang string"), sample=5)
+    assert model.names == ["aa", "bb"]
+    assert np.ptp(model.scores.min(0)) < 0.001  # as many letters were learned of both: copies count once
+
+
 def test_sequences_follow_the_target_weights(spark):
     # invented texts: source a has four times the bytes of b, but both have the same weight
     rows = [(i, "word " * (20 + i * 7 % 50), "b" if i % 5 == 0 else "a") for i in range(4000)]
