@@ -276,6 +276,15 @@ def test_recommendations_prefer_companions_then_popular_products(spark):
     assert models.product_recommendations(clean.limit(0)).count() == 0
 
 
+def test_recommendations_know_rare_products(spark):
+    # Made-up orders: X and Y go together in 2 of 602 orders, everyone else buys P.
+    orders = [(1.0, "XY"), (2.0, "XY"), (3.0, "X"), *[(float(i), "P") for i in range(4, 603)]]
+    rows = [(str(customer), customer, product, 1) for customer, products in orders for product in products]
+    clean = spark.createDataFrame(rows, "transaction_id string, customer_id double, product_id string, quantity bigint")
+    best = models.product_recommendations(clean, n=1).where("customer_id = 3").first()
+    assert best["product_id"] == "Y" and best["score"] == pytest.approx(2 / 3)
+
+
 def test_segments_cover_every_customer(spark, small_tables):
     clean = clean_sales_frame(spark, small_tables)
     seg = models.customer_segments(clean, k=3)
