@@ -7,6 +7,10 @@ rebuilds; every function that uses one also takes it as a parameter.
 # Rate used for a sale whose day has no usable feed rate.
 FALLBACK_RATE = 42.0
 
+# Collations for matching product codes: byte for byte, or ignoring case.
+EXACT = "UTF8_BINARY"
+IGNORING_CASE = "UTF8_LCASE"
+
 # Natural key of a clean sales line: one row per order and product.
 DEDUP_KEYS = ("TransactionNo", "ProductNo")
 

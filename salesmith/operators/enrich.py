@@ -14,15 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmith.config import FALLBACK_RATE
+from salesmith.config import EXACT, FALLBACK_RATE
 from salesmith.functions.columns import convert_currency, day_text, fill_rate, line_amount, nulls_last_key, sale_day
 
 
-def join_dimensions(lines: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Left-join source lines to product and customer rows (byte-exact keys)."""
+def match_key(code: Column | str, collation: str = EXACT) -> Column:
+    """A product code as joins compare it; byte-exact codes stay plain text, which joins fastest."""
+    code = F.col(code) if isinstance(code, str) else code
+    return code if collation == EXACT else F.collate(code, collation)
+
+
+def join_dimensions(lines: DataFrame, products: DataFrame, shoppers: DataFrame, collation: str = EXACT) -> DataFrame:
+    """Left-join source lines to product and customer rows; collation says when product codes are equal.
+
+    White space and accents count under every collation offered here. A line
+    keeps its own spelling of the code.
+    """
     p = products.select(F.col("ProductNo").alias("_product_key"), "ProductName")
     s = shoppers.select(F.col("CustomerNo").alias("_customer_key"), "Name", "Country")
-    joined = lines.join(p, lines["ProductNo"] == p["_product_key"], "left")
+    joined = lines.join(p, match_key(lines["ProductNo"], collation) == match_key(p["_product_key"], collation), "left")
     return joined.join(s, joined["CustomerNo"] == s["_customer_key"], "left").drop(
         "_product_key", "_customer_key"
     )
@@ -50,9 +60,9 @@ def project_source(joined: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
     )
 
 
-def extract_sales(lines: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+def extract_sales(lines: DataFrame, products: DataFrame, shoppers: DataFrame, collation: str = EXACT) -> DataFrame:
     """The staged sales extract: one row per line and dimension match."""
-    return project_source(join_dimensions(lines, products, shoppers))
+    return project_source(join_dimensions(lines, products, shoppers, collation))
 
 
 def join_daily_rate(extract: DataFrame, rates: DataFrame) -> DataFrame:
@@ -66,9 +76,9 @@ def join_daily_rate(extract: DataFrame, rates: DataFrame) -> DataFrame:
     return extract.join(r, sale_day(extract["date"]).eqNullSafe(r["_rate_date"]), "left").drop("_rate_date")
 
 
-def first_products(products: DataFrame) -> DataFrame:
+def first_products(products: DataFrame, collation: str = EXACT) -> DataFrame:
     """One row per product code: its first name (nulls last) and ``matches``, the code's rows."""
-    return products.groupBy("ProductNo").agg(F.min("ProductName").alias("ProductName"), F.count(F.lit(1)).alias("matches"))
+    return products.groupBy(match_key("ProductNo", collation).alias("ProductNo")).agg(F.min("ProductName").alias("ProductName"), F.count(F.lit(1)).alias("matches"))
 
 
 def first_shoppers(shoppers: DataFrame) -> DataFrame:

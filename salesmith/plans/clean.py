@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
+from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, EXACT, FALLBACK_RATE
 from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.dedup import first_by_id, first_per_key
 from salesmith.operators.enrich import (
@@ -25,7 +25,7 @@ from salesmith.operators.enrich import (
     first_products,
     first_rates,
     first_shoppers,
-    join_daily_rate,
+    match_key,
     join_dimensions,
     price_in_thb,
     project_source,
@@ -57,14 +57,9 @@ def invalid_reason() -> Column:
     )
 
 
-def dedup_order(priced: DataFrame) -> list[Column]:
-    return nulls_last_key(*DEDUP_ORDER_COLUMNS)
-
-
-def keyed_lines(priced: DataFrame, order_by: list[Column] | None = None) -> DataFrame:
-    """One row per dedup key: ``rows`` joined rows, the first one, and ``ok``."""
-    firsts = first_per_key(priced, DEDUP_KEY_COLUMNS, order_by or dedup_order(priced))
-    return firsts.withColumn("ok", is_valid_line())
+def keyed_lines(priced: DataFrame, order_by: list[Column]) -> DataFrame:
+    """One row per dedup key: ``rows`` joined rows, the first one by order_by, and ``ok``."""
+    return first_per_key(priced, DEDUP_KEY_COLUMNS, order_by).withColumn("ok", is_valid_line())
 
 
 def clean_rows(keyed: DataFrame) -> DataFrame:
@@ -125,18 +120,33 @@ class Cleaning:
 
 
 def clean_extract(extract: DataFrame, rates: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Cleaning:
-    """Price, dedup and validate a staged extract against rate records."""
-    return Cleaning(rates, keyed_lines(price_in_thb(join_daily_rate(extract, rates), fallback_rate)))
+    """Dedup a staged extract, then price and validate the rows that are left.
 
+    A row counts once for each rate record of its day, though only the first
+    record is joined.
+    """
+    day_rates = first_rates(rates)
+    sized = extract.withColumn("rate_day", day_key("date")).join(
+        day_rates.select("rate_day", F.col("matches").alias("_rates")), "rate_day", "left")
+    row = F.struct(*[c for c in sized.columns if c != "_rates"])
+    order = nulls_last_key("line_seq", "product_name", "customer_name", "customer_country")
+    firsts = sized.groupBy(*[F.col(k).alias(f"_{k}") for k in DEDUP_KEY_COLUMNS]).agg(
+        F.sum(F.coalesce("_rates", F.lit(1))).cast("bigint").alias("rows"),
+        F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], row.alias("row"))).alias("first"),
+    ).select("rows", "first.row.*")
+    priced = price_in_thb(firsts.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
+    return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
 
-def first_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame, rates: DataFrame) -> DataFrame:
+
+def first_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame, rates: DataFrame, collation: str = EXACT) -> DataFrame:
     """The first source line per key, and ``rows``: the rows that all its lines make once joined.
 
     A line makes one row per combination of its product, customer and rate matches.
     """
     sized = (
         lines.withColumn("rate_day", day_key("Date"))
-        .join(products.select("ProductNo", F.col("matches").alias("_products")), "ProductNo", "left")
+        .join(products.select(F.col("ProductNo").alias("_code"), F.col("matches").alias("_products")), match_key("ProductNo", collation) == match_key("_code", collation), "left")
+        .drop("_code")
         .join(shoppers.select("CustomerNo", F.col("matches").alias("_shoppers")), "CustomerNo", "left")
         .join(rates.select("rate_day", F.col("matches").alias("_rates")), "rate_day", "left")
     )
@@ -151,17 +161,21 @@ def cleaning_from_frames(
     shoppers: DataFrame,
     payloads: DataFrame,
     fallback_rate: float = FALLBACK_RATE,
+    collation: str = EXACT,
 ) -> Cleaning:
-    """The whole cleaning plan over source frames; rates from every usable payload."""
+    """The whole cleaning plan over source frames; rates from every usable payload.
+
+    collation says when a line's product code equals one of products.
+    """
     rates = rate_feed.ingest_rates(payloads)
-    products, shoppers, day_rates = first_products(products), first_shoppers(shoppers), first_rates(rates)
-    firsts = first_lines(lines, products, shoppers, day_rates)
-    extract = project_source(join_dimensions(firsts, products, shoppers), [F.col("rows"), day_key("Date").alias("rate_day")])
+    products, shoppers, day_rates = first_products(products, collation), first_shoppers(shoppers), first_rates(rates)
+    firsts = first_lines(lines, products, shoppers, day_rates, collation)
+    extract = project_source(join_dimensions(firsts, products, shoppers, collation), [F.col("rows"), day_key("Date").alias("rate_day")])
     priced = price_in_thb(extract.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
     return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
 
 
-def cleaning(spark: SparkSession, tables_dir: str, fallback_rate: float = FALLBACK_RATE) -> Cleaning:
+def cleaning(spark: SparkSession, tables_dir: str, fallback_rate: float = FALLBACK_RATE, collation: str = EXACT) -> Cleaning:
     """The cleaning plan over the source tables of ``tables_dir``."""
     return cleaning_from_frames(
         tables.txn_lines(spark, tables_dir),
@@ -169,6 +183,7 @@ def cleaning(spark: SparkSession, tables_dir: str, fallback_rate: float = FALLBA
         tables.shoppers(spark, tables_dir),
         tables.rate_payloads(spark, tables_dir),
         fallback_rate,
+        collation,
     )
 
 

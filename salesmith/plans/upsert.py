@@ -25,7 +25,9 @@ from salesmith.sources import rate_feed, tables
 log = logging.getLogger(__name__)
 
 # Order of the kept batch row within (TransactionNo, ProductNo).
-BATCH_ORDER_COLUMNS = ("batch_at", "quantity", "price", "fetch_id", "position", "product_name", "customer_name", "customer_country")
+BATCH_ORDER_COLUMNS = (
+    "batch_at", "quantity", "price", "fetch_id", "position", "product_name", "customer_name", "customer_country", "customer_id", "date",
+)
 
 
 def latest_batches(restatements: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ bx AS (
 ), br AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id, product_id
     ORDER BY batch_at NULLS LAST, quantity NULLS LAST, price NULLS LAST, fetch_id NULLS LAST, position NULLS LAST,
-             product_name NULLS LAST, customer_name NULLS LAST, customer_country NULLS LAST) AS rn
+             product_name NULLS LAST, customer_name NULLS LAST, customer_country NULLS LAST,
+             customer_id NULLS LAST, date NULLS LAST) AS rn
   FROM bp
 ), new_rows AS (
   SELECT transaction_id, join_date AS date, product_id, price, quantity, customer_id, product_name,

@@ -58,23 +58,11 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
-def replace_folder(df: DataFrame, path: str, aside: str) -> None:
-    """Make path hold exactly df's rows; the folder that was there moves below aside.
-
-    The rows are written in full beforehand, so path never shows a part of them.
-    """
-    spark = df.sparkSession
-    incoming = posixpath.join(aside, uuid.uuid4().hex)
-    df.write.parquet(incoming)
-    if path_exists(spark, path):
-        _move(spark, path, posixpath.join(aside, uuid.uuid4().hex))
-    _move(spark, incoming, path)
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
-    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
-        raise OSError(f"could not move {source} to {target}")
+def subfolders(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Names of the folders in a folder, or of its files; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in found.listStatus(folder) if s.isDirectory() != files) if found.exists(folder) else []
 
 
 def kept(df: DataFrame) -> DataFrame:

@@ -1,41 +1,24 @@
-"""Publish a snapshot: an atomically swapped catalog table and a fixed lake folder.
+"""Publish a snapshot: a new version in the lake and an atomically swapped catalog table.
 
-Each publish writes a new version folder below the lake root and never
-touches a version that readers of the table may be reading. Only when the new
-version is complete and non-empty does the catalog table switch to it, with one
-metadata update. Readers of the table therefore see the old or the new version,
-never a mix, and a stopped publish leaves the old version in place.
-
-``<lake root>/current`` is for readers without the catalog: it always holds a
-copy of the newest snapshot alone. Versions and replaced copies stay in folders
-that table scans skip, until the lake's own retention removes them.
+The lake switches first, then the table, each in one metadata update to a folder
+that is complete by then. Readers of either see the old or the new snapshot, never
+a mix. A publish that stops in between is completed by running it again.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.sinks.files import is_committed, path_exists, replace_folder
+from salesmith.sinks.lake import current_version, publish_version, restore_version, versions
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def version_path(lake_root: str, version: str) -> str:
-    return posixpath.join(lake_root, "_versions", f"version={version}")
-
-
-def current_path(lake_root: str) -> str:
-    """The folder that always holds the newest snapshot alone."""
-    return posixpath.join(lake_root, "current")
-
-
 def current_location(spark: SparkSession, table: str) -> str | None:
     """Location of the published table, or None if it does not exist."""
     if not spark.catalog.tableExists(table):
@@ -61,22 +44,23 @@ def publish_snapshot(
     table: str,
     version: str | None = None,
     allow_empty: bool = False,
-) -> tuple[bool, str]:
-    """Write ``df`` as a new version and swap ``table`` to it.
+) -> tuple[bool, str | None]:
+    """Publish ``df`` to the lake and the catalog table; returns ``(published, folder)``.
 
-    Returns ``(published, path)``. An empty ``df`` is written but not
-    published unless ``allow_empty``. A ``version`` already committed is
-    reused as it is, so a rerun with the same version changes nothing.
+    An empty ``df`` is refused unless ``allow_empty``. A ``version`` that the
+    lake already holds is not written again but made current, so publishing
+    twice changes nothing, and publishing after another snapshot switches back.
     """
     spark = df.sparkSession
-    version = version or uuid.uuid4().hex
-    path = version_path(lake_root, version)
-    if not is_committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    if spark.read.parquet(path).isEmpty() and not allow_empty:
-        return False, path
-    published = urlsplit(current_location(spark, table) or "").path == urlsplit(path).path
-    if not published or not path_exists(spark, current_path(lake_root)):
-        replace_folder(spark.read.parquet(path), current_path(lake_root), posixpath.join(lake_root, "_replaced"))
-        swap_table(spark, table, path)
-    return True, path
+    current = current_version(spark, lake_root)
+    known = [v for v in versions(spark, lake_root) if version and v.label == version]
+    if not known:
+        current = publish_version(df, lake_root, version or "", allow_empty)
+        if current is None:
+            return False, None
+    elif current != known[-1]:
+        current = restore_version(spark, lake_root, known[-1].number)
+    folder = current.folders[0]
+    if urlsplit(current_location(spark, table) or "").path != urlsplit(folder).path:
+        swap_table(spark, table, folder)
+    return True, folder

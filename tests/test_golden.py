@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from salesmith.config import IGNORING_CASE
 from salesmith.operators import reports
 from salesmith.plans.clean import cleaning_from_frames
 from salesmith.schemas import PRODUCTS, RATE_PAYLOADS, SHOPPERS, TXN_LINES
@@ -143,3 +144,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     lines, products, shoppers, payloads = frames(spark)
     shuffled = cleaning_from_frames(lines.repartition(7), products.repartition(3), shoppers, payloads).clean
     assert {tuple(r) for r in shuffled.collect()} == EXPECTED_CLEAN
+
+
+def test_product_codes_match_without_case_only_on_request(spark):
+    lines, _, customers, payloads = frames(spark, [(1, "T1", "2024-01-01 09:30:00", "p1", 1.0, 10.0, 2), (2, "T1", "2024-01-01 09:30:00", "P1 ", 1.0, 10.0, 2)])
+    products = spark.createDataFrame([("P1", "Mug"), ("p1", "Cup"), ("P1", None)], PRODUCTS)
+    exact = cleaning_from_frames(lines, products, customers, payloads)
+    assert sorted((r["product_id"], r["product_name"]) for r in exact.clean.collect()) == [("P1 ", None), ("p1", "Cup")]
+    assert exact.quality.first()["initial_rows"] == 2
+    loose = cleaning_from_frames(lines, products.where("ProductNo = 'P1'"), customers, payloads, collation=IGNORING_CASE)
+    assert sorted((r["product_id"], r["product_name"]) for r in loose.clean.collect()) == [("P1 ", None), ("p1", "Mug")]
+    assert loose.quality.first()["initial_rows"] == 3
+
+
+def test_rate_trend_is_the_rate_applied_each_day(spark):
+    kept = cleaning_from_frames(*frames(spark)).kept
+    assert {r["date"]: r["gbp_thb"] for r in reports.rate_trend(kept).collect()} == {
+        "2024-01-01": 44.0, "2024-01-02": 45.0, "2024-01-03": 42.0, "2024-01-04": 42.0, "2024-01-05": 46.0}

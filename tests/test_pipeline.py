@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmith.operators import models
 from salesmith.plans import etl, incremental, upsert
 from salesmith.plans.clean import clean_sales_frame, cleaning
+from salesmith.sinks import lake
 from salesmith.sinks.publish import publish_snapshot
 from salesmith.sources import tables
 from salesmith.streaming import jobs as streams
@@ -31,23 +32,34 @@ def test_publish_refuses_empty_and_keeps_previous(spark, small_tables, tmp_path)
     assert same_rows(spark.table(table), clean)
 
 
-def test_lake_folder_holds_only_the_newest_snapshot(spark, small_tables, tmp_path):
+def test_lake_and_table_switch_to_the_newest_snapshot(spark, small_tables, tmp_path):
     clean = clean_sales_frame(spark, small_tables)
-    lake = str(tmp_path / "lake")
-    publish_snapshot(clean, lake, "lake_test.clean_sales")
+    root = str(tmp_path / "lake")
+    publish_snapshot(clean, root, "lake_test.clean_sales")
     first = spark.table("lake_test.clean_sales")
-    publish_snapshot(clean.where("quantity > 1"), lake, "lake_test.clean_sales")
-    assert same_rows(spark.read.parquet(f"{lake}/current"), clean.where("quantity > 1"))
+    publish_snapshot(clean.where("quantity > 1"), root, "lake_test.clean_sales")
+    assert same_rows(lake.read_version(spark, root), clean.where("quantity > 1"))
+    assert same_rows(spark.table("lake_test.clean_sales"), clean.where("quantity > 1"))
     assert same_rows(first, clean)
 
 
-def test_full_refresh_is_repeatable(spark, small_tables, tmp_path):
-    lake = str(tmp_path / "lake")
-    first = etl.daily_full_refresh(spark, small_tables, run_id="r1", lake_root=lake, table="refresh_test.t").first()
-    again = etl.daily_full_refresh(spark, small_tables, run_id="r1", lake_root=lake, table="refresh_test.t").first()
-    assert first == again and first["published"]
-    assert first["initial_rows"] == first["duplicates_dropped"] + first["bad_rows_removed"] + first["final_rows"]
-    assert same_rows(spark.table("refresh_test.t"), clean_sales_frame(spark, small_tables))
+def test_full_refresh_publishes_what_it_reports(spark, small_tables, tmp_path):
+    clean = clean_sales_frame(spark, small_tables)
+
+    def refresh(name, **options):
+        return etl.daily_full_refresh(spark, small_tables, run_id="r1", lake_root=str(tmp_path / name), table=f"refresh_test.{name}", **options).first()
+
+    first = refresh("a")
+    assert first["published"] and first["initial_rows"] == first["duplicates_dropped"] + first["bad_rows_removed"] + first["final_rows"]
+    assert refresh("a") == first and len(lake.versions(spark, str(tmp_path / "a"))) == 1
+    # a second table on the same day
+    assert refresh("b") == first and same_rows(spark.table("refresh_test.b"), clean)
+    # a rerun after another snapshot was published, and one with another rate
+    publish_snapshot(clean.limit(3), str(tmp_path / "a"), "refresh_test.a")
+    assert spark.table("refresh_test.a").count() == 3
+    assert refresh("a") == first and same_rows(spark.table("refresh_test.a"), clean)
+    refresh("a", fallback_rate=1.0)
+    assert same_rows(spark.table("refresh_test.a"), cleaning(spark, small_tables, fallback_rate=1.0).clean)
 
 
 def test_upsert_is_idempotent(spark, small_tables):

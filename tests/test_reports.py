@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmith.operators import customers, quality, reports
+from salesmith.operators.dedup import most_frequent
 from salesmith.plans import seeding, upsert
 from salesmith.schemas import CLEAN_SALES, PRODUCTS, SHOPPERS, TXN_LINES, TXN_RESTATEMENTS
 from salesmith.sources import rate_feed
@@ -93,7 +94,7 @@ def test_shifted_dates_keep_the_time_and_cross_a_leap_day(lines):
 
 def test_most_frequent_value_and_smallest_among_ties(spark):
     names = spark.createDataFrame([("A", "x"), ("A", "y"), ("A", "y"), ("B", "q"), ("B", "p")], "code string, name string")
-    assert rows(seeding._most_frequent(names, "code", "name", "name"), "code", "name") == [("A", "y"), ("B", "p")]
+    assert rows(most_frequent(names, "code", "name", "name"), "code", "name") == [("A", "y"), ("B", "p")]
 
 
 def test_restated_orders_are_replaced_as_a_whole(spark, clean):
@@ -114,3 +115,13 @@ def test_restated_orders_are_replaced_as_a_whole(spark, clean):
     # Order 2 has only its newest line, order 4 only an invalid one.
     assert rows(merged.where("transaction_id IN ('2', '4')"), "transaction_id", "product_id", "thb_amount") == [("2", "E", 252.0)]
     assert merged.count() == 5
+
+
+def test_ties_between_restated_lines_go_to_known_customers_and_dates(spark):
+    """Copies of a line that differ only in customer or date: the smaller value is kept, a missing one last."""
+    at, day = dt.datetime(2024, 2, 1), dt.datetime(2024, 1, 9, 8)
+    batch = [(1, at, "A", day, "P", c, 2.0, 1) for c in (None, 8.0, 7.0)] + [(1, at, "B", d, "P", None, 2.0, 1) for d in (None, day, dt.datetime(2024, 1, 9, 7))]
+    restated = spark.createDataFrame(batch, TXN_RESTATEMENTS)
+    rates = rate_feed.empty_rates(spark)
+    new = upsert.priced_batch_rows(upsert.latest_batches(restated), spark.createDataFrame([], PRODUCTS), spark.createDataFrame([], SHOPPERS), rates)
+    assert rows(new, "transaction_id", "date", "customer_id") == [("A", "2024-01-09", 7.0), ("B", "2024-01-09", None)]
