@@ -295,3 +295,42 @@ def rate_day_conflicts(rates: DataFrame) -> DataFrame:
         )
         .where(F.col("records") >= 2)
     )
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Revenue, units, orders and customers by month, country and product, with every subtotal.
+
+    ``level`` names the columns that a row is broken down by, so that a missing
+    country or product is told from a subtotal over all of them.
+    """
+    keys = ("month", "customer_country", "product_id")
+    named = [F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]
+    level = F.when(F.grouping_id() == 2 ** len(keys) - 1, "total").otherwise(F.concat_ws("+", *named))
+    return clean.withColumn("month", month_text("date")).cube(*keys).agg(
+        level.alias("level"),
+        F.sum("thb_amount").alias("revenue_thb"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("transaction_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    ).select("level", *keys, "revenue_thb", "units", "orders", "customers")
+
+
+def unusual_revenue_days(clean: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Every calendar day's revenue beside the median of its weekday, flagged if it is far off.
+
+    The score is the distance from that median in robust standard deviations
+    (0.6745 times the distance over the median distance), so a few odd days
+    don't hide each other. It is null where half of a weekday's days have the
+    same revenue. Days without sales count as 0. The windows hold calendar days only.
+    """
+    revenue = daily_revenue(clean).select(F.to_date("date").alias("date"), "revenue_thb").transform(kept)
+    span = revenue.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date")).join(revenue, "date", "left")
+    weekday = Window.partitionBy(F.weekday("date"))
+    scored = (
+        days.withColumn("revenue_thb", F.coalesce("revenue_thb", F.lit(0.0)))
+        .withColumn("expected_thb", F.median("revenue_thb").over(weekday))
+        .withColumn("distance", F.col("revenue_thb") - F.col("expected_thb"))
+        .withColumn("score", F.try_divide(0.6745 * F.col("distance"), F.median(F.abs("distance")).over(weekday)))
+    )
+    return scored.select("date", "revenue_thb", "expected_thb", "score", F.coalesce(F.abs("score") > limit, F.lit(False)).alias("is_unusual"))

@@ -36,6 +36,11 @@ def new_vs_returning_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.new_vs_returning_revenue(clean_sales_frame(spark, tables_dir))
 
 
+def repurchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who have bought again within each number of days."""
+    return customers.repurchase_curve(clean_sales_frame(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the jobs above, over views of the source tables.
 CUSTOMER_FIRST_PURCHASE_SQL = with_clean_sales(
     """SELECT customer_id, min(date) AS first_date, max(date) AS last_date,
@@ -105,3 +110,17 @@ SELECT cm.month,
 FROM cm LEFT JOIN f ON cm.customer_id = f.customer_id
 GROUP BY cm.month"""
 )
+
+REPURCHASE_CURVE_SQL = with_clean_sales(
+    """, d AS (SELECT DISTINCT customer_id, CAST(date AS DATE) AS day FROM clean_sales WHERE customer_id IS NOT NULL AND quantity > 0),
+f AS (SELECT customer_id, min(day) AS first_day FROM d GROUP BY customer_id),
+w AS (
+  SELECT f.customer_id, coalesce(min(d.day), (SELECT max(day) FROM d)) - any_value(first_day) AS wait, count(d.day) > 0 AS returned
+  FROM f LEFT JOIN d ON d.customer_id = f.customer_id AND d.day > f.first_day GROUP BY f.customer_id
+), k AS (
+  SELECT r.wait, r.returned, (SELECT count(*) FROM w WHERE w.wait >= r.wait) AS at_risk
+  FROM (SELECT wait, count(*) AS returned FROM w WHERE returned GROUP BY wait) r
+)
+SELECT CAST(wait AS INT) AS days, at_risk, returned,
+       1 - (SELECT product(1 - p.returned / p.at_risk) FROM k p WHERE p.wait <= k.wait) AS bought_again FROM k"""
+)

@@ -146,6 +146,16 @@ def rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_gaps(run.clean, run.rates)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, country and product with all subtotals, for drill-downs."""
+    return reports.sales_cube(clean_sales_frame(spark, tables_dir))
+
+
+def unusual_revenue_days(spark: SparkSession, tables_dir: str, limit: float = 3.5) -> DataFrame:
+    """Days whose revenue is far from what their weekday usually brings."""
+    return reports.unusual_revenue_days(clean_sales_frame(spark, tables_dir), limit)
+
+
 def dashboard_panels(kept: DataFrame) -> DataFrame:
     """Every figure of the dashboard as (panel, item, value), from kept rows with their applied rate."""
     headline = reports.kpi_headline(kept)
@@ -357,3 +367,23 @@ DASHBOARD_REFRESH_SQL = "\nUNION ALL ".join(
     f"SELECT '{panel.split()[0]}' AS panel, CAST({item} AS VARCHAR) AS item, CAST({value} AS DOUBLE) AS value FROM ({sql})"
     for panel, (item, value, sql) in _PANEL_SQL.items()
 )
+
+SALES_CUBE_SQL = with_clean_sales(
+    """SELECT CASE WHEN GROUPING(month, customer_country, product_id) = 7 THEN 'total'
+            ELSE concat_ws('+', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(customer_country) = 0 THEN 'customer_country' END,
+                           CASE WHEN GROUPING(product_id) = 0 THEN 'product_id' END) END AS level,
+       month, customer_country, product_id, sum(thb_amount) AS revenue_thb, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT transaction_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM (SELECT *, date[1:7] AS month FROM clean_sales) GROUP BY CUBE (month, customer_country, product_id)"""
+)
+
+UNUSUAL_REVENUE_DAYS_SQL = with_clean_sales(
+    """, r AS (SELECT CAST(date AS DATE) AS date, sum(thb_amount) AS revenue_thb FROM clean_sales GROUP BY date),
+d AS (
+  SELECT CAST(c.day AS DATE) AS date, coalesce(revenue_thb, 0) AS revenue_thb
+  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS day FROM r) c LEFT JOIN r ON r.date = c.day
+), e AS (SELECT *, median(revenue_thb) OVER (PARTITION BY dayofweek(date)) AS expected_thb FROM d),
+s AS (SELECT *, median(abs(revenue_thb - expected_thb)) OVER (PARTITION BY dayofweek(date)) AS spread FROM e)
+SELECT date, revenue_thb, expected_thb, 0.6745 * (revenue_thb - expected_thb) / nullif(spread, 0) AS score,
+       coalesce(abs(0.6745 * (revenue_thb - expected_thb) / nullif(spread, 0)) > 3.5, false) AS is_unusual FROM s"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
 from salesmith.functions.columns import fill_rate, line_amount, month_text, nulls_last_key, sale_day
+from salesmith.operators.enrich import day_key, first_products, first_shoppers
 from salesmith.plans.clean import DEDUP_KEY_COLUMNS, clean_sales_frame, cleaning, is_valid_line, with_clean_sales
 from salesmith.plans.etl import snapshot_as_of
 from salesmith.session import work_path
@@ -129,6 +130,41 @@ def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.withColumn("previous_thb", F.when(follows, F.lag("revenue_thb").over(by_snapshot)))
 
 
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality counts that a full refresh would have reported at the end of every day since the first load.
+
+    No day is cleaned again. What each day changed is added up instead: rows that
+    new lines and newly fetched rate records make for a sale day, and keys whose
+    first line appears or gives way to an earlier one.
+    """
+    lines = tables.txn_lines(spark, tables_dir).withColumn("day", sale_day("LoadedAt"))
+    products = first_products(tables.products(spark, tables_dir)).select("ProductNo", F.col("matches").alias("_products"))
+    shoppers = first_shoppers(tables.shoppers(spark, tables_dir)).select("CustomerNo", F.col("matches").alias("_shoppers"))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    loaded = lines.join(products, "ProductNo", "left").join(shoppers, "CustomerNo", "left").groupBy("day", day_key("Date").alias("rate_day")).agg(
+        F.sum(F.coalesce("_products", one) * F.coalesce("_shoppers", one)).alias("lines"), F.lit(0).cast("bigint").alias("records"))
+    records = rate_feed.records_with_fetch_time(tables.rate_payloads(spark, tables_dir)).select("fetch_id", "position", "rate_date", "FetchedAt").distinct()
+    fetched = records.groupBy(sale_day("FetchedAt").alias("day"), day_key("rate_date").alias("rate_day")).agg(none.alias("lines"), F.count(F.lit(1)).alias("records"))
+    so_far = Window.partitionBy("rate_day").orderBy("day")
+    joined_rows = F.sum("lines").over(so_far) * F.greatest(one, F.sum("records").over(so_far))
+    rows = loaded.union(fetched).groupBy("rate_day", "day").agg(F.sum("lines").alias("lines"), F.sum("records").alias("records")).withColumn("rows", joined_rows)
+    initial = rows.select("day", (F.col("rows") - F.lag("rows", 1, 0).over(so_far)).alias("initial_rows"), none.alias("bad_rows_removed"), none.alias("final_rows"))
+
+    firsts = lines.withColumnRenamed("day", "since").groupBy(*DEDUP_KEYS, "since").agg(
+        F.min("LineSeq").alias("LineSeq"), *[F.min_by(c, "LineSeq").alias(c) for c in ("Date", "Price")])
+    terms = F.inline(F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))
+    kept_lines = _versions(firsts, list(DEDUP_KEYS), "LineSeq").select(is_valid_line("Price", "TransactionNo", "Date").alias("ok"), terms).where("day is not null")
+    keys = kept_lines.select("day", none, F.when(F.col("ok"), 0).otherwise(F.col("n")), F.when(F.col("ok"), F.col("n")).otherwise(0))
+
+    span = lines.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).transform(kept)
+    counts = ["initial_rows", "bad_rows_removed", "final_rows"]
+    daily = initial.union(keys).union(calendar.select("day", none, none, none)).groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
+    totals = daily.select("day", *[F.sum(c).over(Window.orderBy("day")).alias(c) for c in counts]).join(calendar, "day")
+    duplicates = F.col("initial_rows") - F.col("bad_rows_removed") - F.col("final_rows")
+    return totals.select(F.col("day").alias("run_day"), "initial_rows", duplicates.alias("duplicates_dropped"), "bad_rows_removed", "final_rows")
+
+
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows added, removed or changed from one clean table to another, matched on order and product.
 

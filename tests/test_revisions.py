@@ -1,15 +1,19 @@
 """Snapshots of several days: revisions of monthly revenue, change feeds, and CSV files read as written."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from salesmith.config import CLEAN_COLUMNS
+from salesmith.plans.clean import cleaning_from_frames
 from salesmith.plans.etl import snapshot_as_of
-from salesmith.plans.revisions import changes_between, revenue_revisions, snapshot_changes
+from salesmith.plans.revisions import changes_between, revenue_revisions, run_history, snapshot_changes
 from salesmith.schemas import CLEAN_SALES, FLAT_EXPORT
 from salesmith.sinks.files import write_csv
+from salesmith.sources import tables
 from salesmith.sources.flat_export import read_flat_csv
 
 
@@ -58,3 +62,14 @@ def test_csv_fields_are_read_as_written(spark, tmp_path, files):
     rows = [tuple(odd[(i + k) % len(odd)] for k in range(8)) for i in range(len(odd))] + [("",) * 8, tuple(FLAT_EXPORT.fieldNames())] * 2
     path = write_csv(spark.createDataFrame(rows, FLAT_EXPORT).repartition(files), str(tmp_path / "flat"))
     assert sorted(map(tuple, read_flat_csv(spark, path).collect())) == sorted(rows)
+
+
+def test_run_history_equals_cleaning_again_on_each_day(spark, odd_tables):
+    history = {r["run_day"]: tuple(r)[1:] for r in run_history(spark, odd_tables).collect()}
+    days = sorted(history)
+    assert len(days) == (days[-1] - days[0]).days + 1
+    source = [tables.read_table(spark, odd_tables, n) for n in ("txn_lines", "products", "shoppers", "rate_payloads")]
+    for day in (days[0], days[40], days[211], days[-1]):
+        end = F.lit(str(day + dt.timedelta(days=1))).cast("timestamp_ntz")
+        seen = [source[0].where(F.col("LoadedAt") < end), *source[1:3], source[3].where(F.col("FetchedAt") < end)]
+        assert history[day] == tuple(cleaning_from_frames(*seen).quality.first()), day
