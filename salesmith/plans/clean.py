@@ -12,6 +12,7 @@ key; joins whose columns a report does not use drop out of its plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,17 +120,19 @@ class Cleaning:
         return self.keyed.where("ok").drop("date").withColumnRenamed("join_date", "date")
 
 
-def clean_extract(extract: DataFrame, rates: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Cleaning:
+def clean_extract(
+    extract: DataFrame, rates: DataFrame, fallback_rate: float = FALLBACK_RATE, line_order: Sequence[str] = ("line_seq",)
+) -> Cleaning:
     """Dedup a staged extract, then price and validate the rows that are left.
 
-    A row counts once for each rate record of its day, though only the first
-    record is joined.
+    A key's first line is kept by line_order, nulls last. A row counts once for
+    each rate record of its day, though only the first record is joined.
     """
     day_rates = first_rates(rates)
     sized = extract.withColumn("rate_day", day_key("date")).join(
         day_rates.select("rate_day", F.col("matches").alias("_rates")), "rate_day", "left")
     row = F.struct(*[c for c in sized.columns if c != "_rates"])
-    order = nulls_last_key("line_seq", "product_name", "customer_name", "customer_country")
+    order = nulls_last_key(*line_order, "product_name", "customer_name", "customer_country")
     firsts = sized.groupBy(*[F.col(k).alias(f"_{k}") for k in DEDUP_KEY_COLUMNS]).agg(
         F.sum(F.coalesce("_rates", F.lit(1))).cast("bigint").alias("rows"),
         F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], row.alias("row"))).alias("first"),

@@ -191,7 +191,13 @@ def dashboard_refresh(
     (``sales.dashboard_top_products``), so all panels change together or none.
     """
     snapshot = reports.filter_sales(cleaning(spark, tables_dir).kept, start, end, countries).transform(written_once)
-    _, path = publish_snapshot(dashboard_panels(snapshot), root or work_path(spark, "dashboard"), table, allow_empty=True)
+    return publish_panels(snapshot, root or work_path(spark, "dashboard"), table)
+
+
+def publish_panels(snapshot: DataFrame, root: str, table: str) -> DataFrame:
+    """Publish all panels of one snapshot's kept rows as a version of table, with a view for each panel."""
+    spark = snapshot.sparkSession
+    _, path = publish_snapshot(dashboard_panels(snapshot), root, table, allow_empty=True)
     for panel in PANELS:
         spark.sql(f"CREATE VIEW IF NOT EXISTS {table}_{panel} AS SELECT item, value FROM {table} WHERE panel = '{panel}'")
     return spark.read.parquet(path)

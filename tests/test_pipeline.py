@@ -428,3 +428,9 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small_tables, tmp_path):
     for name in ("txn_lines", "products", "shoppers", "rate_payloads"):
         spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     assert jobs.stream_clean_sales(spark, folder).count() == etl.clean_sales(spark, folder).count() > 0
+
+
+def test_churn_risk_is_unknown_while_the_history_is_short(spark, small_tables):
+    clean = clean_sales_frame(spark, small_tables).where("date < '2023-05-01'")
+    risks = models.customer_churn_risk(clean)
+    assert risks.count() > 0 and risks.where("churn_risk is not null or recency_days is null").isEmpty()
