@@ -87,14 +87,14 @@ def best_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordIds:
-    """Token ids of words, remembered in one flat array."""
+    """Token ids of words, remembered in flat arrays: word codes[i] has the ids from begin[at[i]] on."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.codes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.begin, self.ids = array("q", [0]), array("I")
 
     def of(self, words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,18 +102,20 @@ class WordIds:
         if not len(words.code):
             return np.zeros(0, np.uint32), np.zeros(len(words.counts), np.int64)
         codes, place, word = distinct_words(words)
-        if len(self.place) > REMEMBERED:
+        if len(self.codes) > REMEMBERED:
             self.forget()
-        codes = codes.tolist()
-        new = [i for i, code in enumerate(codes) if code not in self.place]
+        near = np.searchsorted(self.codes, codes)
+        new = np.flatnonzero(np.append(self.codes, np.uint64(0))[near] != codes) if len(self.codes) else np.arange(len(codes))
+        first = len(self.begin) - 1
         for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for i, found in zip(part, self.tokenizer.encode_batch_fast([word(i) for i in part], add_special_tokens=False)):
-                self.place[codes[i]] = len(self.begin) - 1
+            part = [word(i) for i in new[at:at + 10_000].tolist()]
+            for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 self.ids.extend(found.ids)
                 self.begin.append(len(self.ids))
+        self.at = np.insert(self.at, near[new], np.arange(first, first + len(new)))
+        self.codes = np.insert(self.codes, near[new], codes[new])
         begin, ids = np.array(self.begin), np.frombuffer(self.ids, np.uint32) if len(self.ids) else np.zeros(1, np.uint32)
-        at = np.array([self.place[code] for code in codes])[place]
+        at = self.at[np.searchsorted(self.codes, codes)][place]
         length = begin[at + 1] - begin[at]
         stop = np.cumsum(length)
         source = np.arange(stop[-1]) + np.repeat(begin[at] - (stop - length), length)
