@@ -127,12 +127,9 @@ def mix_sources(
         rest = weights.agg(F.min("weight")).first()[0] or 1.0
 
     shards = max(1, -(-docs.count() // SHARD_ROWS))
-    rows = (
-        docs.withColumn("mix_source", _name())
-        .withColumn("mix_key", F.xxhash64("doc_id", F.lit("mix")))
-        .withColumn("mix_shard", F.pmod("mix_key", F.lit(shards)))
-        .withColumn("mix_bytes", _size(size))
-    )
+    rows = docs.select(
+        F.struct("*").alias("row"), "doc_id", _name().alias("mix_source"), F.xxhash64("doc_id", F.lit("mix")).alias("mix_key"), _size(size).alias("mix_bytes")
+    ).withColumn("mix_shard", F.pmod("mix_key", F.lit(shards)))
     shard = staged(rows.groupBy("mix_source", "mix_shard").agg(F.sum("mix_bytes").alias("bytes")), "shards")
     sources = staged(
         shard.groupBy("mix_source").agg(F.sum("bytes").alias("bytes")).join(weights.select(_name().alias("mix_source"), "weight"), "mix_source", "left")
@@ -150,7 +147,7 @@ def mix_sources(
         .join(F.broadcast(order), ["slots_of", "turn"])
     )
     return placed.select(
-        *docs.columns,
+        "row.*",
         (F.floor(F.col("block") / F.col("turns")) * PERIOD + F.col("slot_in_period")).alias("slot"),
         F.floor(F.col("byte") % F.col("part")).alias("place_in_slot"),
     )
