@@ -38,6 +38,11 @@ NOT_ARTICLE = re.compile(
     r"cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|"
     r"comments?|comment-?list|replies|disqus|widget|pagination|pager|toolbar|skip-?link)($|[\s_-])", re.IGNORECASE)
 READERS = re.compile(r"(^|[\s_-])(comments?|comment-?list|replies|disqus)($|[\s_-])", re.IGNORECASE)
+# an id made of such words alone names a box; with others among them, it comes from a heading, as in "related-work"
+BOX_ID = re.compile(
+    r"([\s_-]|\d|ads?|adverts?|sponsor(s|ed)?|promo|banner|nav|menu|sidebar|footer|cookies?|newsletter|subscribe|signup|login|search|share|social|related|"
+    r"recommended|comments?|replies|disqus|posts?|articles?|stories|links?|list|box|block|area|section|wrapper|container|form)+", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 ARTICLE = frozenset(["article", "main"])
 SIBLING_SHARE = 0.2  # of the best element's points, for a sibling to be kept
@@ -93,7 +98,7 @@ class Page(HTMLParser):
         if tag not in VOID:
             given = dict(attrs)
             role = (given.get("role") or "").lower()
-            marks = f"{given.get('class') or ''} {given.get('id') or ''}"
+            marks = "" if tag in HEADINGS else f"{given.get('class') or ''} {self._box_id(tag, given.get('id') or '')}"
             out = tag in LEFT_OUT or "hidden" in given or role in ROLES
             # a header belongs to the page unless it stands inside the article
             out = out or (tag == "header" and not any(self.tag[i] in ARTICLE for i in self.open))
@@ -105,6 +110,12 @@ class Page(HTMLParser):
             self.open.append(len(self.tag) - 1)
         self._border()
 
+    def _box_id(self, tag: str, name: str) -> str:
+        """An element's id if it can name a box. Sections of a stated article often have their heading's words as id."""
+        if tag == "section" and any(self.tag[i] in ARTICLE for i in self.open) and not BOX_ID.fullmatch(name):
+            return ""
+        return name
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = False
@@ -188,12 +199,17 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     best = max(range(len(points)), key=lambda i: (points[i] * (1 - linked[i] / max(length[i], 1)), -i))
-    at = best
-    while at > 0 and page.tag[at] not in ARTICLE:
+    around, at = [], best
+    while at > 0:
+        around += [at] if page.tag[at] in ARTICLE else []
         at = page.parent[at]
-    stated = at > 0  # the page itself says where the article begins and ends
+    stated = bool(around)  # the page itself says where the article begins and ends
     if stated:
-        kept = {at}
+        # an article may hold others, and a page may tell its text in several
+        whole = next((i for i in reversed(around) if page.tag[i] == "article"), around[0])
+        kept = {whole} | {
+            i for i in range(1, len(points)) if page.parent[i] == page.parent[whole] and page.tag[i] == page.tag[whole] == "article"
+            and points[i] >= SIBLING_SHARE * points[whole]}
     else:
         kept = {best} | {
             i for i in range(1, len(points)) if page.parent[i] == page.parent[best] and length[i]
