@@ -22,12 +22,15 @@ PARTS = 3
 CELLS = 24  # of a fingerprint and of the first try
 GROWTH = 4
 SWEEPS = 3  # how often each part is searched for single digests before a larger table is tried
-PARAGRAPH = 400  # longer lines are cut into pieces of so many characters
+# Paragraphs are cut at the ends of lines and sentences, so that an edit changes only the pieces it touches.
+# A longer stretch without such an end is cut after so many characters.
+PARAGRAPH = 400
+PIECE = rf"[^\n.!?]{{0,{PARAGRAPH}}}+[.!?]+|[^\n.!?]{{1,{PARAGRAPH}}}"
 
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of a text's distinct paragraphs; null and empty texts have none."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PARAGRAPH}}}"), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
@@ -124,25 +127,27 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     Adds fingerprint, edited_fingerprint, near_edited and near_next and drops
     the texts. Likeness is the share of distinct paragraphs that two texts have
     in common, from 0 to 1; two texts without paragraphs are alike. Null texts
-    count as empty. Rows that repeat a doc_id are documents of their own.
+    count as empty. Rows that repeat a doc_id are documents of their own. Other
+    columns stay; those already named as the new ones are replaced.
     """
     texts = {"text": "own", "edited_text": "edited", "next_text": "next"}
-    others = [c for c in versions.columns if c not in texts]
-    keyed = with_row_key(versions, "doc_id", "text")
-    digests = staged(keyed.select("row_key", *others, *[paragraph_digests(F.col(c)).alias(f"{name}_digests") for c, name in texts.items()]), "digests")
+    found = ("fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    others = F.struct(*[c for c in versions.columns if c not in (*texts, *found)]).alias("others")
+    keyed = with_row_key(versions.select("doc_id", others, *texts), "doc_id", "text")
+    digests = staged(keyed.select("row_key", "others", *[paragraph_digests(F.col(c)).alias(f"{name}_digests") for c, name in texts.items()]), "digests")
     pairs = {name: ("own_digests", f"{name}_digests") for name in ("edited", "next")}
     differing = differing_digests(digests, "row_key", pairs).groupBy("row_key").agg(*[
         F.sum(F.when(F.col("pair") == name, F.size("removed") + F.size("added"))).alias(f"{name}_differ") for name in pairs])
 
     tables = table_texts(digests, "row_key", ["own_digests", "edited_digests"])
-    sizes = digests.select("row_key", *others, *[F.size(f"{name}_digests").alias(f"{name}_size") for name in texts.values()])
+    sizes = digests.select("row_key", "others", *[F.size(f"{name}_digests").alias(f"{name}_size") for name in texts.values()])
 
     def likeness(name: str) -> Column:
         both, differ = F.col("own_size") + F.col(f"{name}_size"), F.coalesce(F.col(f"{name}_differ"), F.lit(0))
         return F.when(both == 0, F.lit(1.0)).otherwise((both - differ) / (both + differ))
 
     return sizes.join(tables, "row_key", "left").join(differing, "row_key", "left").select(
-        *others,
+        "others.*",
         F.coalesce("own_digests", F.lit("")).alias("fingerprint"), F.coalesce("edited_digests", F.lit("")).alias("edited_fingerprint"),
         likeness("edited").alias("near_edited"), likeness("next").alias("near_next"),
     )

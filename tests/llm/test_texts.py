@@ -138,7 +138,8 @@ def test_mixture_stays_within_a_block_of_its_target(spark):
         seen[source] += 1
         assert all(abs(seen[s] - now * n / 200) < 1 for s, n in slots.items())
     docs = spark.createDataFrame([(i % 50, "t" * 99, s) for i, s in enumerate(["a", "b", None] * 40)], "doc_id long, text string, source string")
-    assert mix_sources(docs, {"a": 2.0, "b": 1.0}, block_bytes=300).count() == 120
+    clashing = docs.selectExpr("*", "1 as block", "2 as turns")
+    assert mix_sources(clashing, {"a": 2.0, "b": 1.0}, block_bytes=300).where("block = 1 and turns = 2").count() == 120
 
 
 def test_languages_are_learned_from_different_texts(spark):
@@ -209,6 +210,27 @@ def test_fingerprints_tell_shared_paragraphs(spark):
     assert got[1]["fingerprint"] == got[4]["fingerprint"] != got[2]["fingerprint"]
 
 
+def test_likeness_is_the_share_of_common_sentences(spark):
+    """Random invented texts of sentences, some without an end, against sets of their sentences."""
+    rng = random.Random(8)
+    sentences = [f"{a} {b}{end}" for a in ("Rain", "Snow", "Wind", "x" * 30) for b in ("falls", "stops", "turns") for end in (".", "?!", "...", "")]
+
+    def text():
+        return "".join(rng.choice(sentences) + rng.choice(["", "\n", "\n\n"]) for _ in range(rng.randint(0, 12)))
+
+    rows = [(i, *(text() for _ in range(3)), "old", 3) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string, fingerprint string, row_key int")
+    got = {r["doc_id"]: r for r in compare_versions(docs).collect()}
+
+    def likeness(a, b):
+        a, b = (set(re.findall(r"[^\n.!?]*[.!?]+|[^\n.!?]+", t)) for t in (a, b))
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    for i, one, edited, after, _, _ in rows:
+        assert (got[i]["near_edited"], got[i]["near_next"]) == pytest.approx((likeness(one, edited), likeness(one, after)))
+        assert got[i]["row_key"] == 3 and got[i]["fingerprint"] != "old"
+
+
 def test_main_text_leaves_out_what_is_not_the_article(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><div class="cookie-notice">We use cookies, really, many of them.</div>
     <div id="sidebar"><p>Other news, other places, and more of it.</p></div><div class=content><h2>Head &amp; line</h2><p>First <a href=x>part</a>,
@@ -234,6 +256,20 @@ def test_wrappers_do_not_take_the_article_with_them():
         assert main_text(f"<html><body>{page}</body></html>") == expected
 
 
+def test_the_whole_article_is_kept():
+    """Invented pages whose headings, sections and further articles could be taken for boxes."""
+    text = "A long paragraph, with commas, and with words enough to count as an article's text."
+    pages = {
+        f"<main><article><p>{text}</p><h2 id='search-engines'>Search engines</h2></article></main>": [text, "Search engines"],
+        f"<article><p>{text}</p><section id='related-work'><p>Earlier, others tried.</p></section>"
+        "<section id='related-posts'><p>Read this, too</p></section><section id='comments'><p>I, reader, disagree</p></section></article>": [text, "Earlier, others tried."],
+        f"<main><article><p>{text}</p></article><article><p>Again: {text}</p></article></main>": [text, f"Again: {text}"],
+        f"<article><p>Before</p><article><p>{text}</p></article><p>After</p></article>": ["Before", text, "After"],
+    }
+    for page, blocks in pages.items():
+        assert main_text(f"<html><body>{page}</body></html>") == "\n".join(blocks)
+
+
 def test_lists_of_links_belong_to_a_stated_article():
     links = "".join(f"<li><a href=x>Source {i}</a></li>" for i in range(3))  # an invented page
     page = f"<ul><li><a href=x>Home</a></li></ul><article><p>A text, with its sources.</p><ul>{links}</ul><ul class=menu>{links}</ul></article>"
