@@ -82,12 +82,14 @@ def _signed(one: str, other: str) -> Column:
     return F.concat(counted(one, 1), counted(other, -1))
 
 
-def differing_digests(digests: DataFrame, key: str, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+def differing_digests(digests: DataFrame, key: str, pairs: dict[str, tuple[str, str]], results: dict[str, Column] | None = None) -> DataFrame:
     """key, pair, removed, added: the digests that only the one or only the other text of a pair has.
 
     pairs names two columns of digest arrays for each pair. Pairs whose texts
-    have the same paragraphs give no row.
+    have the same paragraphs give no row. results may ask for other aggregates
+    of the digests found, each with n 1 or -1, instead of the two lists.
     """
+    results = results or {name: F.collect_list(F.when(F.col("n") == n, F.col("found"))) for name, n in (("removed", 1), ("added", -1))}
     keys, cells, solved = [key, "pair"], CELLS, []
     listed = F.array(*[F.struct(F.lit(name).alias("pair"), F.col(a).alias("one"), F.col(b).alias("other")) for name, (a, b) in pairs.items()])
     # all cells of a document meet in the task it was dealt to here
@@ -99,8 +101,7 @@ def differing_digests(digests: DataFrame, key: str, pairs: dict[str, tuple[str,
                 table = _peel(table, keys, part, cells)
         tried = staged(table.groupBy(*keys).agg(
             F.count_if(F.col("found").isNull()).alias("left"),
-            F.collect_list(F.when(F.col("n") == 1, F.col("found"))).alias("removed"),
-            F.collect_list(F.when(F.col("n") == -1, F.col("found"))).alias("added"),
+            *[result.alias(name) for name, result in results.items()],
         ), "differences")
         solved.append(tried.where("left = 0").drop("left"))
         stuck = tried.where("left > 0").select(*keys)
@@ -136,8 +137,8 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     keyed = with_row_key(versions.select("doc_id", others, *texts), "doc_id", "text")
     digests = staged(keyed.select("row_key", "others", *[paragraph_digests(F.col(c)).alias(f"{name}_digests") for c, name in texts.items()]), "digests")
     pairs = {name: ("own_digests", f"{name}_digests") for name in ("edited", "next")}
-    differing = differing_digests(digests, "row_key", pairs).groupBy("row_key").agg(*[
-        F.sum(F.when(F.col("pair") == name, F.size("removed") + F.size("added"))).alias(f"{name}_differ") for name in pairs])
+    differing = differing_digests(digests, "row_key", pairs, {"differ": F.count("found")}).groupBy("row_key").agg(*[
+        F.sum(F.when(F.col("pair") == name, F.col("differ"))).alias(f"{name}_differ") for name in pairs])
 
     tables = table_texts(digests, "row_key", ["own_digests", "edited_digests"])
     sizes = digests.select("row_key", "others", *[F.size(f"{name}_digests").alias(f"{name}_size") for name in texts.values()])
