@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 BUDGET = 2048
 HISTORY = 512
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|n|>"
-MARK_TOKENS = 5  # the marks, role and newlines of a turn
 
 
 def escaped(text: Column) -> Column:
@@ -31,27 +30,35 @@ def unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
-def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """One row per window: conv_id, window, formatted, n_repeated, loss_spans, n_tokens.
 
     n_repeated turns at the beginning of `formatted` were in earlier windows.
     loss_spans are the starts (from 0) and lengths, in code points, of the
-    texts to train on. Tokens are words and single other characters, and a few
-    for each turn's marks. A window exceeds the budget only if it holds a
-    single turn that is too long by itself, or a system turn that leaves no
-    room. Turns go by `turn`, nulls first, then by role and text; a null role
+    texts to train on.
+
+    tokens names a column with the number of tokens of each text. Where it is
+    null or not given, a text counts as many as it has bytes in UTF-8, since no
+    vocabulary makes more of it; so does what formatting adds to a turn. A
+    window therefore exceeds the budget only if it holds a single turn that is
+    too long by itself, or a system turn that leaves no room.
+
+    Turns go by `turn`, nulls first, then by role and text; a null role
     or text is empty, a null conv_id is a conversation like others, and
     repeated rows are turns of their own. Other columns are ignored.
     """
     talk = Window.partitionBy("conv_id")
-    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.withColumn("n", F.row_number().over(talk.orderBy("turn", "role", "text"))).select(
+    turns = conversations.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("counted"))
+    turns = turns.withColumn("n", F.row_number().over(talk.orderBy("turn", "role", "text", "counted"))).select(
         "conv_id", "n", (F.col("role") == "assistant").alias("target"),
         ((F.col("n") == 1) & (F.col("role") == "system")).alias("lead"),
         F.concat(F.lit(START), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit(LINE)), F.lit("\n")).alias("opening"),
-        escaped(F.col("text")).alias("body"),
-        (F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + MARK_TOKENS).cast("long").alias("tokens"),
+        escaped(F.col("text")).alias("body"), F.octet_length("text").alias("bytes"), "counted",
     )
+    turns = turns.withColumn("rendered", F.concat("opening", "body", F.lit(END + "\n"))).withColumn(
+        "tokens", F.octet_length("rendered") - F.col("bytes") + F.coalesce("counted", "bytes")).drop("bytes", "counted")
     counted = F.when(F.col("lead"), F.lit(0)).otherwise(F.col("tokens"))
     spans = (
         turns.withColumn("stop", F.sum(counted).over(talk.orderBy("n").rowsBetween(Window.unboundedPreceding, 0)))
@@ -70,7 +77,6 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
         .withColumn("spans", F.collect_set("span").over(talk))
         .withColumn("window", F.explode(F.concat(F.array("span"), repeats)))
         .withColumn("repeated", F.col("window") != F.col("span"))
-        .withColumn("rendered", F.concat("opening", "body", F.lit(END + "\n")))
     )
     before = Window.partitionBy("conv_id", "window").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     placed = shown.withColumn("at", F.coalesce(F.sum(F.char_length("rendered")).over(before), F.lit(0)) + F.char_length("opening"))
