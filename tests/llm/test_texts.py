@@ -187,21 +187,32 @@ def test_conversations_read_back_from_windows(spark):
     assert format_windows(talks, 60, 20).where("n_repeated > 0").count() > 0
 
 
-def test_windows_repeat_the_last_turns_that_fit(spark):
-    rng = random.Random(4)  # made-up chat turns of 6 to 45 tokens
+@pytest.mark.parametrize("tokens", [None, "n_tokens"])
+def test_windows_repeat_the_last_turns_that_fit(spark, tokens):
+    rng = random.Random(4)  # made-up chat turns
     talks = {conv: [(("user", "assistant")[i % 2], f"t{i} " + "w " * rng.randrange(40)) for i in range(60)] for conv in (1, 2)}
-    rows = [(conv, i, role, text) for conv, turns in talks.items() for i, (role, text) in enumerate(turns)]
-    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 200, 100)
+    rows = [(conv, i, role, text, len(text.split())) for conv, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n_tokens int"), 600, 300, tokens)
     for conv, turns in talks.items():
-        tokens, shown, most = [len(text.split()) + 5 for _, text in turns], 0, 0
+        sizes = [len(f"<|im_start|>{role}\n<|im_end|>\n") + len(text.split() if tokens else text) for role, text in turns]
+        shown, most = 0, 0
         for w in windows.where(f"conv_id = {conv}").orderBy("window").collect():
             own = [int(i) for i in re.findall(r"\nt(\d+) ", w["formatted"])]
-            fits = [i for i in range(shown) if sum(tokens[i:shown]) <= 100]
-            assert own[:w["n_repeated"]] == fits and own[len(fits)] == shown and w["n_tokens"] == sum(tokens[i] for i in own) <= 200
+            fits = [i for i in range(shown) if sum(sizes[i:shown]) <= 300]
+            assert own[:w["n_repeated"]] == fits and own[len(fits)] == shown and w["n_tokens"] == sum(sizes[i] for i in own) <= 600
             shown, most = own[-1] + 1, max(most, len(fits))
         assert shown == 60 and most > 2
 
 
+def test_windows_stay_within_the_budget_of_a_vocabulary(spark):
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    rng = random.Random(6)  # made-up chat turns of rare words, digits, signs and other scripts
+    word = lambda: "".join(rng.choice("abcxyz019#!\u00e9\u4e16<|") for _ in range(rng.randint(1, 12)))
+    rows = [(1, i, ("user", "assistant")[i % 2], " ".join(word() for _ in range(rng.randint(0, 20)))) for i in range(80)]
+    for w in format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 600, 200).collect():
+        assert len(tokenizer.encode(w["formatted"], add_special_tokens=False).ids) <= w["n_tokens"] <= 600
+
+
 def test_fingerprints_tell_shared_paragraphs(spark):
     lines = [f"line {i}" for i in range(400)]  # far more than a first table can tell apart
     rows = [(1, "\n".join(lines), "\n".join(lines[:200]), "other"), (2, "a\nb\nb", "b\na", None), (3, None, "", "x"), (4, "\n".join(lines), "a", "\n".join(lines[100:]))]
@@ -286,3 +297,15 @@ def test_near_vectors_match_brute_force(spark):
     got = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert [got[i]["n_links"] for i in range(len(vectors))] == (close.sum(1) - 1).tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(900, 906))
+
+
+def test_trees_bring_close_vectors_together(spark, monkeypatch):
+    monkeypatch.setattr("salesmith.llm.near_vectors.LEAF", 60)  # so that few vectors already need deep trees
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((2000, 32))
+    vectors = np.concatenate([base, base[:1000] + 0.2 * rng.standard_normal((1000, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = np.array([r["n_links"] for r in near_vectors(docs).orderBy("vec_id").collect()])
+    assert links.sum() > 1500 and (found <= links).all() and found.sum() >= 0.9 * links.sum()
