@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from salesmith.llm.tables import staged, with_row_key
 
 PARTS = 3
-CELLS = 24  # of a fingerprint and of the first try
+CELLS = 24  # of a fingerprint
+FIRST_TRY = 96  # cells that two texts are first compared with; versions of a text often differ in more than CELLS can tell
 GROWTH = 4
 SWEEPS = 3  # how often each part is searched for single digests before a larger table is tried
 # Paragraphs are cut at the ends of lines and sentences, so that an edit changes only the pieces it touches.
@@ -90,7 +91,7 @@ def differing_digests(digests: DataFrame, key: str, pairs: dict[str, tuple[str,
     of the digests found, each with n 1 or -1, instead of the two lists.
     """
     results = results or {name: F.collect_list(F.when(F.col("n") == n, F.col("found"))) for name, n in (("removed", 1), ("added", -1))}
-    keys, cells, solved = [key, "pair"], CELLS, []
+    keys, cells, solved = [key, "pair"], FIRST_TRY, []
     listed = F.array(*[F.struct(F.lit(name).alias("pair"), F.col(a).alias("one"), F.col(b).alias("other")) for name, (a, b) in pairs.items()])
     # all cells of a document meet in the task it was dealt to here
     open_pairs = digests.repartition(key).select(key, F.explode(listed).alias("p")).select(key, "p.*").where("one != other")
