@@ -3,8 +3,9 @@
 Each tree halves the vectors again and again at the median of a random
 projection; vectors near a median go to both sides, so that close ones seldom
 part. Vectors of a leaf are compared, and close ones joined to groups. Inside a
-group, where every link lies, all links are then counted. The medians come from
-a bounded sample, but every vector is sent down every tree.
+group, where every link lies, all links are then counted. The medians of the
+upper levels come from a bounded sample. Where leaves need more levels than it
+can tell, Spark takes the further medians from all vectors of each leaf.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ COSINE = 0.9
 TREES = 5
 LEAF = 900  # vectors of a leaf, at most about
 SPILL = 0.1  # share of a node's vectors on either side of its median that go to both children
-SAMPLE = 20_000  # vectors that the medians are taken from
+SAMPLE = 20_000  # vectors that the medians of the upper levels are taken from
 
 
 class Tree:
-    """One direction for each level, and for each node the bounds of its two overlapping halves."""
+    """One direction for each level, and for each node of the upper `depth` levels the bounds of its two overlapping halves."""
 
-    def __init__(self, sample: np.ndarray, depth: int, seed: int):
-        self.directions = np.random.Generator(np.random.PCG64(seed)).standard_normal((sample.shape[1], depth))
+    def __init__(self, sample: np.ndarray, depth: int, further: int, seed: int):
+        self.directions = np.random.Generator(np.random.PCG64(seed)).standard_normal((sample.shape[1], depth + further))
         self.bounds: list[np.ndarray] = []
         place = sample @ self.directions
         members = [np.arange(len(sample))]
@@ -45,15 +46,15 @@ class Tree:
             self.bounds.append(bounds)
             members = halves
 
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) for every leaf that a row of vectors reaches."""
+    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, node and places on the further levels' directions, for every upper node that a row of vectors reaches."""
         place = vectors @ self.directions
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for level, bounds in enumerate(self.bounds):
             own = place[row, level]
             left, right = own <= bounds[node, 1], own >= bounds[node, 0]
             row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-        return row, node
+        return row, node, place[row, len(self.bounds):]
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -70,12 +71,23 @@ def _route(trees: list[Tree]):
                 continue
             vectors, entry = unit_vectors(batch.column(1)), batch.column(0).to_numpy()
             for number, tree in enumerate(trees):
-                row, leaf = tree.leaves(vectors)
-                yield pa.RecordBatch.from_arrays([pa.array(leaf * len(trees) + number), pa.array(entry[row])], names=["leaf", "entry"])
+                row, leaf, places = tree.leaves(vectors)
+                begins = np.arange(len(row) + 1, dtype=np.int32) * places.shape[1]
+                places = pa.ListArray.from_arrays(pa.array(begins), pa.array(places.astype(np.float32).ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(leaf * len(trees) + number), pa.array(entry[row]), places], names=["leaf", "entry", "places"])
 
     return run
 
 
+def _halved(leaves: DataFrame) -> DataFrame:
+    """Every leaf cut into two overlapping halves along the first of its rows' places, which is used up."""
+    place = F.element_at("places", 1)
+    bounds = leaves.groupBy("leaf").agg(F.percentile_approx(place, [0.5 - SPILL, 0.5 + SPILL], 1000).alias("bounds"))
+    halves = F.array(F.when(place <= F.col("bounds")[1], 2 * F.col("leaf")), F.when(place >= F.col("bounds")[0], 2 * F.col("leaf") + 1))
+    return leaves.join(bounds, "leaf").select(
+        F.explode(F.array_compact(halves)).alias("leaf"), "entry", F.slice("places", F.lit(2), F.size("places")).alias("places"))
+
+
 def _close_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Each group's rows and which of them are close; two blocks are compared only with each other."""
     for table, begins in whole_groups(batches, 3):
@@ -112,11 +124,15 @@ def _links_and_groups(same: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(entry, links) and (near, entry) of entries whose vectors have one size."""
     n = same.count()
     sample = same.orderBy(F.xxhash64("entry")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
-    # leaves hold LEAF vectors, but at least a few of the sample, so that medians mean something
+    # leaves hold LEAF vectors; the sample serves while a node has a few of its vectors, so that medians mean something
     shrink = -np.log(0.5 + SPILL)
-    depth = int(min(np.ceil(np.log(max(n / LEAF, 1)) / shrink), np.log(max(len(sample) / 16, 1)) / shrink))
-    trees = [Tree(unit_vectors(sample), depth, seed) for seed in range(TREES if depth else 1)]
-    routed = staged(same.select("entry", "vector").mapInArrow(_route(trees), "leaf long, entry long"), "leaves")
+    levels = int(np.ceil(np.log(max(n / LEAF, 1)) / shrink))
+    depth = min(levels, int(np.log(max(len(sample) / 16, 1)) / shrink))
+    trees = [Tree(unit_vectors(sample), depth, levels - depth, seed) for seed in range(TREES if levels else 1)]
+    routed = staged(same.select("entry", "vector").mapInArrow(_route(trees), "leaf long, entry long, places array<float>"), "leaves")
+    for _ in range(levels - depth):
+        routed = staged(_halved(routed), "leaves")
+    routed = routed.select("leaf", "entry")
     near = connected_groups(_compare(routed, "leaf", same, _joined, "a long, b long"))
     near = near.select(F.col("group").alias("near"), F.col("node").alias("entry"))
     return _compare(near, "near", same, _counted, "entry long, links long"), near

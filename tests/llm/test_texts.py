@@ -299,8 +299,10 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(900, 906))
 
 
-def test_trees_bring_close_vectors_together(spark, monkeypatch):
+@pytest.mark.parametrize("sample", [20_000, 200])  # the smaller one leaves the lower levels to Spark
+def test_trees_bring_close_vectors_together(spark, monkeypatch, sample):
     monkeypatch.setattr("salesmith.llm.near_vectors.LEAF", 60)  # so that few vectors already need deep trees
+    monkeypatch.setattr("salesmith.llm.near_vectors.SAMPLE", sample)
     rng = np.random.default_rng(7)
     base = rng.standard_normal((2000, 32))
     vectors = np.concatenate([base, base[:1000] + 0.2 * rng.standard_normal((1000, 32))])
