@@ -23,6 +23,23 @@ def approx_daily_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def daily_customer_sketches(clean: DataFrame, lg_k: int = 15) -> DataFrame:
+    """A HyperLogLog sketch of each day's customers, to be stored: at most 2**lg_k bytes a day, however many there are."""
+    known = clean.where(F.col("customer_id").isNotNull())
+    return known.groupBy("date").agg(F.hll_sketch_agg(F.col("customer_id").cast("string"), lg_k).alias("customers"))
+
+
+def customers_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct customers of every calendar week and month, merged from daily sketches.
+
+    Distinct counts of days can't be added up, but sketches can be merged, so a
+    longer period needs no second look at the sales. Weeks begin on Monday.
+    """
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc(F.to_date("date"), p).alias("starts")) for p in ("week", "month")])
+    return sketches.select("customers", F.inline(periods)).groupBy("period", "starts").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_est"))
+
+
 def approx_quantiles(values: DataFrame, column: str, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna style quantile sketch: rank error at most N / accuracy."""
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
