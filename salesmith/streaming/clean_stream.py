@@ -13,11 +13,16 @@ timestamp tells the two apart: Spark reuses it when a batch is replayed, and
 a replayed batch overwrites its own epoch folder, so every row lands in the
 sink exactly once. Readers take the latest record per key, which stays
 correct even if an earlier line of a key were to arrive late.
+
+Every COMPACT_EVERY epochs, the latest records of all keys so far are written
+together. Readers start from the newest such copy and add the epochs after it,
+so they never open more than that many epoch folders, however long the stream runs.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +32,9 @@ from salesmith.functions.columns import nulls_last_key
 from salesmith.operators.dedup import first_per_key
 from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_in_thb, project_source
 from salesmith.plans.clean import DEDUP_ORDER_COLUMNS, is_valid_line
-from salesmith.sinks.files import path_exists
+from salesmith.sinks.files import is_committed, path_exists, subfolders
+
+COMPACT_EVERY = 100
 
 ROW_COLUMNS = (
     "line_seq",
@@ -57,6 +64,8 @@ quantity bigint, customer_id double, product_name string, customer_country strin
 total_amount double, join_date string, fetch_id bigint, position int, gbp_thb double, rate double, thb_amount double,
 loaded_at timestamp_ntz, seen_at timestamp, ok boolean, sale_month int, epoch int"""
 
+KEYS_SCHEMA = "transaction_id string, product_id string, rows bigint, ok boolean, line_seq bigint, epoch int"
+
 
 def keyed_line_updates(
     lines: DataFrame,
@@ -101,6 +110,33 @@ def write_epoch(updates: DataFrame, epoch_id: int, sink_dir: str) -> None:
     records.unpersist()
 
 
+def _logged(spark: SparkSession, sink_dir: str, log: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Records of a log: its newest compacted copy and the epochs after that one; None without any.
+
+    With ``before``, only copies made before that epoch are used.
+    """
+    copies = [int(n.partition("=")[2]) for n in subfolders(spark, f"{sink_dir}/{log}_compacted")]
+    copies = [n for n in copies if (before is None or n < before) and is_committed(spark, f"{sink_dir}/{log}_compacted/through={n}")]
+    through = max(copies, default=-1)
+    epochs = [f"{sink_dir}/{log}/{n}" for n in subfolders(spark, f"{sink_dir}/{log}") if int(n.partition("=")[2]) > through]
+    parts = [spark.read.schema(schema).option("basePath", f"{sink_dir}/{log}").parquet(*epochs)] if epochs else []
+    if copies:
+        parts.append(spark.read.schema(schema).parquet(f"{sink_dir}/{log}_compacted/through={through}"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n")
+
+
+def compact(spark: SparkSession, sink_dir: str, epoch_id: int) -> None:
+    """Write the latest records of all keys up to this epoch; a replayed epoch writes its copy again."""
+    keys = _logged(spark, sink_dir, "keys", KEYS_SCHEMA, epoch_id)
+    _latest(keys).write.mode("overwrite").parquet(f"{sink_dir}/keys_compacted/through={epoch_id}")
+    firsts = _latest(_logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id)).repartition("sale_month")
+    firsts.write.mode("overwrite").partitionBy("sale_month").parquet(f"{sink_dir}/firsts_compacted/through={epoch_id}")
+
+
 def run_stream(
     updates: DataFrame,
     sink_dir: str,
@@ -112,6 +148,8 @@ def run_stream(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, epoch_id, sink_dir)
+        if (epoch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, sink_dir, epoch_id)
         if on_epoch is not None:
             on_epoch(batch.sparkSession, epoch_id)
 
@@ -124,11 +162,8 @@ def run_stream(
 
 
 def latest_firsts(spark: SparkSession, sink_dir: str) -> DataFrame | None:
-    path = f"{sink_dir}/firsts"
-    if not path_exists(spark, path):
-        return None
-    records = spark.read.schema(FIRSTS_SCHEMA).parquet(path)
-    return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n", "sale_month")
+    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA)
+    return None if records is None else _latest(records).drop("sale_month")
 
 
 def clean_table(spark: SparkSession, sink_dir: str, schema_like: DataFrame) -> DataFrame:
@@ -144,11 +179,10 @@ def clean_table(spark: SparkSession, sink_dir: str, schema_like: DataFrame) -> D
 def quality_table(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Quality counts from the latest key records: initial = duplicates + bad + final."""
     zero = F.lit(0).cast("bigint")
-    path = f"{sink_dir}/keys"
-    if not path_exists(spark, path):
+    records = _logged(spark, sink_dir, "keys", KEYS_SCHEMA)
+    if records is None:
         return spark.range(1).select(*[zero.alias(c) for c in ("initial_rows", "duplicates_dropped", "bad_rows_removed", "final_rows")])
-    keys = first_per_key(spark.read.parquet(path), ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n")
-    return keys.agg(
+    return _latest(records).agg(
         F.coalesce(F.sum("rows"), zero).cast("bigint").alias("initial_rows"),
         F.coalesce(F.sum(F.col("rows") - 1), zero).cast("bigint").alias("duplicates_dropped"),
         F.count_if(~F.col("ok")).cast("bigint").alias("bad_rows_removed"),
@@ -195,11 +229,10 @@ def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_
     if start is not None and start >= closed_through:
         return
     day = F.to_date("join_date")
-    records = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{sink_dir}/firsts").where(
+    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA).where(
         (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
     )
     if start is not None:
         records = records.where((F.col("sale_month") >= start.year * 100 + start.month) & (day > F.lit(start)))
-    firsts = first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n", "sale_month")
-    figures = daily_revenue_with_lateness(firsts, allowed_days).withColumn("closed_through", F.lit(closed_through))
+    figures = daily_revenue_with_lateness(_latest(records), allowed_days).withColumn("closed_through", F.lit(closed_through))
     figures.write.mode("overwrite").parquet(f"{days_dir}/epoch={epoch_id}")

@@ -10,6 +10,7 @@ from salesmith.operators import models
 from salesmith.plans import etl, incremental, upsert
 from salesmith.plans.clean import clean_sales_frame, cleaning
 from salesmith.sinks import lake
+from salesmith.sinks.files import subfolders
 from salesmith.sinks.publish import publish_snapshot
 from salesmith.sources import tables
 from salesmith.streaming import jobs as streams
@@ -168,10 +169,11 @@ def land_files(files, landing, start_index=0):
         os.utime(target, (now - 100_000 + i, now - 100_000 + i))
 
 
-def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, tmp_path):
+def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, tmp_path, monkeypatch):
     import glob
     import os
 
+    monkeypatch.setattr("salesmith.streaming.clean_stream.COMPACT_EVERY", 3)  # so that few batches already compact their logs
     staging = str(tmp_path / "months")
     land_by_month(spark, small_tables, "txn_lines", "LoadedAt", staging)
     landing = str(tmp_path / "landing")
@@ -183,6 +185,8 @@ def test_stream_clean_sales_over_many_batches_and_restart(spark, small_tables, t
     land_files(files[half:], landing, start_index=half)
     result = streams.stream_clean_sales(spark, small_tables, landing_dir=landing, max_files_per_trigger=3)
     assert same_rows(result, clean_sales_frame(spark, small_tables))
+    sink, _ = streams._dirs(spark, "clean_sales", small_tables, landing)
+    assert len(subfolders(spark, f"{sink}/firsts_compacted")) >= 2
     counts = streams.stream_quality_counts(spark, small_tables, landing_dir=landing, max_files_per_trigger=1).first()
     assert counts == cleaning(spark, small_tables).quality.first()
 
@@ -367,12 +371,13 @@ def test_format_output_date_only_touches_dates(spark):
     assert format_output_date(text).first()["date"] == "2024-03-01"
 
 
-def test_stream_daily_revenue_publishes_each_closed_day_once(spark, small_tables, tmp_path):
+def test_stream_daily_revenue_publishes_each_closed_day_once(spark, small_tables, tmp_path, monkeypatch):
     import glob
     import os
 
     from salesmith.streaming.jobs import _dirs
 
+    monkeypatch.setattr("salesmith.streaming.clean_stream.COMPACT_EVERY", 2)
     staging = str(tmp_path / "lines_by_month")
     land_by_month(spark, small_tables, "txn_lines", "LoadedAt", staging)
     landing = str(tmp_path / "lines_landing")
