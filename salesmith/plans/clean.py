@@ -141,10 +141,13 @@ def clean_extract(
     return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
 
 
-def first_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame, rates: DataFrame, collation: str = EXACT) -> DataFrame:
+def first_lines(
+    lines: DataFrame, products: DataFrame, shoppers: DataFrame, rates: DataFrame, collation: str = EXACT, totals: Sequence[Column] = ()
+) -> DataFrame:
     """The first source line per key, and ``rows``: the rows that all its lines make once joined.
 
     A line makes one row per combination of its product, customer and rate matches.
+    ``totals`` are further aggregates over all lines of a key.
     """
     sized = (
         lines.withColumn("rate_day", day_key("Date"))
@@ -155,7 +158,26 @@ def first_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame, rate
     )
     one = F.lit(1).cast("bigint")
     joined_rows = F.coalesce("_products", one) * F.coalesce("_shoppers", one) * F.coalesce("_rates", one)
-    return first_by_id(sized, DEDUP_KEYS, "LineSeq", F.sum(joined_rows).alias("rows"))
+    return first_by_id(sized, DEDUP_KEYS, "LineSeq", F.sum(joined_rows).alias("rows"), *totals)
+
+
+def priced_firsts(
+    firsts: DataFrame,
+    products: DataFrame,
+    shoppers: DataFrame,
+    day_rates: DataFrame,
+    fallback_rate: float = FALLBACK_RATE,
+    collation: str = EXACT,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """First lines with their names, rate, THB amount and ``ok``; ``extra`` columns are kept.
+
+    ``products``, ``shoppers`` and ``day_rates`` hold one row per key, so a line stays one row.
+    """
+    columns = [*[F.col(c) for c in extra], day_key("Date").alias("rate_day")]
+    extract = project_source(join_dimensions(firsts, products, shoppers, collation), columns)
+    priced = price_in_thb(extract.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
+    return priced.withColumn("ok", is_valid_line())
 
 
 def cleaning_from_frames(
@@ -173,9 +195,7 @@ def cleaning_from_frames(
     rates = rate_feed.ingest_rates(payloads)
     products, shoppers, day_rates = first_products(products, collation), first_shoppers(shoppers), first_rates(rates)
     firsts = first_lines(lines, products, shoppers, day_rates, collation)
-    extract = project_source(join_dimensions(firsts, products, shoppers, collation), [F.col("rows"), day_key("Date").alias("rate_day")])
-    priced = price_in_thb(extract.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
-    return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
+    return Cleaning(rates, priced_firsts(firsts, products, shoppers, day_rates, fallback_rate, collation, ["rows"]))
 
 
 def cleaning(spark: SparkSession, tables_dir: str, fallback_rate: float = FALLBACK_RATE, collation: str = EXACT) -> Cleaning:

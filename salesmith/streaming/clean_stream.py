@@ -1,18 +1,17 @@
 """Streaming cleaning: sales lines arrive by load time, the clean table stays current.
 
-Lines are joined to the static dimensions and rate records as they arrive
-(stream-static left joins), then one stateful aggregation per dedup key
-keeps the key's row count and its first joined row. The state store holds
-every key ever seen and is checkpointed, so a restart resumes from the last
-committed micro-batch.
-
-Each micro-batch's updated keys go to a per-epoch folder of key records
-(row counts, for quality counts) and, for keys whose first row arrived in
-that batch, to a per-epoch folder of first rows (the clean table). The batch
-timestamp tells the two apart: Spark reuses it when a batch is replayed, and
-a replayed batch overwrites its own epoch folder, so every row lands in the
-sink exactly once. Readers take the latest record per key, which stays
-correct even if an earlier line of a key were to arrive late.
+One stateful aggregation per dedup key keeps the number of rows that the key's
+lines make once joined, and the key's first source line. The state holds every
+key ever seen, on disk rather than in memory, and is checkpointed, so a restart
+resumes from the last committed micro-batch. Names and rates are joined only to
+first lines, after the aggregation, so the state and its shuffle hold numbers.
+
+A job keeps the log that it reads. ``keys`` has the row counts of each
+micro-batch's updated keys; ``firsts`` has the rows of keys whose first line
+arrived in that batch. The batch timestamp tells those apart. Each epoch has its
+own folder, which a replayed batch overwrites, so every row lands in the sink
+exactly once. Readers take the latest record per key, which stays correct even
+if an earlier line of a key were to arrive late.
 
 Every COMPACT_EVERY epochs, the latest records of all keys so far are written
 together. Readers start from the newest such copy and add the epochs after it,
@@ -22,92 +21,79 @@ so they never open more than that many epoch folders, however long the stream ru
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.config import CLEAN_COLUMNS, FALLBACK_RATE
-from salesmith.functions.columns import nulls_last_key
+from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
 from salesmith.operators.dedup import first_per_key
-from salesmith.operators.enrich import join_daily_rate, join_dimensions, price_in_thb, project_source
-from salesmith.plans.clean import DEDUP_ORDER_COLUMNS, is_valid_line
+from salesmith.plans.clean import first_lines, is_valid_line, priced_firsts
 from salesmith.sinks.files import is_committed, path_exists, subfolders
 
 COMPACT_EVERY = 100
 
-ROW_COLUMNS = (
-    "line_seq",
-    "transaction_id",
-    "date",
-    "product_id",
-    "price",
-    "quantity",
-    "customer_id",
-    "product_name",
-    "customer_country",
-    "customer_name",
-    "total_amount",
-    "join_date",
-    "fetch_id",
-    "position",
-    "gbp_thb",
-    "rate",
-    "thb_amount",
-    "loaded_at",
-    "seen_at",
-)
+# Keeps the state of a stream on the executors' disks, with a bounded cache in memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Stored first rows; declared so that a log without any rows can be read.
 FIRSTS_SCHEMA = """line_seq bigint, transaction_id string, date timestamp_ntz, product_id string, price double,
 quantity bigint, customer_id double, product_name string, customer_country string, customer_name string,
-total_amount double, join_date string, fetch_id bigint, position int, gbp_thb double, rate double, thb_amount double,
-loaded_at timestamp_ntz, seen_at timestamp, ok boolean, sale_month int, epoch int"""
+total_amount double, join_date string, loaded_at timestamp_ntz, thb_amount double, ok boolean, sale_month int, epoch int"""
 
 KEYS_SCHEMA = "transaction_id string, product_id string, rows bigint, ok boolean, line_seq bigint, epoch int"
 
 
-def keyed_line_updates(
-    lines: DataFrame,
-    products: DataFrame,
-    shoppers: DataFrame,
-    rates: DataFrame,
-    fallback_rate: float = FALLBACK_RATE,
-) -> DataFrame:
-    """Per dedup key: joined rows so far, the first joined row, and the batch time."""
-    joined = join_dimensions(lines, products, shoppers)
-    extract = project_source(joined, [F.col("LoadedAt").alias("loaded_at")])
-    priced = price_in_thb(join_daily_rate(extract, rates), fallback_rate).withColumn("seen_at", F.current_timestamp())
-    order = [c.alias(f"_o{i}") for i, c in enumerate(nulls_last_key(*DEDUP_ORDER_COLUMNS))]
-    row = F.struct(*[F.col(c) for c in ROW_COLUMNS]).alias("row")
-    return priced.groupBy(F.col("transaction_id").alias("_k0"), F.col("product_id").alias("_k1")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct(*order, row)).alias("_first"),
-        F.max("seen_at").alias("batch_at"),
+class Dimensions(NamedTuple):
+    """What lines are joined to, one row per product code, customer number and day."""
+
+    products: DataFrame
+    shoppers: DataFrame
+    day_rates: DataFrame
+
+
+def keyed_line_updates(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per dedup key: joined rows so far, the first source line, and ``is_new``: that line came in this batch."""
+    # The smallest (LineSeq, time) as one number: a later copy of the first line does not make it new again.
+    seen = F.expr("CAST(LineSeq AS DECIMAL(19, 0)) * 100000000000000000BD + unix_micros(current_timestamp())")
+    totals = [F.min("seen").alias("first_seen"), F.max("loading").alias("batch_at")]
+    timed = lines.withColumns({"seen": seen, "loading": F.expr("unix_micros(current_timestamp())")})
+    is_new = F.expr("pmod(first_seen, 100000000000000000BD) = batch_at")
+    return first_lines(timed, *dimensions, totals=totals).select(
+        *DEDUP_KEYS, "rows", "LineSeq", "Date", "Price", "Quantity", "CustomerNo", "LoadedAt", is_new.alias("is_new")
     )
 
 
-def _records(updates: DataFrame) -> DataFrame:
-    first = [F.col(f"_first.row.{c}").alias(c) for c in ROW_COLUMNS]
-    out = updates.select("rows", "batch_at", *first)
-    return out.withColumns({"ok": is_valid_line(), "new_first": F.col("seen_at") == F.col("batch_at")})
+def write_keys(updates: DataFrame, epoch_id: int, sink_dir: str) -> None:
+    """The updated keys of one micro-batch: their row counts, and whether their first line is valid."""
+    updates.select(
+        F.col("TransactionNo").alias("transaction_id"),
+        F.col("ProductNo").alias("product_id"),
+        "rows",
+        is_valid_line("Price", "TransactionNo", "Date").alias("ok"),
+        F.col("LineSeq").alias("line_seq"),
+    ).write.mode("overwrite").parquet(f"{sink_dir}/keys/epoch={epoch_id}")
 
 
-def write_epoch(updates: DataFrame, epoch_id: int, sink_dir: str) -> None:
-    """Sink of one micro-batch: key records and newly first rows, per epoch folder."""
-    records = _records(updates).cache()
-    records.select("transaction_id", "product_id", "rows", "ok", "line_seq").write.mode("overwrite").parquet(
-        f"{sink_dir}/keys/epoch={epoch_id}"
-    )
-    firsts = records.where("new_first").drop("new_first", "batch_at", "rows")
+def write_firsts(updates: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimensions, fallback_rate: float = FALLBACK_RATE) -> None:
+    """The newly first lines of one micro-batch, named and priced, and the load time that it reached."""
+    spark, reached = updates.sparkSession, Observation()
+    firsts = updates.observe(reached, F.max("LoadedAt").alias("loaded_through")).where("is_new")
+    firsts = firsts.withColumnRenamed("LoadedAt", "loaded_at")
+    priced = priced_firsts(firsts, *dimensions, fallback_rate, extra=["loaded_at"])
     month = F.year(F.to_date("join_date")) * 100 + F.month(F.to_date("join_date"))
-    firsts.withColumn("sale_month", month).repartition("sale_month").write.mode("overwrite").partitionBy(
+    priced.withColumn("sale_month", month).drop("fetch_id", "position", "gbp_thb", "rate").write.mode("overwrite").partitionBy(
         "sale_month"
     ).parquet(f"{sink_dir}/firsts/epoch={epoch_id}")
-    records.agg(F.max("loaded_at").alias("loaded_through")).write.mode("overwrite").parquet(
-        f"{sink_dir}/progress/epoch={epoch_id}"
-    )
-    records.unpersist()
+    progress = spark.createDataFrame([(reached.get["loaded_through"],)], "loaded_through timestamp_ntz")
+    progress.write.mode("overwrite").parquet(f"{sink_dir}/progress/epoch={epoch_id}")
 
 
 def _logged(spark: SparkSession, sink_dir: str, log: str, schema: str, before: int | None = None) -> DataFrame | None:
@@ -126,28 +112,38 @@ def _logged(spark: SparkSession, sink_dir: str, log: str, schema: str, before: i
 
 
 def _latest(records: DataFrame) -> DataFrame:
+    """The last record of each key. A single epoch or compacted copy has one record for each key already."""
+    if len({posixpath.dirname(f).split("/sale_month=")[0] for f in records.inputFiles()}) < 2:
+        return records
     return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n")
 
 
 def compact(spark: SparkSession, sink_dir: str, epoch_id: int) -> None:
     """Write the latest records of all keys up to this epoch; a replayed epoch writes its copy again."""
     keys = _logged(spark, sink_dir, "keys", KEYS_SCHEMA, epoch_id)
-    _latest(keys).write.mode("overwrite").parquet(f"{sink_dir}/keys_compacted/through={epoch_id}")
-    firsts = _latest(_logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id)).repartition("sale_month")
-    firsts.write.mode("overwrite").partitionBy("sale_month").parquet(f"{sink_dir}/firsts_compacted/through={epoch_id}")
+    if keys is not None:
+        _latest(keys).write.mode("overwrite").parquet(f"{sink_dir}/keys_compacted/through={epoch_id}")
+    firsts = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id)
+    if firsts is not None:
+        months = _latest(firsts).hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
+        months.parquet(f"{sink_dir}/firsts_compacted/through={epoch_id}")
 
 
 def run_stream(
     updates: DataFrame,
+    write_epoch: Callable[[DataFrame, int], None],
     sink_dir: str,
     checkpoint_dir: str,
     on_epoch=None,
     available_now: bool = True,
 ):
-    """Start the keyed stream; with ``available_now`` it drains the input and stops."""
+    """Start the keyed stream; with ``available_now`` it drains the input and stops.
+
+    ``write_epoch`` writes a micro-batch's updated keys to the log that the job keeps.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, epoch_id, sink_dir)
+        write_epoch(batch, epoch_id)
         if (epoch_id + 1) % COMPACT_EVERY == 0:
             compact(batch.sparkSession, sink_dir, epoch_id)
         if on_epoch is not None:
@@ -155,7 +151,15 @@ def run_stream(
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    conf = updates.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_SETTINGS}
+    try:
+        for name, value in STATE_SETTINGS.items():
+            conf.set(name, value)
+        query = writer.start()  # the query goes on with a copy of these settings
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     if available_now:
         query.awaitTermination()
     return query

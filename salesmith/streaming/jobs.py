@@ -14,11 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmith.operators.enrich import first_products, first_rates, first_shoppers
 from salesmith.plans.clean import CLEAN_SALES_SQL, QUALITY_SUMMARY_SQL, cleaning, with_clean_sales
 from salesmith.plans.upsert import UPSERT_TRANSACTIONS_SQL, latest_batches, merge_restatements, priced_batch_rows, restated_orders
 from salesmith.schemas import CLEAN_SALES, RATE_PAYLOADS, TXN_LINES, TXN_RESTATEMENTS
 from salesmith.session import work_path
-from salesmith.sinks.files import is_folder, path_exists
+from salesmith.sinks.files import is_folder, kept, path_exists
 from salesmith.sources import rate_feed, tables
 from salesmith.streaming import clean_stream
 from salesmith.streaming.sources import file_stream
@@ -26,7 +27,7 @@ from salesmith.streaming.sources import file_stream
 
 def _dirs(spark: SparkSession, name: str, tables_dir: str, landing_dir: str | None) -> tuple[str, str]:
     tag = hashlib.sha1(f"{tables_dir}|{landing_dir}".encode()).hexdigest()[:12]
-    root = work_path(spark, "streams", name, tag)
+    root = work_path(spark, "streams_v2", name, tag)  # progress saved below "streams" has another state format
     return f"{root}/sink", f"{root}/checkpoint"
 
 
@@ -39,16 +40,23 @@ def _source(spark, tables_dir, landing_dir, table, schema, max_files_per_trigger
     return file_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
-def _run_keyed_stream(spark, tables_dir, name, landing_dir, max_files_per_trigger, on_epoch=None) -> str:
+def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_trigger, on_epoch=None) -> str:
+    """Drain the stream of lines into the job's log, ``keys`` or ``firsts``; returns the sink folder."""
     sink, checkpoint = _dirs(spark, name, tables_dir, landing_dir)
     lines = _source(spark, tables_dir, landing_dir, "txn_lines", TXN_LINES, max_files_per_trigger)
-    updates = clean_stream.keyed_line_updates(
-        lines,
-        tables.products(spark, tables_dir),
-        tables.shoppers(spark, tables_dir),
-        rate_feed.ingest_rates(tables.rate_payloads(spark, tables_dir)),
+    dimensions = clean_stream.Dimensions(
+        kept(first_products(tables.products(spark, tables_dir))),
+        kept(first_shoppers(tables.shoppers(spark, tables_dir))),
+        kept(first_rates(rate_feed.ingest_rates(tables.rate_payloads(spark, tables_dir)))),
     )
-    clean_stream.run_stream(updates, sink, checkpoint, on_epoch)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        if log == "keys":
+            clean_stream.write_keys(batch, epoch_id, sink)
+        else:
+            clean_stream.write_firsts(batch, epoch_id, sink, dimensions)
+
+    clean_stream.run_stream(clean_stream.keyed_line_updates(lines, dimensions), write, sink, checkpoint, on_epoch)
     return sink
 
 
@@ -56,7 +64,7 @@ def stream_clean_sales(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean sales kept current from a stream of source lines."""
-    sink = _run_keyed_stream(spark, tables_dir, "clean_sales", landing_dir, max_files_per_trigger)
+    sink = _run_keyed_stream(spark, tables_dir, "clean_sales", "firsts", landing_dir, max_files_per_trigger)
     return clean_stream.clean_table(spark, sink, spark.createDataFrame([], CLEAN_SALES))
 
 
@@ -64,7 +72,7 @@ def stream_quality_counts(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running quality counts of the streamed cleaning."""
-    sink = _run_keyed_stream(spark, tables_dir, "quality_counts", landing_dir, max_files_per_trigger)
+    sink = _run_keyed_stream(spark, tables_dir, "quality_counts", "keys", landing_dir, max_files_per_trigger)
     return clean_stream.quality_table(spark, sink)
 
 
@@ -85,7 +93,7 @@ def stream_daily_revenue(
         clean_stream.emit_closed_days(session, epoch_id, sink, allowed_days)
 
     sink, _ = _dirs(spark, f"daily_revenue_{allowed_days}", tables_dir, landing_dir)
-    _run_keyed_stream(spark, tables_dir, f"daily_revenue_{allowed_days}", landing_dir, max_files_per_trigger, close_days)
+    _run_keyed_stream(spark, tables_dir, f"daily_revenue_{allowed_days}", "firsts", landing_dir, max_files_per_trigger, close_days)
     firsts = clean_stream.latest_firsts(spark, sink)
     if firsts is None:
         return spark.createDataFrame([], "date string, revenue_thb double, late_lines bigint")
