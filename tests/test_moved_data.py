@@ -19,6 +19,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize(("job", "name", "log"), [
     (jobs.stream_clean_sales, "clean_sales", "firsts"),
+    (jobs.stream_quality_counts, "quality_counts", "keys"),
     (jobs.stream_daily_revenue, "daily_revenue_7", "firsts"),
 ])
 def test_streams_keep_only_the_log_they_read_and_do_not_move_it_again(spark, small_tables, job, name, log):
