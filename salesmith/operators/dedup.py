@@ -10,10 +10,14 @@ third of the table still leaves each map task as a single row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmith.sinks.files import kept
+
 
 def first_per_key(
     df: DataFrame,
@@ -64,9 +68,14 @@ def losers_of_dedup(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
     Every row except exactly one copy of the first is returned, with
     ``kept_<order_col>`` and ``exact_copy`` (null-safe equal to the first row
     in every column). Copies of the first row are counted per key and
-    re-emitted, so no single task ever holds a whole hot key.
+    re-emitted, so no single task ever holds a whole hot key. Keys are counted
+    first, so that only rows of repeated keys are compared and written.
     """
     cols = df.columns
+    counts = df.groupBy(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counts.where("_n > 1").drop("_n")
+    same_key = reduce(and_, [df[k].eqNullSafe(repeated[f"_r{i}"]) for i, k in enumerate(keys)])
+    df = df.join(repeated, same_key, "left_semi").transform(kept)
     first = (
         df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
         .agg(F.min(F.struct(F.col(order_col).alias("_o"), F.struct(*cols).alias("row"))).alias("_first"))

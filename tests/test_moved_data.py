@@ -38,3 +38,11 @@ def test_a_later_copy_of_a_first_line_is_not_written_again(spark, small_tables,
     sink, _ = jobs._dirs(spark, "clean_sales", small_tables, landing)
     assert spark.read.parquet(f"{sink}/firsts/epoch=0").count() == 1
     assert spark.read.schema("line_seq bigint").parquet(f"{sink}/firsts/epoch=1").count() == 0
+
+
+def test_only_lines_of_repeated_keys_are_compared(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)], "key string, seq int")
+    written = []
+    monkeypatch.setattr(dedup, "kept", lambda df: written.append(df.count()) or df)
+    assert sorted(r["seq"] for r in dedup.losers_of_dedup(rows, ["key"], "seq").collect()) == [2, 5]
+    assert written == [4]
