@@ -64,6 +64,15 @@ def heavy_hitter_products(clean: DataFrame, share: float = 0.01, tracked: int =
     return found.where(F.col("product_id").isNotNull() & frequent).drop("total")
 
 
+def _end_of_sample(counts: DataFrame) -> DataFrame:
+    """Per stratum ``_es``: the slice ``_edge`` where the running count reaches ``_need``, and the rows to ``_take`` of it."""
+    by_slice = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum("_c").over(by_slice) - F.col("_c")
+    edge = counts.withColumn("_before", before).where((F.col("_before") < F.col("_need")) & (F.col("_before") + F.col("_c") >= F.col("_need")))
+    # Written, so that its size is known: a row for each stratum is sent to the rows, not the rows to it.
+    return edge.select(F.col("_s").alias("_es"), F.col("_b").alias("_edge"), (F.col("_need") - F.col("_before")).alias("_take")).transform(kept)
+
+
 def stratified_sample(
     rows: DataFrame,
     stratum: str,
@@ -75,11 +84,12 @@ def stratified_sample(
     """Exactly ``ceil(fraction * n)`` rows of each stratum of ``n`` rows, uniformly at random.
 
     Each row gets a seeded hash of its identity as a uniform key ``u``; the
-    sample is the smallest keys of each stratum. A histogram of ``u`` in
-    ``buckets`` equal slices per stratum (an aggregate with map-side combine)
-    locates the slice where the sample ends: slices below it are taken
-    whole, and only the rows of that one slice are ranked. No task ever
-    ranks more than about ``n / buckets`` rows, however large a stratum is.
+    sample is the smallest keys of each stratum. The slice of ``u`` where the
+    sample ends, out of ``buckets`` equal ones, is found in two steps: rows are
+    counted in coarse slices, then those of the coarse slice that holds the end
+    in fine ones. Slices below it are taken whole, and only the rows of that one
+    slice are ranked. No task ever ranks more than about ``n / buckets`` rows,
+    however large a stratum is.
     """
     key = (F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]).cast("double") + 2.0**63) / 2.0**64
     keyed = (
@@ -88,23 +98,12 @@ def stratified_sample(
         .withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
         .transform(kept)
     )
-    hist = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    by_slice = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("_s")
-    cumulative = hist.select(
-        "_s",
-        "_b",
-        "_c",
-        F.sum("_c").over(by_slice).alias("_cum"),
-        F.ceil(F.lit(float(fraction)) * F.sum("_c").over(whole)).alias("_need"),
-    )
-    # The slice where the running count first reaches the sample size.
-    edge = cumulative.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_c") < F.col("_need")))
-    edge = edge.select(
-        F.col("_s").alias("_es"),
-        F.col("_b").alias("_edge"),
-        (F.col("_need") - (F.col("_cum") - F.col("_c"))).alias("_take"),
-    )
+    coarse = F.floor(F.col("_b") / math.isqrt(buckets))
+    counts = keyed.groupBy("_s", coarse.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    size = F.sum("_c").over(Window.partitionBy("_s"))
+    ends = _end_of_sample(counts.withColumn("_need", F.ceil(F.lit(float(fraction)) * size)))
+    near = keyed.join(ends, keyed["_s"].eqNullSafe(ends["_es"]) & (coarse == ends["_edge"]))
+    edge = _end_of_sample(near.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_take").alias("_need")))
     located = keyed.join(edge, keyed["_s"].eqNullSafe(edge["_es"]), "inner")
     below = located.where(F.col("_b") < F.col("_edge"))
     rank = Window.partitionBy("_s").orderBy("_u", *identity)

@@ -46,3 +46,8 @@ def test_only_lines_of_repeated_keys_are_compared(spark, monkeypatch):
     monkeypatch.setattr(dedup, "kept", lambda df: written.append(df.count()) or df)
     assert sorted(r["seq"] for r in dedup.losers_of_dedup(rows, ["key"], "seq").collect()) == [2, 5]
     assert written == [4]
+
+
+def test_sampling_sends_strata_to_the_rows(spark, small_tables):
+    sample = approx.stratified_sample(clean_sales_frame(spark, small_tables), "customer_country", 0.1)
+    assert "SortMergeJoin" not in plan(sample)
