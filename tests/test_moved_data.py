@@ -51,3 +51,11 @@ def test_only_lines_of_repeated_keys_are_compared(spark, monkeypatch):
 def test_sampling_sends_strata_to_the_rows(spark, small_tables):
     sample = approx.stratified_sample(clean_sales_frame(spark, small_tables), "customer_country", 0.1)
     assert "SortMergeJoin" not in plan(sample)
+
+
+def test_stored_first_lines_are_cleaned_without_comparing_them_again(spark, small_tables):
+    lines, products, shoppers, payloads = (tables.read_table(spark, small_tables, n) for n in ("txn_lines", "products", "shoppers", "rate_payloads"))
+    firsts = kept(incremental.first_lines(lines))
+    cleaned = incremental._cleaned(firsts, products, shoppers, payloads, 42.0)
+    assert "hashpartitioning(TransactionNo" not in plan(cleaned)
+    assert cleaned.count() == clean_sales_frame(spark, small_tables).count()
