@@ -59,3 +59,10 @@ def test_stored_first_lines_are_cleaned_without_comparing_them_again(spark, smal
     cleaned = incremental._cleaned(firsts, products, shoppers, payloads, 42.0)
     assert "hashpartitioning(TransactionNo" not in plan(cleaned)
     assert cleaned.count() == clean_sales_frame(spark, small_tables).count()
+
+
+def test_recommendations_clean_the_sales_once(spark, small_tables, monkeypatch):
+    sources = []
+    monkeypatch.setattr(models, "kept", lambda df: sources.append(df.columns) or kept(df))
+    models.product_recommendations(clean_sales_frame(spark, small_tables))
+    assert sources[0] == ["transaction_id", "product_id", "customer_id", "quantity"]
