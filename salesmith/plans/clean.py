@@ -131,12 +131,13 @@ def clean_extract(
     day_rates = first_rates(rates)
     sized = extract.withColumn("rate_day", day_key("date")).join(
         day_rates.select("rate_day", F.col("matches").alias("_rates")), "rate_day", "left")
-    row = F.struct(*[c for c in sized.columns if c != "_rates"])
-    order = nulls_last_key(*line_order, "product_name", "customer_name", "customer_country")
-    firsts = sized.groupBy(*[F.col(k).alias(f"_{k}") for k in DEDUP_KEY_COLUMNS]).agg(
-        F.sum(F.coalesce("_rates", F.lit(1))).cast("bigint").alias("rows"),
-        F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], row.alias("row"))).alias("first"),
-    ).select("rows", "first.row.*")
+    # Each column is moved once: as part of the key, of the order, or of the rest.
+    ordered = [c for c in (*line_order, "product_name", "customer_name", "customer_country") if c not in DEDUP_KEY_COLUMNS]
+    order = [c.alias(f"_null{i // 2}" if i % 2 == 0 else ordered[i // 2]) for i, c in enumerate(nulls_last_key(*ordered))]
+    rest = [c for c in extract.columns if c not in (*DEDUP_KEY_COLUMNS, *ordered)]
+    firsts = sized.groupBy(*DEDUP_KEY_COLUMNS).agg(
+        F.sum(F.coalesce("_rates", F.lit(1))).cast("bigint").alias("rows"), F.min(F.struct(*order, *rest)).alias("first")
+    ).select("rows", *[c if c in DEDUP_KEY_COLUMNS else f"first.{c}" for c in extract.columns], day_key("first.date").alias("rate_day"))
     priced = price_in_thb(firsts.join(day_rates.drop("matches"), "rate_day", "left").drop("rate_day"), fallback_rate)
     return Cleaning(rates, priced.withColumn("ok", is_valid_line()))
 

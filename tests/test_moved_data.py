@@ -61,6 +61,14 @@ def test_stored_first_lines_are_cleaned_without_comparing_them_again(spark, smal
     assert cleaned.count() == clean_sales_frame(spark, small_tables).count()
 
 
+def test_each_column_of_the_extract_is_moved_once(spark):
+    extract = spark.createDataFrame([], """line_seq bigint, transaction_id string, date timestamp_ntz, product_id string, price double,
+        quantity bigint, customer_id double, product_name string, customer_country string, customer_name string, total_amount double, join_date string""")
+    keyed = clean_extract(extract, spark.createDataFrame([], RATES)).keyed
+    smallest = keyed._jdf.queryExecution().analyzed().toString().split("min(struct(")[1].split("AS first")[0]
+    assert smallest.count("product_name,") == 1 and "row" not in smallest
+
+
 def test_recommendations_clean_the_sales_once(spark, small_tables, monkeypatch):
     sources = []
     monkeypatch.setattr(models, "kept", lambda df: sources.append(df.columns) or kept(df))
