@@ -169,15 +169,17 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows added, removed or changed from one clean table to another, matched on order and product.
 
     A changed row lists its differing columns. Nulls are equal to each other.
+    Clean tables have one row per key. Where both were deduplicated by that key,
+    their rows already lie together and are matched without being moved again.
     """
     values = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEY_COLUMNS]
-    old, new = (df.select(F.struct(*CLEAN_COLUMNS).alias(name)) for name, df in (("old", old), ("new", new)))
-    same_key = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in DEDUP_KEY_COLUMNS]
+    old, new = (df.select(*DEDUP_KEY_COLUMNS, F.lit(name).alias("side"), F.struct(*CLEAN_COLUMNS).alias("row")) for name, df in (("old", old), ("new", new)))
+    sides = [F.max(F.when(F.col("side") == name, F.col("row"))).alias(name) for name in ("old", "new")]
     differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (
-        old.join(new, same_key[0] & same_key[1], "full")
+        old.union(new).groupBy(*DEDUP_KEY_COLUMNS).agg(*sides)
         .select(change.alias("change"), F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
                 F.coalesce("new", "old").alias("row"))
         .where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

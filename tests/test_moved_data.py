@@ -53,6 +53,11 @@ def test_sampling_sends_strata_to_the_rows(spark, small_tables):
     assert "SortMergeJoin" not in plan(sample)
 
 
+def test_unchanged_keys_of_two_snapshots_are_matched_in_place(spark, small_tables):
+    old, new = (snapshot_as_of(spark, small_tables, day) for day in ("2024-01-30", "2024-02-29"))
+    assert "hashpartitioning(transaction_id" not in plan(changes_between(old, new)) and "SortMergeJoin" not in plan(changes_between(old, new))
+
+
 def test_stored_first_lines_are_cleaned_without_comparing_them_again(spark, small_tables):
     lines, products, shoppers, payloads = (tables.read_table(spark, small_tables, n) for n in ("txn_lines", "products", "shoppers", "rate_payloads"))
     firsts = kept(incremental.first_lines(lines))
