@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -297,22 +299,50 @@ def rate_day_conflicts(rates: DataFrame) -> DataFrame:
     )
 
 
+CUBE_KEYS = ("month", "customer_country", "product_id")
+
+
+def _cube_levels() -> Column:
+    """A row for each level of the cube: its name, and the keys that it keeps (others null)."""
+    levels = [kept_keys for n in range(len(CUBE_KEYS) + 1) for kept_keys in combinations(CUBE_KEYS, n)]
+    return F.inline(F.array(*[
+        F.struct(F.lit("+".join(level) or "total").alias("level"), *[(F.col(k) if k in level else F.lit(None).cast("string")).alias(k) for k in CUBE_KEYS])
+        for level in levels
+    ]))
+
+
+def _distinct_by_level(rows: DataFrame, column: str, alias: str) -> DataFrame:
+    """Distinct non-null values of a column at every level.
+
+    All rows of a value meet in one place once. There, each level drops the
+    value's repetitions, and what is left is counted without moving it again.
+    """
+    placed = rows.where(F.col(column).isNotNull()).select(column, *CUBE_KEYS).repartition(column)
+    once = placed.select(column, _cube_levels()).distinct()
+    return once.groupBy("level", *CUBE_KEYS).agg(F.count(F.lit(1)).alias(alias))
+
+
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Revenue, units, orders and customers by month, country and product, with every subtotal.
 
     ``level`` names the columns that a row is broken down by, so that a missing
-    country or product is told from a subtotal over all of them.
+    country or product is told from a subtotal over all of them. Sums are added
+    up from the finest level; distinct counts can't be, so each level has its own.
     """
-    keys = ("month", "customer_country", "product_id")
-    named = [F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]
-    level = F.when(F.grouping_id() == 2 ** len(keys) - 1, "total").otherwise(F.concat_ws("+", *named))
-    return clean.withColumn("month", month_text("date")).cube(*keys).agg(
-        level.alias("level"),
-        F.sum("thb_amount").alias("revenue_thb"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("transaction_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    ).select("level", *keys, "revenue_thb", "units", "orders", "customers")
+    columns = ["customer_country", "product_id", "transaction_id", "customer_id", "thb_amount", "quantity"]
+    rows = clean.select(month_text("date").alias("month"), *columns).transform(kept)
+    finest = rows.groupBy(*CUBE_KEYS).agg(F.sum("thb_amount").alias("revenue_thb"), F.sum("quantity").alias("units"))
+    orders = _distinct_by_level(rows, "transaction_id", "orders")
+    # A customer may have very many lines, but buys the same product in few months and countries.
+    customers = _distinct_by_level(rows.select("customer_id", *CUBE_KEYS).distinct(), "customer_id", "customers")
+    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [finest.select(_cube_levels(), "revenue_thb", "units"), orders, customers])
+    none = F.lit(0).cast("bigint")
+    return figures.groupBy("level", *CUBE_KEYS).agg(
+        F.sum("revenue_thb").alias("revenue_thb"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("orders"), none).alias("orders"),
+        F.coalesce(F.sum("customers"), none).alias("customers"),
+    )
 
 
 def unusual_revenue_days(clean: DataFrame, limit: float = 3.5) -> DataFrame:

@@ -53,6 +53,10 @@ def test_sampling_sends_strata_to_the_rows(spark, small_tables):
     assert "SortMergeJoin" not in plan(sample)
 
 
+def test_cube_counts_orders_without_copying_lines_for_each_level(spark, small_tables):
+    assert "Expand" not in plan(reports.sales_cube(clean_sales_frame(spark, small_tables)))
+
+
 def test_unchanged_keys_of_two_snapshots_are_matched_in_place(spark, small_tables):
     old, new = (snapshot_as_of(spark, small_tables, day) for day in ("2024-01-30", "2024-02-29"))
     assert "hashpartitioning(transaction_id" not in plan(changes_between(old, new)) and "SortMergeJoin" not in plan(changes_between(old, new))
