@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesmith.operators import approx, dedup, models, reports
+from salesmith.operators import approx, baskets, dedup, models, reports
 from salesmith.plans import incremental
 from salesmith.plans.clean import clean_extract, clean_sales_frame
 from salesmith.plans.etl import snapshot_as_of
@@ -83,3 +83,12 @@ def test_recommendations_clean_the_sales_once(spark, small_tables, monkeypatch):
     monkeypatch.setattr(models, "kept", lambda df: sources.append(df.columns) or kept(df))
     models.product_recommendations(clean_sales_frame(spark, small_tables))
     assert sources[0] == ["transaction_id", "product_id", "customer_id", "quantity"]
+
+
+def test_item_sets_are_counted_from_bits_instead_of_copies_of_the_baskets(spark):
+    # Made-up baskets: four products in each of 1000 orders, and a rare one.
+    lines = spark.range(4000).selectExpr("string(id div 4) transaction_id", "string(id % 4) product_id", "1L quantity")
+    clean = lines.union(spark.createDataFrame([("7", "rare", 1)], lines.schema))
+    sets = baskets.frequent_itemsets(clean)
+    assert "hashpartitioning(item" in plan(sets) and "bits" in plan(sets)
+    assert sets.count() == 15 and {r["orders"] for r in sets.collect()} == {1000}
