@@ -1,19 +1,17 @@
 """Streaming cleaning: sales lines arrive by load time, the clean table stays current.
 
-One stateful aggregation per dedup key keeps the number of rows that the key's
-lines make once joined, and the key's first source line. The state holds every
-key ever seen, on disk rather than in memory, and is checkpointed, so a restart
-resumes from the last committed micro-batch. Names and rates are joined only to
-first lines, after the aggregation, so the state and its shuffle hold numbers.
-
-A job keeps the log that it reads. ``keys`` has the row counts of each
-micro-batch's updated keys; ``firsts`` has the rows of keys whose first line
-arrived in that batch. The batch timestamp tells those apart. Each epoch has its
-own folder, which a replayed batch overwrites, so every row lands in the sink
-exactly once. Readers take the latest record per key, which stays correct even
-if an earlier line of a key were to arrive late.
-
-Every COMPACT_EVERY epochs, the latest records of all keys so far are written
+Each micro-batch is reduced to one record per dedup key and appended to a log,
+which is the only state: nothing else about earlier lines is stored, and a
+restart goes on after the last committed micro-batch.
+
+A job keeps the log that it reads. ``keys`` has how many rows a key's lines
+make once joined, and whether its first line is valid; records of several
+batches add up. ``firsts`` has a key's first source line, named and priced; of
+several, the one with the smallest line number counts. Each epoch has its own
+folder, which a replayed batch overwrites, so every line counts exactly once,
+in whatever order lines arrive.
+
+Every COMPACT_EVERY epochs, the merged records of all keys so far are written
 together. Readers start from the newest such copy and add the epochs after it,
 so they never open more than that many epoch folders, however long the stream runs.
 """
@@ -22,27 +20,21 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
-from salesmith.operators.dedup import first_per_key
+from salesmith.operators.dedup import first_by_id, first_per_key
 from salesmith.plans.clean import first_lines, is_valid_line, priced_firsts
 from salesmith.sinks.files import is_committed, path_exists, subfolders
 
 COMPACT_EVERY = 100
 
-# Keeps the state of a stream on the executors' disks, with a bounded cache in memory.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Stored first rows; declared so that a log without any rows can be read.
 FIRSTS_SCHEMA = """line_seq bigint, transaction_id string, date timestamp_ntz, product_id string, price double,
 quantity bigint, customer_id double, product_name string, customer_country string, customer_name string,
@@ -51,6 +43,12 @@ total_amount double, join_date string, loaded_at timestamp_ntz, thb_amount doubl
 KEYS_SCHEMA = "transaction_id string, product_id string, rows bigint, ok boolean, line_seq bigint, epoch int"
 
 
+KEY = ["transaction_id", "product_id"]
+
+# What daily revenue needs of a first line.
+REVENUE_COLUMNS = (*KEY, "line_seq", "join_date", "thb_amount", "loaded_at", "ok")
+
+
 class Dimensions(NamedTuple):
     """What lines are joined to, one row per product code, customer number and day."""
 
@@ -59,87 +57,117 @@ class Dimensions(NamedTuple):
     day_rates: DataFrame
 
 
-def keyed_line_updates(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per dedup key: joined rows so far, the first source line, and ``is_new``: that line came in this batch."""
-    # The smallest (LineSeq, time) as one number: a later copy of the first line does not make it new again.
-    seen = F.expr("CAST(LineSeq AS DECIMAL(19, 0)) * 100000000000000000BD + unix_micros(current_timestamp())")
-    totals = [F.min("seen").alias("first_seen"), F.max("loading").alias("batch_at")]
-    timed = lines.withColumns({"seen": seen, "loading": F.expr("unix_micros(current_timestamp())")})
-    is_new = F.expr("pmod(first_seen, 100000000000000000BD) = batch_at")
-    return first_lines(timed, *dimensions, totals=totals).select(
-        *DEDUP_KEYS, "rows", "LineSeq", "Date", "Price", "Quantity", "CustomerNo", "LoadedAt", is_new.alias("is_new")
-    )
-
-
-def write_keys(updates: DataFrame, epoch_id: int, sink_dir: str) -> None:
-    """The updated keys of one micro-batch: their row counts, and whether their first line is valid."""
-    updates.select(
+def write_keys(lines: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimensions) -> None:
+    """The keys of one micro-batch: the rows that their lines make once joined, and whether the first line is valid."""
+    checked = lines.withColumn("ok", is_valid_line("Price", "TransactionNo", "Date"))
+    first_lines(checked, *dimensions).select(
         F.col("TransactionNo").alias("transaction_id"),
         F.col("ProductNo").alias("product_id"),
         "rows",
-        is_valid_line("Price", "TransactionNo", "Date").alias("ok"),
+        "ok",
         F.col("LineSeq").alias("line_seq"),
     ).write.mode("overwrite").parquet(f"{sink_dir}/keys/epoch={epoch_id}")
 
 
-def write_firsts(updates: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimensions, fallback_rate: float = FALLBACK_RATE) -> None:
-    """The newly first lines of one micro-batch, named and priced, and the load time that it reached."""
-    spark, reached = updates.sparkSession, Observation()
-    firsts = updates.observe(reached, F.max("LoadedAt").alias("loaded_through")).where("is_new")
-    firsts = firsts.withColumnRenamed("LoadedAt", "loaded_at")
-    priced = priced_firsts(firsts, *dimensions, fallback_rate, extra=["loaded_at"])
-    month = F.year(F.to_date("join_date")) * 100 + F.month(F.to_date("join_date"))
-    priced.withColumn("sale_month", month).drop("fetch_id", "position", "gbp_thb", "rate").write.mode("overwrite").partitionBy(
-        "sale_month"
-    ).parquet(f"{sink_dir}/firsts/epoch={epoch_id}")
-    progress = spark.createDataFrame([(reached.get["loaded_through"],)], "loaded_through timestamp_ntz")
-    progress.write.mode("overwrite").parquet(f"{sink_dir}/progress/epoch={epoch_id}")
+def sale_month(date: str) -> Column:
+    """Year and month as one number; 0 without a date."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
 
 
-def _logged(spark: SparkSession, sink_dir: str, log: str, schema: str, before: int | None = None) -> DataFrame | None:
+def write_firsts(
+    lines: DataFrame,
+    epoch_id: int,
+    sink_dir: str,
+    dimensions: Dimensions,
+    columns: Sequence[str] | None = None,
+    fallback_rate: float = FALLBACK_RATE,
+) -> None:
+    """The first lines of one micro-batch, named and priced, and the load time that it reached.
+
+    Lines that follow a stored line of their key and month are left out; with
+    ``columns``, only those are stored.
+    """
+    spark, progress = lines.sparkSession, f"{sink_dir}/progress/epoch={epoch_id}"
+    reached = lines.agg(F.max("LoadedAt").alias("loaded_through"), F.collect_set(sale_month("Date")).alias("months"))
+    reached.write.mode("overwrite").parquet(progress)
+    firsts = first_by_id(lines, DEDUP_KEYS, "LineSeq").withColumnRenamed("LoadedAt", "loaded_at")
+    priced = priced_firsts(firsts, *dimensions, fallback_rate, extra=["loaded_at"]).withColumn("sale_month", sale_month("date"))
+    stored = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id, epoch_id)
+    if stored is not None:
+        months = spark.read.parquet(progress).first()["months"]
+        stored = stored.where(F.col("sale_month").isin(months)).select(*[F.col(c).alias(f"_{c}") for c in (*KEY, "line_seq")])
+        priced = priced.join(stored, _same_key(priced, stored, "_") & (F.col("_line_seq") <= F.col("line_seq")), "left_anti")
+    priced = priced.select(*columns, "sale_month") if columns else priced.drop("fetch_id", "position", "gbp_thb", "rate")
+    # Lines of an order lie together, where their numbers and times take less room.
+    ordered = priced.sortWithinPartitions("sale_month", "transaction_id", "line_seq")
+    ordered.write.mode("overwrite").partitionBy("sale_month").parquet(f"{sink_dir}/firsts/epoch={epoch_id}")
+
+
+def _same_key(a: DataFrame, b: DataFrame, prefix: str) -> Column:
+    """Rows of a and b have the same key, nulls equal; b's columns carry the prefix."""
+    return reduce(and_, [a[c].eqNullSafe(b[f"{prefix}{c}"]) for c in KEY])
+
+
+def _logged(
+    spark: SparkSession, sink_dir: str, log: str, schema: str, copies_before: int | None = None, before: int | None = None
+) -> DataFrame | None:
     """Records of a log: its newest compacted copy and the epochs after that one; None without any.
 
-    With ``before``, only copies made before that epoch are used.
+    With ``copies_before``, only copies made before that epoch are used; with
+    ``before``, only epochs before that one.
     """
     copies = [int(n.partition("=")[2]) for n in subfolders(spark, f"{sink_dir}/{log}_compacted")]
-    copies = [n for n in copies if (before is None or n < before) and is_committed(spark, f"{sink_dir}/{log}_compacted/through={n}")]
+    copies = [
+        n for n in copies if (copies_before is None or n < copies_before) and is_committed(spark, f"{sink_dir}/{log}_compacted/through={n}")
+    ]
     through = max(copies, default=-1)
-    epochs = [f"{sink_dir}/{log}/{n}" for n in subfolders(spark, f"{sink_dir}/{log}") if int(n.partition("=")[2]) > through]
+    epochs = [int(n.partition("=")[2]) for n in subfolders(spark, f"{sink_dir}/{log}")]
+    epochs = [f"{sink_dir}/{log}/epoch={n}" for n in epochs if n > through and (before is None or n < before)]
     parts = [spark.read.schema(schema).option("basePath", f"{sink_dir}/{log}").parquet(*epochs)] if epochs else []
     if copies:
         parts.append(spark.read.schema(schema).parquet(f"{sink_dir}/{log}_compacted/through={through}"))
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def _latest(records: DataFrame) -> DataFrame:
-    """The last record of each key. A single epoch or compacted copy has one record for each key already."""
-    if len({posixpath.dirname(f).split("/sale_month=")[0] for f in records.inputFiles()}) < 2:
+def _is_merged(records: DataFrame) -> bool:
+    """Whether the records are of a single epoch or compacted copy, which has one for each key already."""
+    return len({posixpath.dirname(f).split("/sale_month=")[0] for f in records.inputFiles()}) < 2
+
+
+def _first(records: DataFrame) -> DataFrame:
+    """The first line of each key."""
+    return records if _is_merged(records) else first_per_key(records, KEY, [F.col("line_seq")], count_as="_n").drop("_n")
+
+
+def _summed(records: DataFrame) -> DataFrame:
+    """One record for each key: all its rows, and whether its first line is valid."""
+    if _is_merged(records):
         return records
-    return first_per_key(records, ["transaction_id", "product_id"], [-F.col("epoch")], count_as="_n").drop("_n")
+    return first_by_id(records.select(*KEY, "line_seq", "ok", F.col("rows").alias("_rows")), KEY, "line_seq", F.sum("_rows").alias("rows")).drop("_rows")
 
 
 def compact(spark: SparkSession, sink_dir: str, epoch_id: int) -> None:
-    """Write the latest records of all keys up to this epoch; a replayed epoch writes its copy again."""
+    """Write the merged records of all keys up to this epoch; a replayed epoch writes its copy again."""
     keys = _logged(spark, sink_dir, "keys", KEYS_SCHEMA, epoch_id)
     if keys is not None:
-        _latest(keys).write.mode("overwrite").parquet(f"{sink_dir}/keys_compacted/through={epoch_id}")
+        _summed(keys).write.mode("overwrite").parquet(f"{sink_dir}/keys_compacted/through={epoch_id}")
     firsts = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id)
     if firsts is not None:
-        months = _latest(firsts).hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
+        months = _first(firsts).hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
         months.parquet(f"{sink_dir}/firsts_compacted/through={epoch_id}")
 
 
 def run_stream(
-    updates: DataFrame,
+    lines: DataFrame,
     write_epoch: Callable[[DataFrame, int], None],
     sink_dir: str,
     checkpoint_dir: str,
     on_epoch=None,
     available_now: bool = True,
 ):
-    """Start the keyed stream; with ``available_now`` it drains the input and stops.
+    """Start the stream of lines; with ``available_now`` it drains the input and stops.
 
-    ``write_epoch`` writes a micro-batch's updated keys to the log that the job keeps.
+    ``write_epoch`` writes a micro-batch to the log that the job keeps.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -149,17 +177,9 @@ def run_stream(
         if on_epoch is not None:
             on_epoch(batch.sparkSession, epoch_id)
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    conf = updates.sparkSession.conf
-    before = {name: conf.get(name, None) for name in STATE_SETTINGS}
-    try:
-        for name, value in STATE_SETTINGS.items():
-            conf.set(name, value)
-        query = writer.start()  # the query goes on with a copy of these settings
-    finally:
-        for name, value in before.items():
-            conf.unset(name) if value is None else conf.set(name, value)
+    query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -167,11 +187,11 @@ def run_stream(
 
 def latest_firsts(spark: SparkSession, sink_dir: str) -> DataFrame | None:
     records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA)
-    return None if records is None else _latest(records).drop("sale_month")
+    return None if records is None else _first(records).drop("sale_month")
 
 
 def clean_table(spark: SparkSession, sink_dir: str, schema_like: DataFrame) -> DataFrame:
-    """The streamed clean table: latest first row per key, valid ones, 11 columns."""
+    """The streamed clean table: the first row per key, valid ones, 11 columns."""
     firsts = latest_firsts(spark, sink_dir)
     if firsts is None:
         return spark.createDataFrame([], schema_like.schema)
@@ -181,12 +201,12 @@ def clean_table(spark: SparkSession, sink_dir: str, schema_like: DataFrame) -> D
 
 
 def quality_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Quality counts from the latest key records: initial = duplicates + bad + final."""
+    """Quality counts from the key records: initial = duplicates + bad + final."""
     zero = F.lit(0).cast("bigint")
     records = _logged(spark, sink_dir, "keys", KEYS_SCHEMA)
     if records is None:
         return spark.range(1).select(*[zero.alias(c) for c in ("initial_rows", "duplicates_dropped", "bad_rows_removed", "final_rows")])
-    return _latest(records).agg(
+    return _summed(records).agg(
         F.coalesce(F.sum("rows"), zero).cast("bigint").alias("initial_rows"),
         F.coalesce(F.sum(F.col("rows") - 1), zero).cast("bigint").alias("duplicates_dropped"),
         F.count_if(~F.col("ok")).cast("bigint").alias("bad_rows_removed"),
@@ -196,7 +216,7 @@ def quality_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def on_time(allowed_days: int) -> Column:
     """The kept line loaded before its sale day's start plus ``allowed_days + 1`` days."""
-    deadline = F.to_date("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowed_days + 1))
+    deadline = F.to_date("join_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowed_days + 1))
     return F.col("loaded_at") < deadline
 
 
@@ -214,9 +234,9 @@ def daily_revenue_with_lateness(firsts: DataFrame, allowed_days: int) -> DataFra
 def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_days: int) -> None:
     """After a batch, publish the figures of days whose lateness allowance has passed.
 
-    The allowance is measured against the latest load time seen so far. Only
-    the sale-month partitions holding days this batch closes are read; each
-    day is published once, in the first epoch that closes it.
+    The allowance is measured against the latest load time seen so far. Each
+    day is published once, in the first epoch that closes it. Of other days,
+    only lines whose key also has one on the days closed are compared.
     """
     progress_dir = f"{sink_dir}/progress"
     if not path_exists(spark, progress_dir):
@@ -233,10 +253,12 @@ def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_
     if start is not None and start >= closed_through:
         return
     day = F.to_date("join_date")
-    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA).where(
-        (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
-    )
+    closing = (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
     if start is not None:
-        records = records.where((F.col("sale_month") >= start.year * 100 + start.month) & (day > F.lit(start)))
-    figures = daily_revenue_with_lateness(_latest(records), allowed_days).withColumn("closed_through", F.lit(closed_through))
+        closing &= (F.col("sale_month") >= start.year * 100 + start.month) & (day > F.lit(start))
+    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA).select(*REVENUE_COLUMNS, "sale_month")
+    if not _is_merged(records):
+        closed = records.where(closing).select(*[F.col(c).alias(f"_{c}") for c in KEY])
+        records = _first(records.join(closed, _same_key(records, closed, "_"), "left_semi"))
+    figures = daily_revenue_with_lateness(records.where(closing), allowed_days).withColumn("closed_through", F.lit(closed_through))
     figures.write.mode("overwrite").parquet(f"{days_dir}/epoch={epoch_id}")

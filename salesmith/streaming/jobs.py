@@ -27,7 +27,7 @@ from salesmith.streaming.sources import file_stream
 
 def _dirs(spark: SparkSession, name: str, tables_dir: str, landing_dir: str | None) -> tuple[str, str]:
     tag = hashlib.sha1(f"{tables_dir}|{landing_dir}".encode()).hexdigest()[:12]
-    root = work_path(spark, "streams_v2", name, tag)  # progress saved below "streams" has another state format
+    root = work_path(spark, "streams_v3", name, tag)  # progress saved below "streams" and "streams_v2" has a state
     return f"{root}/sink", f"{root}/checkpoint"
 
 
@@ -40,8 +40,8 @@ def _source(spark, tables_dir, landing_dir, table, schema, max_files_per_trigger
     return file_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
-def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_trigger, on_epoch=None) -> str:
-    """Drain the stream of lines into the job's log, ``keys`` or ``firsts``; returns the sink folder."""
+def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_trigger, on_epoch=None, columns=None) -> str:
+    """Drain the stream of lines into the job's log, ``keys`` or ``firsts`` (of these columns); returns the sink folder."""
     sink, checkpoint = _dirs(spark, name, tables_dir, landing_dir)
     lines = _source(spark, tables_dir, landing_dir, "txn_lines", TXN_LINES, max_files_per_trigger)
     dimensions = clean_stream.Dimensions(
@@ -52,11 +52,11 @@ def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_t
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         if log == "keys":
-            clean_stream.write_keys(batch, epoch_id, sink)
+            clean_stream.write_keys(batch, epoch_id, sink, dimensions)
         else:
-            clean_stream.write_firsts(batch, epoch_id, sink, dimensions)
+            clean_stream.write_firsts(batch, epoch_id, sink, dimensions, columns)
 
-    clean_stream.run_stream(clean_stream.keyed_line_updates(lines, dimensions), write, sink, checkpoint, on_epoch)
+    clean_stream.run_stream(lines, write, sink, checkpoint, on_epoch)
     return sink
 
 
@@ -93,7 +93,9 @@ def stream_daily_revenue(
         clean_stream.emit_closed_days(session, epoch_id, sink, allowed_days)
 
     sink, _ = _dirs(spark, f"daily_revenue_{allowed_days}", tables_dir, landing_dir)
-    _run_keyed_stream(spark, tables_dir, f"daily_revenue_{allowed_days}", "firsts", landing_dir, max_files_per_trigger, close_days)
+    _run_keyed_stream(
+        spark, tables_dir, f"daily_revenue_{allowed_days}", "firsts", landing_dir, max_files_per_trigger, close_days, clean_stream.REVENUE_COLUMNS
+    )
     firsts = clean_stream.latest_firsts(spark, sink)
     if firsts is None:
         return spark.createDataFrame([], "date string, revenue_thb double, late_lines bigint")

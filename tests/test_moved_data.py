@@ -24,7 +24,8 @@ def plan(df) -> str:
 ])
 def test_streams_keep_only_the_log_they_read_and_do_not_move_it_again(spark, small_tables, job, name, log):
     result = job(spark, small_tables)
-    sink, _ = jobs._dirs(spark, name, small_tables, None)
+    sink, checkpoint = jobs._dirs(spark, name, small_tables, None)
+    assert "state" not in subfolders(spark, checkpoint)  # the log is all that is stored of earlier lines
     assert {"keys", "firsts"} & set(subfolders(spark, sink)) == {log}
     assert "hashpartitioning(_k0" not in plan(result) and "hashpartitioning(transaction_id" not in plan(result)
 
