@@ -7,7 +7,8 @@ restart goes on after the last committed micro-batch.
 A job keeps the log that it reads. ``keys`` has how many rows a key's lines
 make once joined, and whether its first line is valid; records of several
 batches add up. ``firsts`` has a key's first source line, named and priced; of
-several, the one with the smallest line number counts. Each epoch has its own
+several, the one with the smallest line number counts. For daily revenue it
+holds only the line's day, its amount and whether it came in time. Each epoch has its own
 folder, which a replayed batch overwrites, so every line counts exactly once,
 in whatever order lines arrive.
 
@@ -29,7 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import CLEAN_COLUMNS, DEDUP_KEYS, FALLBACK_RATE
+from salesmith.functions.columns import day_text, line_amount, sale_day
 from salesmith.operators.dedup import first_by_id, first_per_key
+from salesmith.operators.enrich import day_key, price_in_thb
 from salesmith.plans.clean import first_lines, is_valid_line, priced_firsts
 from salesmith.sinks.files import is_committed, path_exists, subfolders
 
@@ -38,16 +41,13 @@ COMPACT_EVERY = 100
 # Stored first rows; declared so that a log without any rows can be read.
 FIRSTS_SCHEMA = """line_seq bigint, transaction_id string, date timestamp_ntz, product_id string, price double,
 quantity bigint, customer_id double, product_name string, customer_country string, customer_name string,
-total_amount double, join_date string, loaded_at timestamp_ntz, thb_amount double, ok boolean, sale_month int, epoch int"""
+total_amount double, join_date string, thb_amount double, ok boolean, on_time boolean, sale_month int, epoch int"""
 
 KEYS_SCHEMA = "transaction_id string, product_id string, rows bigint, ok boolean, line_seq bigint, epoch int"
 
 
 KEY = ["transaction_id", "product_id"]
 
-# What daily revenue needs of a first line.
-REVENUE_COLUMNS = (*KEY, "line_seq", "join_date", "thb_amount", "loaded_at", "ok")
-
 
 class Dimensions(NamedTuple):
     """What lines are joined to, one row per product code, customer number and day."""
@@ -69,37 +69,50 @@ def write_keys(lines: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimen
     ).write.mode("overwrite").parquet(f"{sink_dir}/keys/epoch={epoch_id}")
 
 
-def sale_month(date: str) -> Column:
-    """Year and month as one number; 0 without a date."""
-    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+def write_clean_lines(lines: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimensions, fallback_rate: float = FALLBACK_RATE) -> None:
+    """The first lines of one micro-batch, named and priced."""
+    priced = priced_firsts(first_by_id(lines, DEDUP_KEYS, "LineSeq"), *dimensions, fallback_rate)
+    _write_firsts(priced.drop("fetch_id", "position", "gbp_thb", "rate"), lines, epoch_id, sink_dir)
 
 
-def write_firsts(
-    lines: DataFrame,
-    epoch_id: int,
-    sink_dir: str,
-    dimensions: Dimensions,
-    columns: Sequence[str] | None = None,
-    fallback_rate: float = FALLBACK_RATE,
+def write_revenue_lines(
+    lines: DataFrame, epoch_id: int, sink_dir: str, dimensions: Dimensions, allowed_days: int, fallback_rate: float = FALLBACK_RATE
 ) -> None:
-    """The first lines of one micro-batch, named and priced, and the load time that it reached.
+    """What the first lines of one micro-batch add to their days, and the load time that it reached.
 
-    Lines that follow a stored line of their key and month are left out; with
-    ``columns``, only those are stored.
+    Lines are priced where they are read, so that only results are moved.
     """
-    spark, progress = lines.sparkSession, f"{sink_dir}/progress/epoch={epoch_id}"
-    reached = lines.agg(F.max("LoadedAt").alias("loaded_through"), F.collect_set(sale_month("Date")).alias("months"))
-    reached.write.mode("overwrite").parquet(progress)
-    firsts = first_by_id(lines, DEDUP_KEYS, "LineSeq").withColumnRenamed("LoadedAt", "loaded_at")
-    priced = priced_firsts(firsts, *dimensions, fallback_rate, extra=["loaded_at"]).withColumn("sale_month", sale_month("date"))
-    stored = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id, epoch_id)
+    lines.agg(F.max("LoadedAt").alias("loaded_through")).write.mode("overwrite").parquet(f"{sink_dir}/progress/epoch={epoch_id}")
+    rates = dimensions.day_rates.select("rate_day", "gbp_thb")
+    sized = lines.withColumns({"rate_day": day_key("Date"), "total_amount": line_amount("Price", "Quantity")})
+    priced = price_in_thb(sized.join(rates, "rate_day", "left"), fallback_rate).select(
+        F.col("TransactionNo").alias("transaction_id"),
+        F.col("ProductNo").alias("product_id"),
+        F.col("LineSeq").alias("line_seq"),
+        sale_day("Date").alias("day"),
+        "thb_amount",
+        is_valid_line("Price", "TransactionNo", "Date").alias("ok"),
+        on_time(allowed_days).alias("on_time"),
+    )
+    firsts = first_by_id(priced, KEY, "line_seq").withColumn("join_date", day_text("day")).drop("day")
+    _write_firsts(firsts, lines, epoch_id, sink_dir)
+
+
+def _sale_month(day: Column) -> Column:
+    """Year and month as one number; 0 without a day."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
+def _write_firsts(firsts: DataFrame, lines: DataFrame, epoch_id: int, sink_dir: str) -> None:
+    """Log the first ``lines`` of a micro-batch, but for those that follow a stored line of their key and month."""
+    firsts = firsts.withColumn("sale_month", _sale_month(F.to_date("join_date")))
+    stored = _logged(lines.sparkSession, sink_dir, "firsts", FIRSTS_SCHEMA, epoch_id, epoch_id)
     if stored is not None:
-        months = spark.read.parquet(progress).first()["months"]
+        months = [r[0] for r in lines.select(_sale_month(sale_day("Date"))).distinct().collect()]
         stored = stored.where(F.col("sale_month").isin(months)).select(*[F.col(c).alias(f"_{c}") for c in (*KEY, "line_seq")])
-        priced = priced.join(stored, _same_key(priced, stored, "_") & (F.col("_line_seq") <= F.col("line_seq")), "left_anti")
-    priced = priced.select(*columns, "sale_month") if columns else priced.drop("fetch_id", "position", "gbp_thb", "rate")
-    # Lines of an order lie together, where their numbers and times take less room.
-    ordered = priced.sortWithinPartitions("sale_month", "transaction_id", "line_seq")
+        firsts = firsts.join(stored, _same_key(firsts, stored, "_") & (F.col("_line_seq") <= F.col("line_seq")), "left_anti")
+    # Lines of an order lie together, where their numbers take less room.
+    ordered = firsts.sortWithinPartitions("sale_month", "transaction_id", "line_seq")
     ordered.write.mode("overwrite").partitionBy("sale_month").parquet(f"{sink_dir}/firsts/epoch={epoch_id}")
 
 
@@ -215,18 +228,16 @@ def quality_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def on_time(allowed_days: int) -> Column:
-    """The kept line loaded before its sale day's start plus ``allowed_days + 1`` days."""
-    deadline = F.to_date("join_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowed_days + 1))
-    return F.col("loaded_at") < deadline
+    """The line loaded before its sale day's start plus ``allowed_days + 1`` days."""
+    return F.col("LoadedAt") < sale_day("Date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowed_days + 1))
 
 
-def daily_revenue_with_lateness(firsts: DataFrame, allowed_days: int) -> DataFrame:
+def daily_revenue_with_lateness(firsts: DataFrame) -> DataFrame:
     """Per sale day: revenue of rows loaded in time, and how many clean rows were late."""
-    kept = firsts.where("ok").withColumn("_on_time", on_time(allowed_days))
-    out = kept.groupBy(F.col("join_date").alias("date")).agg(
-        F.sum(F.when(F.col("_on_time"), F.col("thb_amount"))).alias("revenue_thb"),
-        F.count_if(~F.col("_on_time")).cast("bigint").alias("late_lines"),
-        F.count_if(F.col("_on_time")).alias("_counted"),
+    out = firsts.where("ok").groupBy(F.col("join_date").alias("date")).agg(
+        F.sum(F.when(F.col("on_time"), F.col("thb_amount"))).alias("revenue_thb"),
+        F.count_if(~F.col("on_time")).cast("bigint").alias("late_lines"),
+        F.count_if(F.col("on_time")).alias("_counted"),
     )
     return out.where(F.col("_counted") > 0).drop("_counted")
 
@@ -256,9 +267,9 @@ def emit_closed_days(spark: SparkSession, epoch_id: int, sink_dir: str, allowed_
     closing = (F.col("sale_month") <= closed_through.year * 100 + closed_through.month) & (day <= F.lit(closed_through))
     if start is not None:
         closing &= (F.col("sale_month") >= start.year * 100 + start.month) & (day > F.lit(start))
-    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA).select(*REVENUE_COLUMNS, "sale_month")
+    records = _logged(spark, sink_dir, "firsts", FIRSTS_SCHEMA).select(*KEY, "line_seq", "join_date", "thb_amount", "ok", "on_time", "sale_month")
     if not _is_merged(records):
         closed = records.where(closing).select(*[F.col(c).alias(f"_{c}") for c in KEY])
         records = _first(records.join(closed, _same_key(records, closed, "_"), "left_semi"))
-    figures = daily_revenue_with_lateness(records.where(closing), allowed_days).withColumn("closed_through", F.lit(closed_through))
+    figures = daily_revenue_with_lateness(records.where(closing)).withColumn("closed_through", F.lit(closed_through))
     figures.write.mode("overwrite").parquet(f"{days_dir}/epoch={epoch_id}")

@@ -10,6 +10,7 @@ files landing there instead of the table file of ``tables_dir``.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def _source(spark, tables_dir, landing_dir, table, schema, max_files_per_trigger
     return file_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
-def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_trigger, on_epoch=None, columns=None) -> str:
-    """Drain the stream of lines into the job's log, ``keys`` or ``firsts`` (of these columns); returns the sink folder."""
+def _run_keyed_stream(spark, tables_dir, name, write_batch, landing_dir, max_files_per_trigger, on_epoch=None) -> str:
+    """Drain the stream of lines into the log that ``write_batch`` keeps for the job; returns the sink folder."""
     sink, checkpoint = _dirs(spark, name, tables_dir, landing_dir)
     lines = _source(spark, tables_dir, landing_dir, "txn_lines", TXN_LINES, max_files_per_trigger)
     dimensions = clean_stream.Dimensions(
@@ -51,10 +52,7 @@ def _run_keyed_stream(spark, tables_dir, name, log, landing_dir, max_files_per_t
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if log == "keys":
-            clean_stream.write_keys(batch, epoch_id, sink, dimensions)
-        else:
-            clean_stream.write_firsts(batch, epoch_id, sink, dimensions, columns)
+        write_batch(batch, epoch_id, sink, dimensions)
 
     clean_stream.run_stream(lines, write, sink, checkpoint, on_epoch)
     return sink
@@ -64,7 +62,7 @@ def stream_clean_sales(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean sales kept current from a stream of source lines."""
-    sink = _run_keyed_stream(spark, tables_dir, "clean_sales", "firsts", landing_dir, max_files_per_trigger)
+    sink = _run_keyed_stream(spark, tables_dir, "clean_sales", clean_stream.write_clean_lines, landing_dir, max_files_per_trigger)
     return clean_stream.clean_table(spark, sink, spark.createDataFrame([], CLEAN_SALES))
 
 
@@ -72,7 +70,7 @@ def stream_quality_counts(
     spark: SparkSession, tables_dir: str, landing_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running quality counts of the streamed cleaning."""
-    sink = _run_keyed_stream(spark, tables_dir, "quality_counts", "keys", landing_dir, max_files_per_trigger)
+    sink = _run_keyed_stream(spark, tables_dir, "quality_counts", clean_stream.write_keys, landing_dir, max_files_per_trigger)
     return clean_stream.quality_table(spark, sink)
 
 
@@ -89,17 +87,18 @@ def stream_daily_revenue(
     covers every day seen so far.
     """
 
+    name = f"daily_revenue_{allowed_days}"
+    sink, _ = _dirs(spark, name, tables_dir, landing_dir)
+
     def close_days(session, epoch_id):
         clean_stream.emit_closed_days(session, epoch_id, sink, allowed_days)
 
-    sink, _ = _dirs(spark, f"daily_revenue_{allowed_days}", tables_dir, landing_dir)
-    _run_keyed_stream(
-        spark, tables_dir, f"daily_revenue_{allowed_days}", "firsts", landing_dir, max_files_per_trigger, close_days, clean_stream.REVENUE_COLUMNS
-    )
+    write_batch = partial(clean_stream.write_revenue_lines, allowed_days=allowed_days)
+    _run_keyed_stream(spark, tables_dir, name, write_batch, landing_dir, max_files_per_trigger, close_days)
     firsts = clean_stream.latest_firsts(spark, sink)
     if firsts is None:
         return spark.createDataFrame([], "date string, revenue_thb double, late_lines bigint")
-    return clean_stream.daily_revenue_with_lateness(firsts, allowed_days)
+    return clean_stream.daily_revenue_with_lateness(firsts)
 
 
 def stream_rate_latest(

@@ -93,3 +93,17 @@ def test_item_sets_are_counted_from_bits_instead_of_copies_of_the_baskets(spark)
     sets = baskets.frequent_itemsets(clean)
     assert "hashpartitioning(item" in plan(sets) and "bits" in plan(sets)
     assert sets.count() == 15 and {r["orders"] for r in sets.collect()} == {1000}
+
+
+def test_streamed_revenue_stores_results_and_counts_only_first_lines(spark, small_tables, tmp_path):
+    # Made-up lines: the second file repeats a key of the first one in another month, beside a new order.
+    landing, row = str(tmp_path / "landing"), "{}L LineSeq, '{}' TransactionNo, timestamp_ntz'{} 10:00' Date, 'p' ProductNo, 1D CustomerNo, 2D Price, 3L Quantity, timestamp_ntz'{} 11:00' LoadedAt"
+    files = [[(1, "a", "2024-01-10", "2024-01-10")], [(2, "a", "2024-03-05", "2024-03-05"), (3, "b", "2024-03-06", "2024-03-06")], [(4, "c", "2024-05-01", "2024-05-01")]]
+    for lines in files:
+        spark.sql(" UNION ALL ".join(f"SELECT {row.format(*line)}" for line in lines)).coalesce(1).write.mode("append").parquet(landing)
+        result = jobs.stream_daily_revenue(spark, small_tables, landing_dir=landing)
+    assert sorted(r["date"] for r in result.collect()) == ["2024-01-10", "2024-03-06", "2024-05-01"]
+    sink, _ = jobs._dirs(spark, "daily_revenue_7", small_tables, landing)
+    assert sorted(r["date"] for r in spark.read.parquet(f"{sink}/days").collect()) == ["2024-01-10", "2024-03-06"]
+    stored = spark.read.parquet(f"{sink}/firsts").columns
+    assert {"price", "quantity", "customer_name"}.isdisjoint(stored) and "thb_amount" in stored
